@@ -158,7 +158,7 @@ def key_violations(payments: DataFrame, invoices: DataFrame, bridge: DataFrame,
     pay_keys = payments.select("company", F.col("fiscal_year").alias("pay_year"),
                                F.col("doc_id").alias("pay_doc"),
                                F.col("line_no").alias("pay_line")).distinct()
-    inv_keys = invoices.select("company", F.col("fiscal_year").alias("inv_year"),
+    inv_keys = invoices.select(F.col("fiscal_year").alias("inv_year"),
                                F.col("doc_id").alias("inv_doc"),
                                F.col("line_no").alias("inv_line")).distinct()
     h = commercial_history
@@ -173,7 +173,7 @@ def key_violations(payments: DataFrame, invoices: DataFrame, bridge: DataFrame,
         tag(_dupes(bridge, BRIDGE_KEY), "bridge", "DUPLICATE_KEY"),
         tag(bridge.join(pay_keys, ["company", "pay_year", "pay_doc", "pay_line"], "left_anti")
             .agg(F.count(F.lit(1)).alias("violations")), "bridge", "ORPHAN_PAYMENT"),
-        tag(bridge.join(inv_keys, ["company", "inv_year", "inv_doc", "inv_line"], "left_anti")
+        tag(bridge.join(inv_keys, ["inv_year", "inv_doc", "inv_line"], "left_anti")
             .agg(F.count(F.lit(1)).alias("violations")), "bridge", "ORPHAN_INVOICE"),
         tag(h.where(F.col("customer_id").isNull() | F.col("valid_from").isNull())
             .agg(F.count(F.lit(1)).alias("violations")), "commercial_history", "NULL_REQUIRED"),

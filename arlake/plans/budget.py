@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -88,6 +89,18 @@ class Budget:
                                             self.L.business, self.month, self.cutoff,
                                             self.L.rules))
 
+    BUILD_STEPS = (("cutoffs", "daily_cash"), ("cutoff", "portfolio"), ("rates", "profile"),
+                   ("k", "segments"), ("daily",))
+
+    def prepare(self) -> "Budget":
+        """Build the budget's tables step by step, each step's jobs concurrently."""
+        self.L.prepare(until="invoice_facts")
+        for step in self.BUILD_STEPS:
+            pending = [name for name in step if name not in self.__dict__]
+            with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+                list(pool.map(lambda name: getattr(self, name), pending))
+        return self
+
     def summary(self) -> DataFrame:
         return fc.budget_summary(self.segments, self.k, self.daily_cash, self.L.collectors,
                                  self.month)

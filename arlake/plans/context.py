@@ -15,10 +15,12 @@ import datetime as dt
 from functools import cached_property
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arlake.operators import allocation as alloc
 from arlake.operators import application as app
 from arlake.operators import cleanse, dimensions as dims
 from arlake.rules import DEFAULT_RULES, Rules
@@ -51,18 +53,47 @@ class Ledger:
         self.base = base.rstrip("/")
         self.rules = rules
         self.raw = RawTables(spark, self.base)
-        self._folder = None
-        self._kept = 0
+        self._folder = f"{work_dir(spark)}/ledger-{uuid.uuid4().hex}"
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Write a shared table once under this run's folder and read it back."""
-        if self._folder is None:
-            self._folder = f"{work_dir(self.spark)}/ledger-{uuid.uuid4().hex}"
-        self._kept += 1
-        path = f"{self._folder}/t{self._kept:03d}"
+        path = f"{self._folder}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    # Shared tables in dependency order; the tables of one step only depend on
+    # earlier steps, so each step's Spark jobs can run at the same time.
+    BUILD_STEPS = (
+        ("as_of", "cleared", "open_items", "headers", "bank", "customers", "credit",
+         "partner_roles", "sales_areas", "employees"),
+        ("customer_types", "partners", "accounts", "hops", "guard", "business", "deposits",
+         "settled_invoices"),
+        ("status", "identity_groups", "refunds", "resolved"),
+        ("commercial_history", "credit_history"),
+        ("scope", "collectors"),
+        ("payments", "open_payments", "invoices"),
+        ("bridge",),
+        ("invoice_facts", "unapplied"),
+    )
+
+    def prepare(self, until: str | None = None) -> "Ledger":
+        """Build the shared tables step by step, running each step's jobs concurrently.
+
+        Independent jobs submitted together keep all executors busy instead of
+        waiting on one small job at a time. ``until`` stops after the step
+        holding that table.
+        """
+        for step in self.BUILD_STEPS:
+            pending = [name for name in step if name not in self.__dict__]
+            if len(pending) == 1:
+                getattr(self, pending[0])
+            elif pending:
+                with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                    list(pool.map(lambda name: getattr(self, name), pending))
+            if until is not None and until in step:
+                break
+        return self
+
     # ------------------------------------------------------------ clock
     @cached_property
     def as_of(self) -> dt.date:
@@ -192,9 +223,13 @@ class Ledger:
                                     self.credit_history, start, end, self.rules)
 
     def net_payments(self, start=None, end=None) -> DataFrame:
-        return app.net_reversals(self.cleared_payments(start, end), self.cleared, self.open_items,
-                                 self.headers, self.accounts, self.commercial_history,
-                                 self.credit_history)
+        """Cleared payments of a clearing window after reversal netting.
+
+        The counted lines are written first: netting reads them three times.
+        """
+        counted = self._keep(self.cleared_payments(start, end))
+        return app.net_reversals(counted, self.cleared, self.open_items, self.headers,
+                                 self.accounts, self.commercial_history, self.credit_history)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -247,6 +282,33 @@ class Ledger:
                                                  self.hops, self.guard, self.invoices,
                                                  self.headers))
 
+    # ------------------------------------------------------------ allocation model
+    @cached_property
+    def deposits(self) -> DataFrame:
+        return self._keep(alloc.settled_deposits(self.cleared, rules=self.rules))
+
+    @cached_property
+    def settled_invoices(self) -> DataFrame:
+        return self._keep(alloc.settled_invoices(self.cleared))
+
+    @cached_property
+    def identity_groups(self) -> DataFrame:
+        return self._keep(alloc.single_identity_groups(self.cleared, self.customers))
+
+    @cached_property
+    def refunds(self) -> DataFrame:
+        return self._keep(alloc.refund_groups(self.deposits, self.cleared, self.rules))
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return self._keep(alloc.resolve_group(self.deposits, self.settled_invoices, self.cleared))
+
+    @cached_property
+    def allocations(self) -> DataFrame:
+        return self._keep(alloc.allocate_payments(
+            self.deposits, self.settled_invoices, self.identity_groups, self.refunds,
+            self.resolved, self.customer_types, self.commercial_history, self.rules))
+
     def month_bounds(self, month: dt.date | None = None) -> tuple[dt.date, dt.date]:
         """First and last day of a month (default: the report month)."""
         start = first_of_month(month or self.report_month)

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arlake.operators import allocation as alloc
 from arlake.operators import application as app
 from arlake.operators import cleanse, forecast as fc, maintain, marts, quality, reports
 from arlake.operators import dimensions as dims
@@ -303,44 +302,28 @@ def unapplied_payments(spark, base) -> DataFrame:
 
 # ------------------------------------------------------------------ proportional allocation
 
-def _deposits(L: Ledger) -> DataFrame:
-    return alloc.settled_deposits(L.cleared, rules=L.rules)
-
-
-def _settled_invoices(L: Ledger) -> DataFrame:
-    return alloc.settled_invoices(L.cleared)
-
-
 def settled_deposits(spark, base) -> DataFrame:
-    return _deposits(_ledger(spark, base))
+    return _ledger(spark, base).deposits
 
 
 def settled_invoices(spark, base) -> DataFrame:
-    return _settled_invoices(_ledger(spark, base))
+    return _ledger(spark, base).settled_invoices
 
 
 def single_identity_groups(spark, base) -> DataFrame:
-    L = _ledger(spark, base)
-    return alloc.single_identity_groups(L.cleared, L.customers)
+    return _ledger(spark, base).identity_groups
 
 
 def resolve_group(spark, base) -> DataFrame:
-    L = _ledger(spark, base)
-    return alloc.resolve_group(_deposits(L), _settled_invoices(L), L.cleared)
+    return _ledger(spark, base).resolved
 
 
 def refund_groups(spark, base) -> DataFrame:
-    L = _ledger(spark, base)
-    return alloc.refund_groups(_deposits(L), L.cleared, L.rules)
+    return _ledger(spark, base).refunds
 
 
 def allocate_payments(spark, base) -> DataFrame:
-    L = _ledger(spark, base)
-    dep, inv = _deposits(L), _settled_invoices(L)
-    return alloc.allocate_payments(
-        dep, inv, alloc.single_identity_groups(L.cleared, L.customers),
-        alloc.refund_groups(dep, L.cleared, L.rules), alloc.resolve_group(dep, inv, L.cleared),
-        L.customer_types, L.commercial_history, L.rules)
+    return _ledger(spark, base).allocations
 
 
 # ------------------------------------------------------------------ reports

@@ -144,8 +144,12 @@ def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.da
     """One run of payment application over a clearing window, restating stored facts."""
     lo = start or dt.date(1900, 1, 1)
     hi = end or dt.date(9999, 1, 1)
-    payments = L.net_payments(start, end)
-    bridge_w = app.bridge(*L.links(payments))
+    full = start is None and end is None
+    if full:
+        payments, bridge_w = L.payments, L.bridge
+    else:
+        payments = L._keep(L.net_payments(start, end))
+        bridge_w = app.bridge(*L.links(payments))
     stored_pay = store.read("payments")
     pay_state = maintain.restate_window(stored_pay, payments, L.open_payments, lo, hi)
     pay_state = _write(log, store, "payments", pay_state)
@@ -153,9 +157,10 @@ def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.da
                                      bridge_w.limit(0), lo, hi, app.BRIDGE_KEY)
     bridge = _write(log, store, "bridge", bridge)
     cleared_pay = pay_state.where(F.col("clearing_date").isNotNull())
-    _write(log, store, "invoices", app.effective_payment(L.invoices, bridge, cleared_pay))
-    unapplied = app.unapplied_payments(cleared_pay, L.open_payments, bridge, L.hops, L.guard,
-                                       L.invoices, L.headers)
+    facts = L.invoice_facts if full else app.effective_payment(L.invoices, bridge, cleared_pay)
+    _write(log, store, "invoices", facts)
+    unapplied = L.unapplied if full else app.unapplied_payments(
+        cleared_pay, L.open_payments, bridge, L.hops, L.guard, L.invoices, L.headers)
     unapplied = _write(log, store, "unapplied", unapplied)
     checks = quality.application_invariants(cleared_pay, bridge, unapplied)
     log.step("invariants", lambda: int(sum(checks.select(
