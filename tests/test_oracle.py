@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from arlake.plans import jobs
+from arlake.plans import jobs, loads
 from arlake.plans.oracle import oracle_queries
 from arlake.sources.schemas import RAW_SCHEMAS
 
@@ -39,7 +39,8 @@ def test_job_matches_oracle(spark, sf001, duck, name):
     cur = duck.execute(ORACLES[name])
     cols = [d[0] for d in cur.description]
     expected = sorted((tuple(_norm(v) for v in row) for row in cur.fetchall()), key=repr)
-    df = getattr(jobs, name)(spark, sf001)
+    job = getattr(jobs, name, None) or getattr(loads, name)
+    df = job(spark, sf001)
     assert sorted(df.columns) == sorted(cols)
     got = sorted((tuple(_norm(v) for v in row) for row in df.select(*cols).collect()), key=repr)
     assert len(got) == len(expected)
