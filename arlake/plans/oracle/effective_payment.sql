@@ -470,7 +470,7 @@ paid AS (
   GROUP BY b.company, b.inv_year, b.inv_doc, b.inv_line
 ),
 facts AS (
-  SELECT i.*, x.paid_date, DATEDIFF('day', i.due_date, x.paid_date) AS days_late,
+  SELECT i.*, x.paid_date, CAST(DATEDIFF('day', i.due_date, x.paid_date) AS INTEGER) AS days_late,
     CASE WHEN x.paid_date IS NULL THEN NULL
          WHEN i.due_date < DATE_TRUNC('month', x.paid_date) THEN 'OVERDUE'
          WHEN i.due_date <= LAST_DAY(x.paid_date) THEN 'DUE_IN_MONTH'
