@@ -352,3 +352,52 @@ def collections_by_dimension(payments: DataFrame, commercial: DataFrame, credit:
         p = p.withColumnRenamed(f"_m_{column}", "member")
     return p.groupBy(F.trunc("doc_date", "month").alias("month"), "member").agg(
         F.count(F.lit(1)).alias("payments"), _zero(F.sum("amount")).alias("amount"))
+
+
+def open_items_by_collector(ageing: DataFrame, credit: DataFrame, collectors: DataFrame,
+                            rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Open balance, overdue part and line counts per collector at ``as_of`` (daily worklist).
+
+    ``ageing`` is the open-item ageing detail; the collector is the analyst of
+    the credit version it carries.
+    """
+    from arlake.operators.dimensions import collector_key
+    v = credit.select(F.col("version_key").alias("credit_key"), "analyst_name")
+    a = ageing.join(v, "credit_key", "left").withColumn("collector_key",
+                                                        collector_key(rules=rules))
+    a = a.join(collectors.select("collector_key", "collection_type"), "collector_key", "left")
+    overdue = F.col("days_overdue") >= 17
+    g = a.groupBy("collector_key", "collection_type").agg(
+        F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("open_lines"),
+        _zero(F.sum("signed_amount")).alias("balance"),
+        _zero(F.sum(F.when(overdue, F.col("signed_amount")))).alias("overdue"),
+        F.count(F.when(overdue, 1)).alias("overdue_lines"))
+    return g.withColumn("overdue_share", F.when(F.col("balance") != 0, F.col("overdue").cast(
+        "double") / F.col("balance").cast("double")))
+
+
+def unapplied_ageing(unapplied: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Unapplied payments by reason and days since their document date, for follow-up."""
+    j = unapplied.select(*LINE_KEY, "reason").join(
+        payments.select(*LINE_KEY, "doc_date", "amount"), LINE_KEY)
+    d = F.datediff(F.lit(as_of), F.col("doc_date"))
+    band = (F.when(d.isNull(), "NO_DATE").when(d <= 7, "0-7 d").when(d <= 30, "8-30 d")
+            .when(d <= 90, "31-90 d").otherwise("+90 d"))
+    return j.groupBy("reason", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("payments"), _zero(F.sum("amount")).alias("amount"),
+        F.min("doc_date").alias("oldest_doc_date"))
+
+
+def budget_by_collector(segments: DataFrame, payments: DataFrame, credit: DataFrame,
+                        month_start: dt.date, month_end: dt.date,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Frozen expected collection per collector against the month's cash by collector."""
+    from arlake.operators.dimensions import collector_key
+    budget = segments.groupBy("collector_key").agg(F.sum("expected").alias("budget"))
+    v = credit.select(F.col("version_key").alias("credit_key"), "analyst_name")
+    cash = (_month_payments(payments, month_start, month_end).join(v, "credit_key", "left")
+            .withColumn("collector_key", collector_key(rules=rules))
+            .groupBy("collector_key").agg(_zero(F.sum("amount")).alias("actual")))
+    j = budget.join(cash, "collector_key", "full")
+    return j.select("collector_key", "budget", _zero(F.col("actual")).alias("actual"),
+                    (_zero(F.col("actual")).cast("double") - F.col("budget")).alias("difference"))

@@ -581,3 +581,26 @@ def deposit_cash_stream(spark, base, max_files: int | None = None) -> DataFrame:
     run = f"{work_dir(spark)}/stream-{uuid.uuid4().hex}"
     return intake.run_deposit_cash_stream(spark, _stream_source(base, "cleared_lines"),
                                           f"{run}/state", f"{run}/checkpoint", max_files)
+
+
+# ------------------------------------------------------------------ collections team worklists
+
+def open_items_by_collector(spark, base) -> DataFrame:
+    """Open balance, overdue part and lines per collector at the latest pull."""
+    L = _ledger(spark, base)
+    return reports.open_items_by_collector(open_item_ageing(spark, base), L.credit_history,
+                                           L.collectors, L.rules)
+
+
+def unapplied_ageing(spark, base) -> DataFrame:
+    """Unapplied payments by reason and age since document date at the latest pull."""
+    L = _ledger(spark, base)
+    return reports.unapplied_ageing(L.unapplied, L.all_payments, L.as_of)
+
+
+def budget_by_collector(spark, base) -> DataFrame:
+    """The month's frozen budget per collector against its cash so far."""
+    L = _ledger(spark, base)
+    b = _budget(spark, base)
+    return reports.budget_by_collector(b.segments, L.all_payments, L.credit_history, b.month,
+                                       b.month_end, L.rules)

@@ -79,3 +79,13 @@ def test_stream_equals_batch_cleansing_source(spark, sf001):
     streamed = jobs.cleared_items_stream_intake(spark, sf001)
     batch = jobs.cleared_window_upsert(spark, sf001)
     assert streamed.count() >= batch.count()
+
+
+def test_worklists_reconcile_to_their_sources(spark, sf001):
+    by_coll = jobs.open_items_by_collector(spark, sf001).agg(F.sum("balance")).first()[0]
+    ageing = jobs.open_item_ageing(spark, sf001).agg(F.sum("signed_amount")).first()[0]
+    assert by_coll == ageing
+    aged = jobs.unapplied_ageing(spark, sf001).agg(F.sum("payments")).first()[0]
+    assert aged == jobs.unapplied_payments(spark, sf001).count()
+    budget = jobs.budget_by_collector(spark, sf001).agg(F.sum("budget")).first()[0]
+    assert abs(budget - jobs.budget_summary(spark, sf001).first().t1) < 1e-6
