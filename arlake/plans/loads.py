@@ -140,8 +140,12 @@ def dimensions_daily_load(spark: SparkSession, base: str, store: Store | None =
 # ------------------------------------------------------------------ payment application
 
 def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.date | None,
-                     end: dt.date | None) -> DataFrame:
-    """One run of payment application over a clearing window, restating stored facts."""
+                     end: dt.date | None, derive: bool = True) -> DataFrame:
+    """One run of payment application over a clearing window, restating stored facts.
+
+    With ``derive`` off only payments and the bridge are restated; a backfill
+    derives paid dates and unapplied reasons once, after its last period.
+    """
     lo = start or dt.date(1900, 1, 1)
     hi = end or dt.date(9999, 1, 1)
     full = start is None and end is None
@@ -156,6 +160,8 @@ def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.da
     bridge = maintain.restate_window(store.read("bridge"), bridge_w,
                                      bridge_w.limit(0), lo, hi, app.BRIDGE_KEY)
     bridge = _write(log, store, "bridge", bridge)
+    if not derive:
+        return bridge
     cleared_pay = pay_state.where(F.col("clearing_date").isNotNull())
     facts = L.invoice_facts if full else app.effective_payment(L.invoices, bridge, cleared_pay)
     _write(log, store, "invoices", facts)
@@ -190,7 +196,7 @@ def application_history_backfill(spark: SparkSession, base: str, start: dt.date
     bridge = None
     while period < stop:
         end = min(add_months(period, months_per_period), stop)
-        bridge = application_load(L, store, log, period, end)
+        bridge = application_load(L, store, log, period, end, derive=end >= stop)
         period = end
     recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
     log.step("reconcile", lambda: recon.where(F.col("verdict") != "OK").count())
