@@ -1,8 +1,6 @@
 """Properties on the sf0.01 ledger: conservation, partitions, sums, incremental = full rebuild."""
 
-import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from arlake.operators import dimensions as dims
