@@ -92,6 +92,30 @@ def bank_split_refresh(raw_bank: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return b.where(~open_item | still_open).select(*RAW_SCHEMAS["bank_lines"].fieldNames())
 
 
+# Open bank lines: columns a later pull of a never-clearing line may change.
+BANK_MUTABLE = ["ZUONR", "XBLNR", "SGTXT", "EXTRACTED_AT"]
+
+
+def split_refresh(current: DataFrame, raw_bank: DataFrame, window_start: dt.date,
+                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Daily refresh of stored open bank lines.
+
+    Lines of accounts that never clear are upserted from the pulls posted since
+    the window start (only assignment, reference and text change); lines of
+    open-item accounts are replaced whole by those still open today. The split
+    follows each line's own open-item flag.
+    """
+    key = RAW_KEYS["bank_lines"]
+    b = latest_per_key(raw_bank.where(F.trim("MANDT") == rules.client), key)
+    open_item = F.coalesce(F.trim("XOPVW") == "X", F.lit(False))
+    cols = RAW_SCHEMAS["bank_lines"].fieldNames()
+    never_new = b.where(~open_item & (F.col("BUDAT") >= F.lit(window_start.strftime("%Y%m%d"))))
+    never = window_upsert(current.where(~open_item).select(*cols), never_new.select(*cols), key,
+                          BANK_MUTABLE)
+    still_open = b.where(open_item & (F.coalesce(F.trim("AUGBL"), F.lit("")) == ""))
+    return never.unionByName(still_open.select(*cols))
+
+
 def backfill_missing_years(stored: DataFrame | None, clean: DataFrame, years: list[int]) -> DataFrame:
     """Add whole clearing years the store lacks; a year with any stored row is skipped."""
     year = F.year("clearing_date")

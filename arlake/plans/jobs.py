@@ -88,19 +88,25 @@ def restate_window(spark: SparkSession, base: str, start: dt.date | None = None,
     start = start or L.window_start
     end = end or (L.as_of + dt.timedelta(days=1))
     arriving = L.net_payments(start, end)
-    return maintain.restate_window(stored, arriving, L.open_payments, start, end)
+    store = Store.fresh(spark, "gold")
+    return store.write("payments", maintain.restate_window(stored, arriving, L.open_payments,
+                                                           start, end))
 
 
-def evict_reopened(spark: SparkSession, base: str) -> DataFrame:
+def evict_reopened(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Stored cleansed cleared items without the lines that are open again today."""
     L = _ledger(spark, base)
-    return cleanse.evict_reopened(L.cleared, L.open_items)
+    store = store or Store.fresh(spark, "silver")
+    current = store.read("cleared_items")
+    current = L.cleared if current is None else current
+    return store.write("cleared_items", cleanse.evict_reopened(current, L.open_items))
 
 
 def snapshot_append(spark: SparkSession, base: str, history: DataFrame | None = None) -> DataFrame:
     """Balance snapshot history with today's snapshot replacing any of the same date."""
     L = _ledger(spark, base)
-    today = balance_snapshot(spark, base).select("snapshot_date", "customer_id", "balance",
-                                                 "overdue", "open_lines")
+    today = _snapshot(spark, base).select("snapshot_date", "customer_id", "balance",
+                                          "overdue", "open_lines")
     return maintain.append_snapshot(history, today, L.as_of)
 
 
@@ -237,8 +243,12 @@ def attach_version(spark, base, profile: str = "commercial",
     return out.select(*cleanse.LINE_KEY, "is_open", "version_key")
 
 
-def classify_collectors(spark, base) -> DataFrame:
-    return _ledger(spark, base).collectors
+def classify_collectors(spark, base, store: Store | None = None) -> DataFrame:
+    """Collector list with unseen analyst names added to the stored list."""
+    L = _ledger(spark, base)
+    store = store or Store.fresh(spark, "gold")
+    return store.write("collectors", dims.classify_collectors(L.credit_history,
+                                                              store.read("collectors"), L.rules))
 
 
 def conformed_members(spark, base) -> DataFrame:
@@ -302,12 +312,27 @@ def unapplied_payments(spark, base) -> DataFrame:
 
 # ------------------------------------------------------------------ proportional allocation
 
-def settled_deposits(spark, base) -> DataFrame:
-    return _ledger(spark, base).deposits
+def _merge_on_line_key(store: Store, table: str, incoming: DataFrame, mutable: list[str]):
+    current = store.read(table)
+    state = incoming if current is None else maintain.window_upsert(
+        current, incoming, cleanse.LINE_KEY, mutable)
+    return store.write(table, state)
+
 
+def settled_deposits(spark, base, store: Store | None = None) -> DataFrame:
+    """Settled deposits, merged into the stored table on the line key."""
+    return _merge_on_line_key(store or Store.fresh(spark, "gold"), "settled_deposits",
+                              _ledger(spark, base).deposits,
+                              ["clearing_date", "clearing_doc", "clearing_year", "amount",
+                               "posting_date"])
 
-def settled_invoices(spark, base) -> DataFrame:
-    return _ledger(spark, base).settled_invoices
+
+def settled_invoices(spark, base, store: Store | None = None) -> DataFrame:
+    """Settled invoices, merged into the stored table on the line key."""
+    return _merge_on_line_key(store or Store.fresh(spark, "gold"), "settled_invoices",
+                              _ledger(spark, base).settled_invoices,
+                              ["clearing_date", "clearing_doc", "clearing_year", "amount",
+                               "due_date"])
 
 
 def single_identity_groups(spark, base) -> DataFrame:
@@ -328,12 +353,25 @@ def allocate_payments(spark, base) -> DataFrame:
 
 # ------------------------------------------------------------------ reports
 
-def balance_snapshot(spark, base, as_of: dt.date | None = None) -> DataFrame:
+def _snapshot(spark, base, as_of: dt.date | None = None) -> DataFrame:
     L = _ledger(spark, base)
     return reports.balance_snapshot(L.open_items, L.commercial_history, L.credit_history,
                                     as_of or L.as_of)
 
 
+def balance_snapshot(spark, base, as_of: dt.date | None = None,
+                     store: Store | None = None) -> DataFrame:
+    """Today's balance snapshot, replacing the same day in the stored snapshot history."""
+    L = _ledger(spark, base)
+    as_of = as_of or L.as_of
+    store = store or Store.fresh(spark, "gold")
+    today = _snapshot(spark, base, as_of)
+    history = store.write("balance_snapshots",
+                          maintain.append_snapshot(store.read("balance_snapshots"), today, as_of),
+                          partition_by=["snapshot_date"])
+    return history.where(F.col("snapshot_date") == F.lit(as_of)).select(*today.columns)
+
+
 def open_item_ageing(spark, base, as_of: dt.date | None = None) -> DataFrame:
     L = _ledger(spark, base)
     return reports.open_item_ageing(L.open_items, L.customer_types, L.commercial_history,
@@ -402,7 +440,7 @@ def lateness_bands(spark, base, month: dt.date | None = None) -> DataFrame:
 
 def credit_utilisation(spark, base) -> DataFrame:
     L = _ledger(spark, base)
-    return reports.credit_utilisation(balance_snapshot(spark, base), L.credit_history)
+    return reports.credit_utilisation(_snapshot(spark, base), L.credit_history)
 
 
 def collections_by_dimension(spark, base, by: str = "channel") -> DataFrame:
@@ -515,8 +553,19 @@ def application_mart(spark, base) -> DataFrame:
 
 # ------------------------------------------------------------------ quality
 
-def ambiguous_customers(spark, base) -> DataFrame:
-    return quality.ambiguous_customers(_ledger(spark, base).status)
+def ambiguous_customers(spark, base, store: Store | None = None) -> DataFrame:
+    """Daily flag of customers with several ACTIVE sales areas; replaces the stored flags."""
+    log = maintain.RunLog("data_quality")
+    store = store or Store.fresh(spark, "dq")
+    holder = {}
+
+    def write():
+        holder["df"] = store.write("ambiguous_customers",
+                                   quality.ambiguous_customers(_ledger(spark, base).status))
+        return holder["df"].count()
+
+    log.step("ambiguous_customers", write)
+    return holder["df"]
 
 
 def reconcile_layers(spark, base) -> DataFrame:
@@ -530,8 +579,13 @@ def open_cleared_overlap(spark, base) -> DataFrame:
 
 
 def application_invariants(spark, base) -> DataFrame:
+    """Conservation checks of payment application; the counts are logged, never fatal."""
     L = _ledger(spark, base)
-    return quality.application_invariants(L.payments, L.bridge, L.unapplied)
+    checks = quality.application_invariants(L.payments, L.bridge, L.unapplied)
+    log = maintain.RunLog("payment_application_load")
+    log.step("invariants", lambda: int(sum(checks.select("in_both", "in_neither",
+                                                         "unexplained").first())))
+    return checks
 
 
 def guard_exclusions(spark, base) -> DataFrame:

@@ -53,7 +53,10 @@ def raw_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
         stored_headers, latest, ["MANDT", "BUKRS", "BELNR", "GJAHR"],
         ["STBLG", "STJAH", "STGRD", "XREVERSAL", "EXTRACTED_AT"])
     _write(log, store, "doc_headers", next_headers)
-    _write(log, store, "bank_open", maintain.bank_split_refresh(raw.bank_lines, L.rules))
+    stored_bank = store.read("bank_open")
+    bank = (maintain.bank_split_refresh(raw.bank_lines, L.rules) if stored_bank is None
+            else maintain.split_refresh(stored_bank, raw.bank_lines, L.window_start, L.rules))
+    _write(log, store, "bank_open", bank)
 
 
 def raw_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:

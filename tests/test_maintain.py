@@ -101,3 +101,36 @@ def test_restate_window_moves_reclearing_and_is_idempotent(spark):
     assert sorted((r.doc_id, r.clearing_doc) for r in out.collect()) == [("A", "H"), ("B", None)]
     again = maintain.restate_window(out, arriving, opens, D(2026, 7, 1), D(2026, 8, 1))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def _bank(rows):
+    from arlake.sources.schemas import BANK_LINE
+    names = BANK_LINE.fieldNames()
+    out = []
+    for r in rows:
+        d = {c: None for c in names}
+        d.update(MANDT="310", BUKRS="A100", GJAHR="2026", BUZEI="001", **r)
+        out.append(tuple(d[c] for c in names))
+    return out
+
+
+def test_split_refresh_upserts_never_clearing_and_replaces_open_item_lines(spark):
+    from arlake.sources.schemas import BANK_LINE
+    t0, t1 = dt.datetime(2026, 7, 1), dt.datetime(2026, 8, 1)
+    stored = spark.createDataFrame(_bank([
+        dict(HKONT="1020100101", BELNR="N1", BUDAT="20260702", SGTXT="old", XOPVW="",
+             EXTRACTED_AT=t0),
+        dict(HKONT="1020100101", BELNR="N0", BUDAT="20250102", SGTXT="keep", XOPVW="",
+             EXTRACTED_AT=t0),
+        dict(HKONT="1020300410", BELNR="O1", BUDAT="20260702", AUGBL="", XOPVW="X",
+             EXTRACTED_AT=t0)]), BANK_LINE)
+    raw = spark.createDataFrame(_bank([
+        dict(HKONT="1020100101", BELNR="N1", BUDAT="20260702", SGTXT="new", XOPVW="",
+             EXTRACTED_AT=t1),
+        dict(HKONT="1020300410", BELNR="O1", BUDAT="20260702", AUGBL="5200000001", XOPVW="X",
+             EXTRACTED_AT=t1),
+        dict(HKONT="1020300410", BELNR="O2", BUDAT="20260705", AUGBL="", XOPVW="X",
+             EXTRACTED_AT=t1)]), BANK_LINE)
+    out = maintain.split_refresh(stored, raw, D(2026, 7, 1)).collect()
+    assert sorted((r.BELNR, r.SGTXT) for r in out) == [("N0", "keep"), ("N1", "new"),
+                                                      ("O2", None)]
