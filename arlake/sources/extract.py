@@ -42,6 +42,39 @@ def source_extract(raw: DataFrame, floor: str | None = None,
     return out
 
 
+def month_predicates(date_col: str, start, end, client: str = DEFAULT_RULES.client,
+                     months: int = 1) -> list[str]:
+    """WHERE clauses splitting ``[start, end)`` of a ``yyyyMMdd`` text column into month ranges.
+
+    Each clause also carries the client filter, so the source database applies
+    both before sending rows; one Spark partition reads each clause.
+    """
+    out = []
+    y, m = start.year, start.month
+    while (y, m) < (end.year, end.month) or (y, m) == (end.year, end.month) and end.day > 1:
+        ny, nm = y + (m - 1 + months) // 12, (m - 1 + months) % 12 + 1
+        lo = f"{y:04d}{m:02d}01" if (y, m) != (start.year, start.month) else start.strftime("%Y%m%d")
+        hi_date = f"{ny:04d}{nm:02d}01"
+        hi = min(hi_date, end.strftime("%Y%m%d"))
+        out.append(f"MANDT = '{client}' AND {date_col} >= '{lo}' AND {date_col} < '{hi}'")
+        y, m = ny, nm
+    return out
+
+
+def read_jdbc_extract(spark: SparkSession, url: str, table: str, name: str, date_col: str,
+                      start, end, properties: dict, months: int = 1,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Read a raw extract from a SQL source over JDBC, one partition per month range.
+
+    ``name`` selects the declared schema; columns are matched by name and cast
+    to it, as for Parquet extracts.
+    """
+    preds = month_predicates(date_col, start, end, rules.client, months)
+    df = spark.read.jdbc(url, table, predicates=preds, properties=properties)
+    schema = RAW_SCHEMAS[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class RawTables:
     """The raw extracts under one base folder, read lazily and once."""
 

@@ -104,3 +104,13 @@ def test_headers_newest_pull(spark):
     raw = spark.createDataFrame([hdr("", D(2026, 7, 2)), hdr("1", D(2026, 7, 5))], DOC_HEADER)
     out = cleanse.clean_doc_headers(raw).collect()
     assert len(out) == 1 and out[0].reversal_indicator == "1" and out[0].reversal_year is None
+
+
+def test_jdbc_month_predicates():
+    from arlake.sources.extract import month_predicates
+    preds = month_predicates("AUGDT", dt.date(2026, 5, 15), dt.date(2026, 8, 1))
+    assert preds == [
+        "MANDT = '310' AND AUGDT >= '20260515' AND AUGDT < '20260601'",
+        "MANDT = '310' AND AUGDT >= '20260601' AND AUGDT < '20260701'",
+        "MANDT = '310' AND AUGDT >= '20260701' AND AUGDT < '20260801'"]
+    assert len(month_predicates("BUDAT", dt.date(2022, 1, 1), dt.date(2026, 8, 1), months=12)) == 5
