@@ -79,17 +79,25 @@ def _not_excluded(rules: Rules) -> F.Column:
 def cleared_payments(cleared: DataFrame, open_items: DataFrame, accounts: DataFrame,
                      scope: DataFrame, customer_types: DataFrame, commercial: DataFrame,
                      credit: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+                     rules: Rules = DEFAULT_RULES, undated: bool = False) -> DataFrame:
     """Cleared customer payment lines counted as cash, credit-positive, windowed on clearing date.
 
     Child-document lines, reopened lines, gateway customers and excluded cash
-    accounts are dropped; the child test always looks at all history.
+    accounts are dropped; the child test always looks at all history. With
+    ``undated`` a window also takes cleared lines whose clearing date could not
+    be read (a backfill's last period uses it, so no line is left out).
     """
     lines = _payment_lines(cleared, rules)
-    if start is not None:
-        lines = lines.where(F.col("clearing_date") >= F.lit(start))
-    if end is not None:
-        lines = lines.where(F.col("clearing_date") < F.lit(end))
+    if start is not None or end is not None:
+        in_window = F.lit(True)
+        if start is not None:
+            in_window = in_window & (F.col("clearing_date") >= F.lit(start))
+        if end is not None:
+            in_window = in_window & (F.col("clearing_date") < F.lit(end))
+        in_window = F.coalesce(in_window, F.lit(False))
+        if undated:
+            in_window = in_window | F.col("clearing_date").isNull()
+        lines = lines.where(in_window)
     gateways = customer_types.where(F.col("customer_type") == "GATEWAY").select("customer_id")
     lines = (lines.join(scope, "customer_id", "left_semi")
              .join(child_documents(cleared), "doc_id", "left_anti")

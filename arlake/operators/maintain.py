@@ -139,17 +139,32 @@ def replace_period(stored: DataFrame | None, clean: DataFrame, start: dt.date,
 
 
 def restate_window(stored: DataFrame | None, arriving_cleared: DataFrame, arriving_open: DataFrame,
-                   start: dt.date, end: dt.date, keys: list[str] = LINE_KEY) -> DataFrame:
+                   start: dt.date | None, end: dt.date | None,
+                   keys: list[str] = LINE_KEY, undated: bool = False) -> DataFrame:
     """Drop stored rows of the window, stored open rows and arriving keys; insert the arrivals.
 
     A line re-cleared into another window moves; an un-cleared line returns as open.
+    Without bounds the window is all history: every cleared row arrives, even one
+    whose clearing date could not be read.
     """
-    in_window = (F.col("clearing_date") >= F.lit(start)) & (F.col("clearing_date") < F.lit(end))
+    if start is None and end is None:
+        in_window = F.lit(True)
+    else:
+        in_window = F.lit(True)
+        if start is not None:
+            in_window = in_window & (F.col("clearing_date") >= F.lit(start))
+        if end is not None:
+            in_window = in_window & (F.col("clearing_date") < F.lit(end))
+        in_window = F.coalesce(in_window, F.lit(False))
+        if undated:
+            in_window = in_window | F.col("clearing_date").isNull()
     arriving = arriving_cleared.where(in_window).unionByName(arriving_open)
     if stored is None:
         return arriving
     kept = (stored.where(F.col("clearing_date").isNotNull() & ~in_window)
             .join(arriving.select(*keys), keys, "left_anti"))
+    if start is None and end is None:
+        kept = stored.limit(0)
     return kept.unionByName(arriving.select(*stored.columns))
 
 

@@ -216,17 +216,17 @@ class Ledger:
     def accounts(self) -> DataFrame:
         return self._keep(app.cash_account(self.bank))
 
-    def cleared_payments(self, start=None, end=None) -> DataFrame:
+    def cleared_payments(self, start=None, end=None, undated: bool = False) -> DataFrame:
         return app.cleared_payments(self.cleared, self.open_items, self.accounts, self.scope,
                                     self.customer_types, self.commercial_history,
-                                    self.credit_history, start, end, self.rules)
+                                    self.credit_history, start, end, self.rules, undated)
 
-    def net_payments(self, start=None, end=None) -> DataFrame:
+    def net_payments(self, start=None, end=None, undated: bool = False) -> DataFrame:
         """Cleared payments of a clearing window after reversal netting.
 
         The counted lines are written first: netting reads them three times.
         """
-        counted = self._keep(self.cleared_payments(start, end))
+        counted = self._keep(self.cleared_payments(start, end, undated))
         return app.net_reversals(counted, self.cleared, self.open_items, self.headers,
                                  self.accounts, self.commercial_history, self.credit_history)
 

@@ -143,29 +143,29 @@ def dimensions_daily_load(spark: SparkSession, base: str, store: Store | None =
 # ------------------------------------------------------------------ payment application
 
 def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.date | None,
-                     end: dt.date | None, derive: bool = True) -> DataFrame:
+                     end: dt.date | None, derive: bool = True, undated: bool = False) -> DataFrame:
     """One run of payment application over a clearing window, restating stored facts.
 
     With ``derive`` off only payments and the bridge are restated; a backfill
     derives paid dates and unapplied reasons once, after its last period.
     """
-    lo = start or dt.date(1900, 1, 1)
-    hi = end or dt.date(9999, 1, 1)
     full = start is None and end is None
     if full:
         payments, bridge_w = L.payments, L.bridge
     else:
-        payments = L._keep(L.net_payments(start, end))
+        payments = L._keep(L.net_payments(start, end, undated))
         bridge_w = app.bridge(*L.links(payments))
     stored_pay = store.read("payments")
-    pay_state = maintain.restate_window(stored_pay, payments, L.open_payments, lo, hi)
+    pay_state = maintain.restate_window(stored_pay, payments, L.open_payments, start, end,
+                                        undated=undated)
     pay_state = _write(log, store, "payments", pay_state)
     bridge = maintain.restate_window(store.read("bridge"), bridge_w,
-                                     bridge_w.limit(0), lo, hi, app.BRIDGE_KEY)
+                                     bridge_w.limit(0), start, end, app.BRIDGE_KEY, undated)
     bridge = _write(log, store, "bridge", bridge)
     if not derive:
         return bridge
-    cleared_pay = pay_state.where(F.col("clearing_date").isNotNull())
+    cleared_pay = pay_state.join(L.open_payments.select(*cleanse.LINE_KEY), cleanse.LINE_KEY,
+                                 "left_anti")
     facts = L.invoice_facts if full else app.effective_payment(L.invoices, bridge, cleared_pay)
     _write(log, store, "invoices", facts)
     unapplied = L.unapplied if full else app.unapplied_payments(
@@ -199,7 +199,8 @@ def application_history_backfill(spark: SparkSession, base: str, start: dt.date
     bridge = None
     while period < stop:
         end = min(add_months(period, months_per_period), stop)
-        bridge = application_load(L, store, log, period, end, derive=end >= stop)
+        last = end >= stop
+        bridge = application_load(L, store, log, period, end, derive=last, undated=last)
         period = end
     recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
     log.step("reconcile", lambda: recon.where(F.col("verdict") != "OK").count())

@@ -42,11 +42,11 @@ WITH cleared AS (
     AND side IS NOT NULL AND side <> 'S' AND amount > 0
 ), dep AS (
   SELECT * FROM d
-  WHERE NOT (clearing_doc = doc_id AND EXISTS (
+  WHERE NOT COALESCE(clearing_doc = doc_id AND EXISTS (
     SELECT 1 FROM cleared x
     WHERE x.doc_type = 'DZ' AND x.side = 'S' AND x.company = d.company
       AND x.customer_id = d.customer_id AND x.fiscal_year = d.fiscal_year
-      AND x.doc_id = d.doc_id AND x.line_no <> d.line_no AND x.amount = d.amount))
+      AND x.doc_id = d.doc_id AND x.line_no <> d.line_no AND x.amount = d.amount), FALSE)
 ), one AS (
   SELECT clearing_doc, clearing_year, SUM(amount) AS deposit_amount
   FROM dep GROUP BY clearing_doc, clearing_year HAVING COUNT(*) = 1
