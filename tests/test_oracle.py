@@ -24,23 +24,31 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+# sf0.01, and the small copy with NULLs, repeated rows and repeated keys when present.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables not present")
     con = duckdb.connect()
     for name in RAW_SCHEMAS:
-        path = os.path.join(sf001, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    yield con
+    yield folder, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_oracle(spark, sf001, duck, name):
+def test_job_matches_oracle(spark, tables, name):
+    folder, duck = tables
     cur = duck.execute(ORACLES[name])
     cols = [d[0] for d in cur.description]
     expected = sorted((tuple(_norm(v) for v in row) for row in cur.fetchall()), key=repr)
     job = getattr(jobs, name, None) or getattr(loads, name)
-    df = job(spark, sf001)
+    df = job(spark, folder)
     assert sorted(df.columns) == sorted(cols)
     got = sorted((tuple(_norm(v) for v in row) for row in df.select(*cols).collect()), key=repr)
     assert len(got) == len(expected)

@@ -67,10 +67,13 @@ def test_history_rerun_adds_nothing(spark, sf001):
     assert _rows(again) == _rows(L.commercial_history)
 
 
-def test_backfill_by_period_equals_full_rebuild(spark, sf001):
-    full = loads.payment_application_load(spark, sf001)
-    by_period = loads.application_history_backfill(spark, sf001, months_per_period=12)
-    assert _rows(by_period) == _rows(full)
+def test_backfill_by_period_equals_full_rebuild(spark, sf001, data_dir):
+    import os
+    folders = [sf001] + [p for p in [os.path.join(data_dir, "odd")] if os.path.isdir(p)]
+    for folder in folders:
+        full = loads.payment_application_load(spark, folder)
+        by_period = loads.application_history_backfill(spark, folder, months_per_period=12)
+        assert _rows(by_period) == _rows(full), folder
 
 
 def test_stream_equals_batch_cleansing_source(spark, sf001):
