@@ -18,7 +18,8 @@ def _norm(v):
     if isinstance(v, Decimal):
         return round(float(v), 2)
     if isinstance(v, float):
-        return round(v, 6)
+        # sums of doubles may differ in their last bits with the summation order
+        return float(f"{v:.9g}")
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
     return v
