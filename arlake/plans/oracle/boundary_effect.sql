@@ -1,0 +1,447 @@
+-- Share of EARLY paid 1-3 days early and of DUE_IN_MONTH paid 17+ days late, this year.
+WITH deposits AS (
+  SELECT * FROM (WITH cleared AS (
+    SELECT * FROM (WITH t AS (
+      SELECT
+        NULLIF(TRIM(BUKRS), '') AS company,
+        NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                    ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+        TRY_CAST(NULLIF(TRIM(GJAHR), '') AS INTEGER) AS fiscal_year,
+        NULLIF(TRIM(BELNR), '') AS doc_id,
+        TRY_CAST(NULLIF(TRIM(BUZEI), '') AS INTEGER) AS line_no,
+        CASE WHEN regexp_full_match(TRIM(BLDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(BLDAT), '%Y%m%d')::DATE END AS doc_date,
+        CASE WHEN regexp_full_match(TRIM(BUDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(BUDAT), '%Y%m%d')::DATE END AS posting_date,
+        CASE WHEN regexp_full_match(TRIM(CPUDT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(CPUDT), '%Y%m%d')::DATE END AS entry_date,
+        CASE WHEN regexp_full_match(TRIM(AUGDT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(AUGDT), '%Y%m%d')::DATE END AS clearing_date,
+        NULLIF(TRIM(AUGBL), '') AS clearing_doc,
+        TRY_CAST(NULLIF(TRIM(AUGGJ), '') AS INTEGER) AS clearing_year,
+        NULLIF(TRIM(BLART), '') AS doc_type, NULLIF(TRIM(BSCHL), '') AS posting_key,
+        NULLIF(TRIM(SHKZG), '') AS side,
+        CAST(COALESCE(DMBTR, 0) AS DECIMAL(15,2)) AS amount,
+        NULLIF(TRIM(SGTXT), '') AS text,
+        CAST(CASE WHEN regexp_full_match(TRIM(ZFBDT), '[0-9]{8}')
+                  THEN TRY_STRPTIME(TRIM(ZFBDT), '%Y%m%d')::DATE END
+             + TO_DAYS(COALESCE(CAST(ZBD1T AS INTEGER), 0)) AS DATE) AS due_date,
+        COALESCE(CAST(ZBD1T AS INTEGER), 0) AS term_days,
+        NULLIF(TRIM(REBZG), '') AS ref_doc,
+        TRY_CAST(NULLIF(TRIM(REBZJ), '') AS INTEGER) AS ref_year,
+        TRY_CAST(NULLIF(TRIM(REBZZ), '') AS INTEGER) AS ref_line,
+        NULLIF(TRIM(MANST), '') AS dunning_level,
+        EXTRACTED_AT, KUNNR AS raw_kunnr
+      FROM cleared_lines
+      WHERE TRIM(MANDT) = '310'
+    )
+    SELECT * EXCLUDE (EXTRACTED_AT, raw_kunnr) FROM t
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY company, customer_id, fiscal_year, doc_id, line_no
+                               ORDER BY EXTRACTED_AT DESC, raw_kunnr) = 1)
+  ), d AS (
+    SELECT * FROM cleared
+    WHERE doc_type = 'DZ' AND (text = 'Depósito identificado auto' OR starts_with(text, 'REFB'))
+      AND side IS NOT NULL AND side <> 'S' AND amount > 0
+  )
+  SELECT company, customer_id, fiscal_year, doc_id, line_no, doc_date, posting_date,
+         clearing_date, clearing_doc, clearing_year, amount
+  FROM d
+  WHERE NOT COALESCE(clearing_doc = doc_id AND EXISTS (
+    SELECT 1 FROM cleared x
+    WHERE x.doc_type = 'DZ' AND x.side = 'S' AND x.company = d.company
+      AND x.customer_id = d.customer_id AND x.fiscal_year = d.fiscal_year
+      AND x.doc_id = d.doc_id AND x.line_no <> d.line_no AND x.amount = d.amount), FALSE))
+),
+cleared AS (
+  SELECT * FROM (WITH t AS (
+    SELECT
+      NULLIF(TRIM(BUKRS), '') AS company,
+      NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                  ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+      TRY_CAST(NULLIF(TRIM(GJAHR), '') AS INTEGER) AS fiscal_year,
+      NULLIF(TRIM(BELNR), '') AS doc_id,
+      TRY_CAST(NULLIF(TRIM(BUZEI), '') AS INTEGER) AS line_no,
+      CASE WHEN regexp_full_match(TRIM(BLDAT), '[0-9]{8}')
+           THEN TRY_STRPTIME(TRIM(BLDAT), '%Y%m%d')::DATE END AS doc_date,
+      CASE WHEN regexp_full_match(TRIM(BUDAT), '[0-9]{8}')
+           THEN TRY_STRPTIME(TRIM(BUDAT), '%Y%m%d')::DATE END AS posting_date,
+      CASE WHEN regexp_full_match(TRIM(CPUDT), '[0-9]{8}')
+           THEN TRY_STRPTIME(TRIM(CPUDT), '%Y%m%d')::DATE END AS entry_date,
+      CASE WHEN regexp_full_match(TRIM(AUGDT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(AUGDT), '%Y%m%d')::DATE END AS clearing_date,
+      NULLIF(TRIM(AUGBL), '') AS clearing_doc,
+      TRY_CAST(NULLIF(TRIM(AUGGJ), '') AS INTEGER) AS clearing_year,
+      NULLIF(TRIM(BLART), '') AS doc_type, NULLIF(TRIM(BSCHL), '') AS posting_key,
+      NULLIF(TRIM(SHKZG), '') AS side,
+      CAST(COALESCE(DMBTR, 0) AS DECIMAL(15,2)) AS amount,
+      NULLIF(TRIM(SGTXT), '') AS text,
+      CAST(CASE WHEN regexp_full_match(TRIM(ZFBDT), '[0-9]{8}')
+                THEN TRY_STRPTIME(TRIM(ZFBDT), '%Y%m%d')::DATE END
+           + TO_DAYS(COALESCE(CAST(ZBD1T AS INTEGER), 0)) AS DATE) AS due_date,
+      COALESCE(CAST(ZBD1T AS INTEGER), 0) AS term_days,
+      NULLIF(TRIM(REBZG), '') AS ref_doc,
+      TRY_CAST(NULLIF(TRIM(REBZJ), '') AS INTEGER) AS ref_year,
+      TRY_CAST(NULLIF(TRIM(REBZZ), '') AS INTEGER) AS ref_line,
+      NULLIF(TRIM(MANST), '') AS dunning_level,
+      EXTRACTED_AT, KUNNR AS raw_kunnr
+    FROM cleared_lines
+    WHERE TRIM(MANDT) = '310'
+  )
+  SELECT * EXCLUDE (EXTRACTED_AT, raw_kunnr) FROM t
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY company, customer_id, fiscal_year, doc_id, line_no
+                             ORDER BY EXTRACTED_AT DESC, raw_kunnr) = 1)
+),
+sinv AS (
+  SELECT * FROM cleared WHERE doc_type IN ('F1', 'F2', 'F3', 'F4', 'F5', 'F6')
+),
+idgroups AS (
+  SELECT * FROM (WITH cleared AS (
+    SELECT * FROM (WITH t AS (
+      SELECT
+        NULLIF(TRIM(BUKRS), '') AS company,
+        NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                    ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+        TRY_CAST(NULLIF(TRIM(GJAHR), '') AS INTEGER) AS fiscal_year,
+        NULLIF(TRIM(BELNR), '') AS doc_id,
+        TRY_CAST(NULLIF(TRIM(BUZEI), '') AS INTEGER) AS line_no,
+        CASE WHEN regexp_full_match(TRIM(BLDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(BLDAT), '%Y%m%d')::DATE END AS doc_date,
+        CASE WHEN regexp_full_match(TRIM(BUDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(BUDAT), '%Y%m%d')::DATE END AS posting_date,
+        CASE WHEN regexp_full_match(TRIM(CPUDT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(CPUDT), '%Y%m%d')::DATE END AS entry_date,
+        CASE WHEN regexp_full_match(TRIM(AUGDT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(AUGDT), '%Y%m%d')::DATE END AS clearing_date,
+        NULLIF(TRIM(AUGBL), '') AS clearing_doc,
+        TRY_CAST(NULLIF(TRIM(AUGGJ), '') AS INTEGER) AS clearing_year,
+        NULLIF(TRIM(BLART), '') AS doc_type, NULLIF(TRIM(BSCHL), '') AS posting_key,
+        NULLIF(TRIM(SHKZG), '') AS side,
+        CAST(COALESCE(DMBTR, 0) AS DECIMAL(15,2)) AS amount,
+        NULLIF(TRIM(SGTXT), '') AS text,
+        CAST(CASE WHEN regexp_full_match(TRIM(ZFBDT), '[0-9]{8}')
+                  THEN TRY_STRPTIME(TRIM(ZFBDT), '%Y%m%d')::DATE END
+             + TO_DAYS(COALESCE(CAST(ZBD1T AS INTEGER), 0)) AS DATE) AS due_date,
+        COALESCE(CAST(ZBD1T AS INTEGER), 0) AS term_days,
+        NULLIF(TRIM(REBZG), '') AS ref_doc,
+        TRY_CAST(NULLIF(TRIM(REBZJ), '') AS INTEGER) AS ref_year,
+        TRY_CAST(NULLIF(TRIM(REBZZ), '') AS INTEGER) AS ref_line,
+        NULLIF(TRIM(MANST), '') AS dunning_level,
+        EXTRACTED_AT, KUNNR AS raw_kunnr
+      FROM cleared_lines
+      WHERE TRIM(MANDT) = '310'
+    )
+    SELECT * EXCLUDE (EXTRACTED_AT, raw_kunnr) FROM t
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY company, customer_id, fiscal_year, doc_id, line_no
+                               ORDER BY EXTRACTED_AT DESC, raw_kunnr) = 1)
+  ),
+  customers AS (
+    SELECT * FROM (WITH c AS (
+      SELECT
+        NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                    ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+        NULLIF(TRIM(STCD1), '') AS tax_id, NULLIF(TRIM(NAME1), '') AS name,
+        NULLIF(TRIM(NAME2), '') AS name2, NULLIF(TRIM(LAND1), '') AS country,
+        NULLIF(TRIM(REGIO), '') AS region, NULLIF(TRIM(ORT01), '') AS city,
+        NULLIF(TRIM(PSTLZ), '') AS postal_code, NULLIF(TRIM(STRAS), '') AS street,
+        NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(KTOKD), '') AS account_group,
+        CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created,
+        COALESCE(TRIM(SPERR) = 'X', FALSE) AS is_blocked,
+        COALESCE(TRIM(XCPDK) = 'X', FALSE) AS is_one_time,
+        COALESCE(TRIM(STKZN) = 'X', FALSE) AS is_natural_person,
+        COALESCE(TRIM(STKZU) = 'X', FALSE) AS is_vat_liable,
+        KUNNR AS raw_kunnr
+      FROM customer_master
+      WHERE TRIM(MANDT) = '310' AND TRIM(LOEVM) <> 'X'
+    )
+    SELECT * EXCLUDE (raw_kunnr) FROM c
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY raw_kunnr) = 1)
+  )
+  SELECT l.clearing_doc, l.clearing_year,
+         MIN(COALESCE(c.tax_id, 'NO_TAX_ID_' || c.customer_id)) AS identity
+  FROM cleared l JOIN customers c ON c.customer_id = l.customer_id
+  GROUP BY l.clearing_doc, l.clearing_year
+  HAVING COUNT(DISTINCT COALESCE(c.tax_id, 'NO_TAX_ID_' || c.customer_id)) = 1)
+),
+customers AS (
+  SELECT * FROM (WITH c AS (
+    SELECT
+      NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                  ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+      NULLIF(TRIM(STCD1), '') AS tax_id, NULLIF(TRIM(NAME1), '') AS name,
+      NULLIF(TRIM(NAME2), '') AS name2, NULLIF(TRIM(LAND1), '') AS country,
+      NULLIF(TRIM(REGIO), '') AS region, NULLIF(TRIM(ORT01), '') AS city,
+      NULLIF(TRIM(PSTLZ), '') AS postal_code, NULLIF(TRIM(STRAS), '') AS street,
+      NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(KTOKD), '') AS account_group,
+      CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}')
+           THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created,
+      COALESCE(TRIM(SPERR) = 'X', FALSE) AS is_blocked,
+      COALESCE(TRIM(XCPDK) = 'X', FALSE) AS is_one_time,
+      COALESCE(TRIM(STKZN) = 'X', FALSE) AS is_natural_person,
+      COALESCE(TRIM(STKZU) = 'X', FALSE) AS is_vat_liable,
+      KUNNR AS raw_kunnr
+    FROM customer_master
+    WHERE TRIM(MANDT) = '310' AND TRIM(LOEVM) <> 'X'
+  )
+  SELECT * EXCLUDE (raw_kunnr) FROM c
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY raw_kunnr) = 1)
+),
+credit AS (
+  SELECT * FROM (WITH c AS (
+    SELECT
+      NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                  ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+      NULLIF(CASE WHEN LTRIM(TRIM(KNKLI), '0') = '' AND TRIM(KNKLI) <> '' THEN '0'
+                  ELSE LTRIM(TRIM(KNKLI), '0') END, '') AS parent_id,
+      CAST(COALESCE(KLIMK, 0) AS DECIMAL(15,2)) AS credit_limit,
+      CAST(COALESCE(SKFOR, 0) AS DECIMAL(15,2)) AS open_invoices,
+      CAST(COALESCE(SAUFT, 0) AS DECIMAL(15,2)) AS open_orders,
+      CAST(NULLIF(DBEKR, 0) AS DECIMAL(15,2)) AS recommended_limit,
+      NULLIF(TRIM(CRBLB), '') AS credit_block, NULLIF(TRIM(CTLPC), '') AS risk_class,
+      NULLIF(TRIM(KRAUS), '') AS credit_label, NULLIF(TRIM(GRUPP), '') AS credit_group,
+      NULLIF(TRIM(SBGRP), '') AS responsible_group,
+      CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}')
+           THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created,
+      CASE WHEN regexp_full_match(TRIM(AEDAT), '[0-9]{8}')
+           THEN TRY_STRPTIME(TRIM(AEDAT), '%Y%m%d')::DATE END AS changed,
+      KUNNR AS raw_kunnr
+    FROM credit_master
+    WHERE TRIM(MANDT) = '310' AND TRIM(KKBER) = '1100'
+  )
+  SELECT * EXCLUDE (raw_kunnr) FROM c
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY raw_kunnr) = 1)
+),
+customer_types AS (
+  SELECT c.customer_id, c.tax_id, c.name,
+    CASE WHEN starts_with(c.name, 'ZENTIKPAY') OR starts_with(c.name, 'VOLQRA')
+              OR c.name = 'ORBELPAGO SETTLEMENT' THEN 'GATEWAY'
+         WHEN starts_with(c.name, 'TIANGUIX') OR contains(c.name, 'BAZAR EN LINEA') THEN 'MARKETPLACE'
+         WHEN k.credit_label = 'FILIAL' THEN 'SUBSIDIARY'
+         WHEN c.tax_id IS NULL THEN 'NO_TAX_ID'
+         WHEN c.tax_id IN ('GEN010101000', 'GEX010101000') THEN 'GENERIC'
+         ELSE 'STANDARD' END AS customer_type
+  FROM customers c LEFT JOIN credit k ON k.customer_id = c.customer_id
+),
+routes AS (
+  SELECT NULLIF(TRIM(KVGR1), '') AS route, NULLIF(TRIM(BEZEI), '') AS route_name
+  FROM route_names WHERE TRIM(MANDT) = '310' AND TRIM(SPRAS) = 'S'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(TRIM(KVGR1), '')
+                             ORDER BY NULLIF(TRIM(BEZEI), '') NULLS LAST) = 1
+),
+sales_areas_clean AS (
+  SELECT a.customer_id, a.sales_org, a.channel, a.division, a.region, a.route,
+         r.route_name, a.payment_terms, a.shipping_code, a.order_block, a.sales_office,
+         a.customer_group, a.created
+  FROM (
+    SELECT NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id, TRIM(VKORG) AS sales_org, TRIM(VTWEG) AS channel,
+      TRIM(SPART) AS division, NULLIF(TRIM(BZIRK), '') AS region, NULLIF(TRIM(KVGR1), '') AS route,
+      NULLIF(TRIM(ZTERM), '') AS payment_terms,
+      CASE WHEN LENGTH(NULLIF(TRIM(VSBED), '')) = 1 THEN '0' || TRIM(VSBED)
+           ELSE NULLIF(TRIM(VSBED), '') END AS shipping_code,
+      NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(VKBUR), '') AS sales_office,
+      NULLIF(TRIM(KDGRP), '') AS customer_group, CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created, KUNNR AS raw_kunnr
+    FROM sales_areas
+    WHERE TRIM(MANDT) = '310' AND TRIM(VKORG) = '1100' AND TRIM(LOEVM) <> 'X'
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, ''), TRIM(VKORG), TRIM(VTWEG), TRIM(SPART)
+                               ORDER BY KUNNR) = 1
+  ) a LEFT JOIN routes r ON r.route = a.route
+),
+employees AS (
+  SELECT * FROM (SELECT NULLIF(TRIM(PERNR), '') AS employee_id, NULLIF(TRIM(ENAME), '') AS name
+  FROM employees
+  WHERE TRIM(MANDT) = '310' AND TRIM(ENDDA) = '99991231' AND NULLIF(TRIM(PERNR), '') IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(TRIM(PERNR), '')
+                             ORDER BY TRIM(BEGDA) DESC, TRIM(SUBTY)) = 1)
+),
+partner_roles_clean AS (
+  SELECT p.customer_id, p.sales_org, p.channel, p.division, p.role, p.counter,
+    CASE p.role WHEN 'AG' THEN 'sold-to' WHEN 'RE' THEN 'bill-to' WHEN 'RG' THEN 'payer'
+      WHEN 'WE' THEN 'ship-to' WHEN 'VE' THEN 'salesperson' WHEN 'GR' THEN 'regional manager'
+      WHEN 'E1' THEN 'credit analyst' WHEN 'E2' THEN 'telesales' WHEN 'CC' THEN 'field collector'
+      WHEN 'ZP' THEN 'payment clerk' WHEN 'Z1' THEN 'carrier 1' WHEN 'Z2' THEN 'carrier 2'
+      WHEN 'Z3' THEN 'carrier 3' WHEN 'Z4' THEN 'carrier 4' END AS role_name,
+    p.partner_customer, p.employee_id, e.name AS employee_name, p.carrier_id, p.is_default
+  FROM (
+    SELECT NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id, TRIM(VKORG) AS sales_org, TRIM(VTWEG) AS channel,
+      TRIM(SPART) AS division, TRIM(PARVW) AS role, TRIM(PARZA) AS counter,
+      NULLIF(CASE WHEN LTRIM(TRIM(KUNN2), '0') = '' AND TRIM(KUNN2) <> '' THEN '0' ELSE LTRIM(TRIM(KUNN2), '0') END, '') AS partner_customer, NULLIF(TRIM(PERNR), '') AS employee_id,
+      NULLIF(TRIM(LIFNR), '') AS carrier_id, COALESCE(TRIM(DEFPA) = 'X', FALSE) AS is_default
+    FROM partner_roles
+    WHERE TRIM(MANDT) = '310' AND TRIM(VKORG) = '1100'
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, ''), TRIM(VKORG), TRIM(VTWEG), TRIM(SPART),
+                                            TRIM(PARVW), TRIM(PARZA) ORDER BY KUNNR) = 1
+  ) p LEFT JOIN employees e ON e.employee_id = p.employee_id
+),
+partners AS (
+  SELECT customer_id, sales_org, channel, division,
+    MAX(CASE WHEN role = 'VE' THEN employee_id END) AS salesperson_id,
+    MAX(CASE WHEN role = 'VE' THEN employee_name END) AS salesperson_name,
+    MAX(CASE WHEN role = 'E1' THEN employee_id END) AS analyst_id,
+    MAX(CASE WHEN role = 'E1' THEN employee_name END) AS analyst_name,
+    MAX(CASE WHEN role = 'GR' THEN employee_id END) AS manager_id,
+    MAX(CASE WHEN role = 'GR' THEN employee_name END) AS manager_name,
+    MAX(CASE WHEN role = 'CC' THEN employee_id END) AS field_collector_id,
+    MAX(CASE WHEN role = 'CC' THEN employee_name END) AS field_collector_name
+  FROM (
+    SELECT * FROM partner_roles_clean WHERE role IN ('VE', 'E1', 'GR', 'CC')
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, sales_org, channel, division, role
+                               ORDER BY counter NULLS LAST) = 1
+  ) GROUP BY customer_id, sales_org, channel, division
+),
+status AS (
+  SELECT a.customer_id, a.sales_org, a.channel, a.division, a.region, a.route, a.route_name,
+    a.payment_terms, p.salesperson_id, p.salesperson_name, p.analyst_id, p.analyst_name,
+    p.manager_id, p.manager_name, c.tax_id,
+    CASE WHEN a.channel NOT IN ('10', '20', '40', '60') OR LEFT(a.customer_id, 1) IN ('5', '6', '7', '9')
+           THEN 'OUT_OF_SCOPE'
+         WHEN starts_with(a.route_name, 'LG-') OR a.region = 'RGLEG'
+              OR contains(p.salesperson_name, 'JURIDICO') OR contains(p.analyst_name, 'JURIDICO')
+           THEN 'LEGAL'
+         WHEN starts_with(a.route_name, '6') OR contains(p.salesperson_name, 'INACTIVOS')
+           THEN 'INACTIVE'
+         WHEN c.tax_id IS NOT NULL AND c.tax_id NOT IN ('GEN010101000', 'GEX010101000')
+              AND a.order_block IS NULL AND p.salesperson_id IS NOT NULL THEN 'ACTIVE'
+         ELSE 'REVIEW' END AS status
+  FROM sales_areas_clean a
+  LEFT JOIN customers c ON c.customer_id = a.customer_id
+  LEFT JOIN partners p ON p.customer_id = a.customer_id AND p.sales_org = a.sales_org
+                      AND p.channel = a.channel AND p.division = a.division
+),
+representative AS (
+  SELECT customer_id, sales_org, channel, division, region, route, route_name,
+    payment_terms, salesperson_id, salesperson_name, manager_id, manager_name, status
+  FROM status
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY
+    CASE status WHEN 'ACTIVE' THEN 0 WHEN 'LEGAL' THEN 1 WHEN 'REVIEW' THEN 2
+                WHEN 'INACTIVE' THEN 3 WHEN 'OUT_OF_SCOPE' THEN 4 ELSE 5 END,
+    channel NULLS LAST, division NULLS LAST, sales_org NULLS LAST) = 1
+),
+commercial_hist AS (
+  SELECT customer_id || '|2022-01-01' AS version_key, *, DATE '2022-01-01' AS valid_from,
+         CAST(NULL AS DATE) AS valid_to FROM representative
+),
+resolved AS (
+  SELECT g.clearing_doc, g.clearing_year,
+    CASE WHEN own.x THEN g.clearing_doc WHEN onw.x THEN o.onward_doc ELSE g.clearing_doc END AS resolved_doc,
+    CASE WHEN own.x THEN g.clearing_year WHEN onw.x THEN o.onward_year ELSE g.clearing_year END AS resolved_year,
+    CASE WHEN own.x THEN 'DIRECT' WHEN onw.x THEN 'ONWARD' ELSE 'NONE' END AS how
+  FROM (SELECT DISTINCT clearing_doc, clearing_year FROM deposits) g
+  LEFT JOIN (SELECT DISTINCT clearing_doc, clearing_year, TRUE AS x FROM sinv) own
+    ON own.clearing_doc = g.clearing_doc AND own.clearing_year = g.clearing_year
+  LEFT JOIN (SELECT doc_id, MIN(clearing_doc) AS onward_doc, MIN(clearing_year) AS onward_year
+             FROM (SELECT DISTINCT doc_id, clearing_doc, clearing_year FROM cleared
+                   WHERE side = 'H' AND clearing_doc <> doc_id)
+             GROUP BY doc_id HAVING COUNT(DISTINCT clearing_doc) = 1) o ON o.doc_id = g.clearing_doc
+  LEFT JOIN (SELECT DISTINCT clearing_doc, clearing_year, TRUE AS x FROM sinv) onw
+    ON onw.clearing_doc = o.onward_doc AND onw.clearing_year = o.onward_year
+),
+refunds AS (
+  SELECT * FROM (WITH cleared AS (
+    SELECT * FROM (WITH t AS (
+      SELECT
+        NULLIF(TRIM(BUKRS), '') AS company,
+        NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
+                    ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
+        TRY_CAST(NULLIF(TRIM(GJAHR), '') AS INTEGER) AS fiscal_year,
+        NULLIF(TRIM(BELNR), '') AS doc_id,
+        TRY_CAST(NULLIF(TRIM(BUZEI), '') AS INTEGER) AS line_no,
+        CASE WHEN regexp_full_match(TRIM(BLDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(BLDAT), '%Y%m%d')::DATE END AS doc_date,
+        CASE WHEN regexp_full_match(TRIM(BUDAT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(BUDAT), '%Y%m%d')::DATE END AS posting_date,
+        CASE WHEN regexp_full_match(TRIM(CPUDT), '[0-9]{8}')
+             THEN TRY_STRPTIME(TRIM(CPUDT), '%Y%m%d')::DATE END AS entry_date,
+        CASE WHEN regexp_full_match(TRIM(AUGDT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(AUGDT), '%Y%m%d')::DATE END AS clearing_date,
+        NULLIF(TRIM(AUGBL), '') AS clearing_doc,
+        TRY_CAST(NULLIF(TRIM(AUGGJ), '') AS INTEGER) AS clearing_year,
+        NULLIF(TRIM(BLART), '') AS doc_type, NULLIF(TRIM(BSCHL), '') AS posting_key,
+        NULLIF(TRIM(SHKZG), '') AS side,
+        CAST(COALESCE(DMBTR, 0) AS DECIMAL(15,2)) AS amount,
+        NULLIF(TRIM(SGTXT), '') AS text,
+        CAST(CASE WHEN regexp_full_match(TRIM(ZFBDT), '[0-9]{8}')
+                  THEN TRY_STRPTIME(TRIM(ZFBDT), '%Y%m%d')::DATE END
+             + TO_DAYS(COALESCE(CAST(ZBD1T AS INTEGER), 0)) AS DATE) AS due_date,
+        COALESCE(CAST(ZBD1T AS INTEGER), 0) AS term_days,
+        NULLIF(TRIM(REBZG), '') AS ref_doc,
+        TRY_CAST(NULLIF(TRIM(REBZJ), '') AS INTEGER) AS ref_year,
+        TRY_CAST(NULLIF(TRIM(REBZZ), '') AS INTEGER) AS ref_line,
+        NULLIF(TRIM(MANST), '') AS dunning_level,
+        EXTRACTED_AT, KUNNR AS raw_kunnr
+      FROM cleared_lines
+      WHERE TRIM(MANDT) = '310'
+    )
+    SELECT * EXCLUDE (EXTRACTED_AT, raw_kunnr) FROM t
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY company, customer_id, fiscal_year, doc_id, line_no
+                               ORDER BY EXTRACTED_AT DESC, raw_kunnr) = 1)
+  ), d AS (
+    SELECT * FROM cleared
+    WHERE doc_type = 'DZ' AND (text = 'Depósito identificado auto' OR starts_with(text, 'REFB'))
+      AND side IS NOT NULL AND side <> 'S' AND amount > 0
+  ), dep AS (
+    SELECT * FROM d
+    WHERE NOT COALESCE(clearing_doc = doc_id AND EXISTS (
+      SELECT 1 FROM cleared x
+      WHERE x.doc_type = 'DZ' AND x.side = 'S' AND x.company = d.company
+        AND x.customer_id = d.customer_id AND x.fiscal_year = d.fiscal_year
+        AND x.doc_id = d.doc_id AND x.line_no <> d.line_no AND x.amount = d.amount), FALSE)
+  ), one AS (
+    SELECT clearing_doc, clearing_year, SUM(amount) AS deposit_amount
+    FROM dep GROUP BY clearing_doc, clearing_year HAVING COUNT(*) = 1
+  ), ref AS (
+    SELECT clearing_doc, clearing_year, SUM(amount) AS refund_amount
+    FROM cleared WHERE doc_type = 'SA' AND starts_with(text, 'DEVOL')
+    GROUP BY clearing_doc, clearing_year
+  )
+  SELECT one.clearing_doc, one.clearing_year, CAST(deposit_amount AS DECIMAL(15,2)) AS deposit_amount,
+         CAST(refund_amount AS DECIMAL(15,2)) AS refund_amount
+  FROM one JOIN ref ON ref.clearing_doc = one.clearing_doc AND ref.clearing_year = one.clearing_year
+  WHERE ABS(deposit_amount - refund_amount) < 1.00)
+),
+alloc AS (
+  SELECT d.company, d.customer_id, d.fiscal_year, d.doc_id, d.line_no, d.posting_date,
+    d.amount AS deposit_amount, i.fiscal_year AS inv_year, i.doc_id AS inv_doc, i.line_no AS inv_line,
+    i.due_date, i.amount AS invoice_amount,
+    CASE WHEN i.doc_id IS NULL THEN CAST(d.amount AS DOUBLE)
+         WHEN t.total <> 0 THEN CAST(d.amount AS DOUBLE) * CAST(i.amount AS DOUBLE) / CAST(t.total AS DOUBLE) END
+      AS allocated,
+    CAST(DATEDIFF('day', i.due_date, d.posting_date) AS INTEGER) AS days_to_pay,
+    CASE WHEN i.doc_id IS NOT NULL THEN NULL WHEN d.batch THEN 'BATCH' ELSE 'NO_INVOICE' END AS reason,
+    CASE WHEN i.doc_id IS NULL OR d.posting_date IS NULL THEN NULL
+         WHEN i.due_date < DATE_TRUNC('month', d.posting_date) THEN 'OVERDUE'
+         WHEN i.due_date <= LAST_DAY(d.posting_date) THEN 'DUE_IN_MONTH' ELSE 'EARLY' END AS timing,
+    d.commercial_key
+  FROM (
+    SELECT p.*, h.version_key AS commercial_key, r.resolved_doc, r.resolved_year,
+      (SELECT COUNT(*) FROM deposits x WHERE x.clearing_doc = p.clearing_doc AND x.clearing_year = p.clearing_year) > 1
+      AND (SELECT COUNT(*) FROM sinv s WHERE s.clearing_doc = p.clearing_doc AND s.clearing_year = p.clearing_year) > 1
+        AS batch
+    FROM deposits p
+    JOIN idgroups g ON g.clearing_doc = p.clearing_doc AND g.clearing_year = p.clearing_year
+    JOIN customer_types ct ON ct.customer_id = p.customer_id AND ct.customer_type <> 'NO_TAX_ID'
+    JOIN commercial_hist h ON h.customer_id = p.customer_id AND p.doc_date >= h.valid_from
+         AND (h.valid_to IS NULL OR p.doc_date <= h.valid_to)
+    LEFT JOIN resolved r ON r.clearing_doc = p.clearing_doc AND r.clearing_year = p.clearing_year
+    WHERE h.channel IN ('10', '40', '60') AND h.status <> 'OUT_OF_SCOPE'
+      AND NOT EXISTS (SELECT 1 FROM refunds f WHERE f.clearing_doc = p.clearing_doc
+                      AND f.clearing_year = p.clearing_year)
+  ) d
+  LEFT JOIN sinv i ON NOT d.batch AND i.clearing_doc = d.resolved_doc AND i.clearing_year = d.resolved_year
+  LEFT JOIN (SELECT clearing_doc, clearing_year, SUM(amount) AS total FROM sinv GROUP BY 1, 2) t
+    ON t.clearing_doc = d.resolved_doc AND t.clearing_year = d.resolved_year
+  LEFT JOIN customer_types it ON it.customer_id = i.customer_id
+  WHERE it.customer_type IS NULL OR it.customer_type <> 'NO_TAX_ID'
+),
+as_of AS (
+  SELECT CAST(MAX(EXTRACTED_AT) AS DATE) AS as_of FROM open_lines
+)
+, a AS (SELECT l.* FROM alloc l, as_of x WHERE l.inv_doc IS NOT NULL AND l.posting_date >= MAKE_DATE(YEAR(x.as_of), 1, 1))
+, t AS (SELECT * FROM (VALUES ('EARLY'), ('DUE_IN_MONTH')) v(timing))
+SELECT t.timing,
+  (SELECT COUNT(*) FROM a WHERE a.timing = t.timing) AS invoices,
+  CAST(COALESCE((SELECT SUM(invoice_amount) FROM a WHERE a.timing = t.timing), 0) AS DECIMAL(19,2)) AS invoice_amount,
+  (SELECT COUNT(*) FROM a WHERE a.timing = t.timing AND CASE WHEN t.timing = 'EARLY'
+     THEN a.days_to_pay BETWEEN -3 AND -1 ELSE a.days_to_pay >= 17 END) AS edge_invoices,
+  CAST(COALESCE((SELECT SUM(invoice_amount) FROM a WHERE a.timing = t.timing AND CASE WHEN t.timing = 'EARLY'
+     THEN a.days_to_pay BETWEEN -3 AND -1 ELSE a.days_to_pay >= 17 END), 0) AS DECIMAL(19,2)) AS edge_amount,
+  CASE WHEN COALESCE((SELECT SUM(invoice_amount) FROM a WHERE a.timing = t.timing), 0) <> 0 THEN
+    100.0 * CAST(COALESCE((SELECT SUM(invoice_amount) FROM a WHERE a.timing = t.timing AND CASE WHEN t.timing = 'EARLY'
+      THEN a.days_to_pay BETWEEN -3 AND -1 ELSE a.days_to_pay >= 17 END), 0) AS DOUBLE)
+    / CAST((SELECT SUM(invoice_amount) FROM a WHERE a.timing = t.timing) AS DOUBLE) END AS edge_share
+FROM t
