@@ -141,6 +141,7 @@ def clean_partner_roles(raw: DataFrame, raw_employees: DataFrame,
     key = ["customer_id", "sales_org", "channel", "division", "role", "counter"]
     one = _one_per_key(typed, key, [F.col("_raw").asc()]).drop("_raw")
     names = clean_employees(raw_employees, rules).withColumnRenamed("name", "employee_name")
+    # The employee list is a fixed-size reference table.
     out = one.join(F.broadcast(names), "employee_id", "left")
     return out.select(*key, "role_name", "partner_customer", "employee_id", "employee_name",
                       "carrier_id", "is_default")
@@ -184,6 +185,7 @@ def clean_sales_areas(raw: DataFrame, raw_routes: DataFrame,
     routes = (_client(raw_routes, rules).where(F.trim("SPRAS") == F.lit("S"))
               .select(text("KVGR1").alias("route"), text("BEZEI").alias("route_name")))
     routes = _one_per_key(routes, ["route"], [F.col("route_name").asc_nulls_last()])
+    # Route names are a fixed-size reference list.
     out = one.join(F.broadcast(routes), "route", "left")
     return out.select(*key, "region", "route", "route_name", "payment_terms", "shipping_code",
                       "order_block", "sales_office", "customer_group", "created")

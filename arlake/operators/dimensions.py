@@ -87,6 +87,7 @@ def business_days(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     the forward-looking window runs over the whole calendar.
     """
     hol = holidays.select("day", F.col("name").alias("holiday_name")).dropDuplicates(["day"])
+    # Holidays: a few per calendar year.
     cal = calendar.join(F.broadcast(hol), "day", "left")
     cal = cal.withColumn("is_holiday", F.col("holiday_name").isNotNull())
     cal = cal.withColumn("is_business_day", ~F.col("is_weekend") & ~F.col("is_holiday"))

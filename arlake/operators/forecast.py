@@ -36,6 +36,7 @@ def month_cutoffs(spark: SparkSession, business: DataFrame, target: dt.date,
         .alias("month_start"))
     cut = (business.where(F.col("business_day_of_month") == rules.cutoff_business_day)
            .select(F.trunc("day", "month").alias("month_start"), F.col("day").alias("cutoff")))
+    # One cut-off per calendar month.
     out = months.join(F.broadcast(cut), "month_start", "left")
     is_target = F.col("month_start") == F.lit(target)
     cutoff = F.col("cutoff")
@@ -72,6 +73,7 @@ def portfolio_at_cutoff(invoice_facts: DataFrame, cutoffs: DataFrame, first_mont
     hi = F.least(last, F.coalesce(F.trunc("clearing_date", "month"), last))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
     inv = inv.withColumn("month_start", F.explode(months))
+    # One row per month of the look-back.
     p = inv.join(F.broadcast(cuts), "month_start")
     p = p.where(F.col("clearing_date").isNull() | (F.col("clearing_date") >= F.col("cutoff")))
     p = attach_version(p, commercial, "cutoff", "_ck", how="inner",
@@ -88,6 +90,7 @@ def portfolio_at_cutoff(invoice_facts: DataFrame, cutoffs: DataFrame, first_mont
     if credit is not None:
         p = attach_version(p, credit, "cutoff", "_crk", extra=["analyst_name"], prefix="v_")
         p = p.withColumn("collector_key", collector_key("v_analyst_name", rules))
+        # Collectors are analyst names of the fixed-size employee list, plus one unassigned key.
         p = p.join(F.broadcast(collectors.select("collector_key", "collection_type")),
                    "collector_key")
     else:
@@ -110,6 +113,7 @@ def recovery_rates(calibration: DataFrame, collectors: DataFrame, min_n: int = 5
     grid = buckets.withColumn("collection_type", F.explode(F.array(
         *[F.lit(t) for t in COLLECTION_TYPES])))
     used = collectors.select("collection_type").distinct()
+    # At most the five collection types.
     grid = grid.join(F.broadcast(used), "collection_type", "left_semi")
     g = grid.join(cells, ["bucket", "collection_type"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
@@ -122,6 +126,7 @@ def recovery_rates(calibration: DataFrame, collectors: DataFrame, min_n: int = 5
 def _month_cash(daily_cash: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Cash before the cut-off (T2) and over the whole month, per month of ``cutoffs``."""
     d = daily_cash.withColumn("month_start", F.trunc("day", "month"))
+    # One row per month of the look-back.
     j = d.join(F.broadcast(cutoffs.select("month_start", "cutoff")), "month_start")
     return j.groupBy("month_start").agg(
         F.sum(F.when(F.col("day") < F.col("cutoff"), F.col("amount"))).alias("t2"),
@@ -132,6 +137,7 @@ def in_month_factor(calibration: DataFrame, rates: DataFrame, daily_cash: DataFr
                     cutoffs: DataFrame) -> DataFrame:
     """k = sum(cash - T1 - T2) / sum(T1) over the calibration months, six decimals."""
     cal_months = cutoffs.where(~F.col("is_target")).select("month_start", "cutoff")
+    # Rates: at most eight buckets times five collection types.
     t1 = (calibration.join(F.broadcast(rates.select("bucket", "collection_type", "rate")),
                            ["bucket", "collection_type"])
           .groupBy("month_start")
@@ -166,7 +172,7 @@ def daily_profile(business: DataFrame, daily_cash: DataFrame, cutoffs: DataFrame
     months = cutoffs.where(~F.col("is_target")).select("month_start")
     days = (business.where(F.col("is_business_day"))
             .withColumn("month_start", F.trunc("day", "month"))
-            .join(F.broadcast(months), "month_start")
+            .join(F.broadcast(months), "month_start")  # look-back months
             .withColumn("slot", slot_of(rules)))
     cash = daily_cash.select("day", F.col("amount").cast("double").alias("_cash"))
     d = days.join(cash, "day", "left").withColumn("_cash", F.coalesce("_cash", F.lit(0.0)))
@@ -183,6 +189,7 @@ def segment_budget(target_portfolio: DataFrame, rates: DataFrame) -> DataFrame:
     g = p.groupBy("month_start", "cutoff", *SEGMENT_KEY).agg(
         F.sum("amount").cast("decimal(19,2)").alias("portfolio"))
     r = rates.select("bucket", "collection_type", "rate", F.col("origin").alias("rate_origin"))
+    # Rates: at most eight buckets times five collection types.
     g = g.join(F.broadcast(r), ["bucket", "collection_type"])
     return g.select("month_start", "cutoff", *SEGMENT_KEY, "portfolio", "rate", "rate_origin",
                     (F.col("portfolio").cast("double") * F.col("rate")).alias("expected"))
@@ -248,6 +255,7 @@ def budget_summary(segments: DataFrame, k: DataFrame, daily_cash: DataFrame,
                    collectors: DataFrame, month_start: dt.date) -> DataFrame:
     """One row: T1, T2, T3, k, total, collectable T1, segments and fallback segments."""
     coll = collectors.select("collector_key", "is_collectable")
+    # Collectors come from the fixed-size employee list.
     s = segments.join(F.broadcast(coll), "collector_key", "left")
     seg = s.groupBy("month_start").agg(
         F.min("cutoff").alias("cutoff"), F.sum("expected").alias("t1"),
@@ -286,6 +294,7 @@ def budget_backtest(invoice_facts: DataFrame, payments: DataFrame, cutoffs: Data
     rates = (port.where(in_train).groupBy("bucket")
              .agg(F.when(F.sum("amount") != 0, F.sum("collected").cast("double")
                          / F.sum("amount").cast("double")).alias("rate")))
+    # One rate per bucket.
     t1 = (port.join(F.broadcast(rates), "bucket")
           .groupBy("month_start").agg(F.sum(F.col("amount").cast("double") * F.col("rate"))
                                       .alias("t1")))

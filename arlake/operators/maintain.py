@@ -123,6 +123,7 @@ def backfill_missing_years(stored: DataFrame | None, clean: DataFrame, years: li
     if stored is None:
         return incoming
     present = stored.select(year.alias("_y")).where(F.col("_y").isNotNull()).distinct()
+    # One row per stored year: bounded by the years of history.
     added = incoming.join(F.broadcast(present), year == F.col("_y"), "left_anti")
     return stored.unionByName(added.select(*stored.columns))
 

@@ -34,6 +34,7 @@ def calendar_mart(calendar: DataFrame, business: DataFrame, as_of: dt.date,
     months_ago = F.lit(as_of.year * 12 + as_of.month) - (F.col("year") * 12 + F.col("month"))
     if budget_months is not None:
         flags = budget_months.select("month_start").distinct().withColumn("has_budget", F.lit(True))
+        # One row per published month.
         c = c.join(F.broadcast(flags), "month_start", "left")
     else:
         c = c.withColumn("has_budget", F.lit(None).cast("boolean"))
