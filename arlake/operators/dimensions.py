@@ -268,14 +268,22 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, tracked: list[str
     return untouched.unionByName(closed).unionByName(opened.select(*cols))
 
 
+# Buckets a customer's lines are spread over in the as-of join (versions are copied into each).
+VERSION_SALT_BUCKETS = 16
+
+
 def attach_version(facts: DataFrame, history: DataFrame, date_col: str, out_col: str,
                    how: str = "left", extra: list[str] | None = None,
-                   prefix: str = "") -> DataFrame:
+                   prefix: str = "", salt_buckets: int = VERSION_SALT_BUCKETS) -> DataFrame:
     """As-of join: the version of the same customer whose inclusive interval holds the date.
 
     The join keeps the customer equality, so Spark plans a keyed (sort-merge or
-    broadcast) join with a range condition, never a Cartesian product; adaptive
-    execution splits a customer that holds a large share of the lines.
+    broadcast) join with a range condition, never a Cartesian product. A
+    customer may hold a large share of all lines, so the fact side is salted by
+    a deterministic hash of each row and the version table, which grows with
+    customers rather than lines, is copied into every salt bucket: a hot
+    customer's lines spread over ``salt_buckets`` tasks. The salt is a row
+    hash, not a random number, so a retried task routes rows the same way.
     """
     extra = extra or []
     v = history.select(
@@ -285,6 +293,12 @@ def attach_version(facts: DataFrame, history: DataFrame, date_col: str, out_col:
     d = F.col(date_col)
     cond = ((F.col("customer_id") == F.col("_v_customer")) & (d >= F.col("_v_from"))
             & (F.col("_v_to").isNull() | (d <= F.col("_v_to"))))
+    if salt_buckets > 1:
+        v = v.withColumn("_v_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
+        cond = cond & (F.col("_salt") == F.col("_v_salt"))
+        return facts.join(v, cond, how).drop("_v_customer", "_v_from", "_v_to", "_v_salt",
+                                             "_salt")
     return facts.join(v, cond, how).drop("_v_customer", "_v_from", "_v_to")
 
 

@@ -130,3 +130,17 @@ def test_collectors(spark):
     assert not out["GESTION EXTERNA NORTE"].is_collectable
     assert out["MESA DE COBRANZA"].collection_type == "MANAGED"
     assert not out["MESA DE COBRANZA"].is_person
+
+
+def test_salted_version_join_equals_plain_join_for_a_hot_customer(spark):
+    hist = spark.createDataFrame(
+        [("1|2022-01-01", "1", D(2022, 1, 1), D(2024, 12, 31)),
+         ("1|2025-01-01", "1", D(2025, 1, 1), None), ("2|2022-01-01", "2", D(2022, 1, 1), None)],
+        "version_key string, customer_id string, valid_from date, valid_to date")
+    days = [D(2021, 12, 31) + dt.timedelta(days=i * 7) for i in range(300)]
+    rows = [("1", d, i) for i, d in enumerate(days)] + [("2", days[0], 9999), ("3", days[5], 10000)]
+    facts = spark.createDataFrame(rows, "customer_id string, posting_date date, n int")
+    salted = dims.attach_version(facts, hist, "posting_date", "k", salt_buckets=16)
+    plain = dims.attach_version(facts, hist, "posting_date", "k", salt_buckets=1)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.count() == len(rows)
