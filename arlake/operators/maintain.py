@@ -148,24 +148,21 @@ def restate_window(stored: DataFrame | None, arriving_cleared: DataFrame, arrivi
     Without bounds the window is all history: every cleared row arrives, even one
     whose clearing date could not be read.
     """
-    if start is None and end is None:
-        in_window = F.lit(True)
-    else:
-        in_window = F.lit(True)
-        if start is not None:
-            in_window = in_window & (F.col("clearing_date") >= F.lit(start))
-        if end is not None:
-            in_window = in_window & (F.col("clearing_date") < F.lit(end))
+    everything = start is None and end is None
+    in_window = F.lit(True)
+    if start is not None:
+        in_window = in_window & (F.col("clearing_date") >= F.lit(start))
+    if end is not None:
+        in_window = in_window & (F.col("clearing_date") < F.lit(end))
+    if not everything:
         in_window = F.coalesce(in_window, F.lit(False))
         if undated:
             in_window = in_window | F.col("clearing_date").isNull()
     arriving = arriving_cleared.where(in_window).unionByName(arriving_open)
-    if stored is None:
-        return arriving
+    if stored is None or everything:
+        return arriving.select(*(stored.columns if stored is not None else arriving.columns))
     kept = (stored.where(F.col("clearing_date").isNotNull() & ~in_window)
             .join(arriving.select(*keys), keys, "left_anti"))
-    if start is None and end is None:
-        kept = stored.limit(0)
     return kept.unionByName(arriving.select(*stored.columns))
 
 

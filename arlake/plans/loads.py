@@ -107,10 +107,10 @@ def cleared_history_backfill(spark: SparkSession, base: str, start: dt.date | No
         end = min(dt.date(period.year + 1, 1, 1), stop)
         state = maintain.replace_period(store.read("cleared_items"), clean, period, end)
         _write(log, store, "cleared_items", state)
-        label = [f"{period:%Y%m}"]
-        log.step(f"reconcile {period:%Y}", lambda: recon.where(
-            (F.col("period") >= label[0]) & (F.col("period") < f"{end:%Y%m}")
-            & (F.col("verdict") != "OK")).count())
+        mismatched = recon.where((F.col("period") >= f"{period:%Y%m}")
+                                 & (F.col("period") < f"{end:%Y%m}")
+                                 & (F.col("verdict") != "OK"))
+        log.step(f"reconcile {period:%Y}", mismatched.count)
         period = end
     out = store.read("cleared_items")
     return out if out is not None else clean.limit(0)
