@@ -1,4 +1,7 @@
-"""Calendar, status, representative channel and type 2 history on hand-made rows."""
+"""Calendar, status, representative channel and type 2 history on hand-made rows.
+
+Customer, analyst and collector names below are made up for the tests.
+"""
 
 import datetime as dt
 

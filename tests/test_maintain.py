@@ -14,6 +14,7 @@ KEY = ["MANDT", "BUKRS", "KUNNR", "GJAHR", "BELNR", "BUZEI"]
 
 
 def _raw_pulls(n_lines=25, seed=7):
+    """Made-up pulls of a few lines: random clearing dates, stamps and amounts."""
     rnd = random.Random(seed)
     names = LEDGER_LINE.fieldNames()
     rows = []
