@@ -19,15 +19,16 @@ class Budget:
 
     @classmethod
     def of(cls, ledger: Ledger, month: dt.date | None = None, lookback: int | None = None,
-           min_n: int | None = None) -> "Budget":
-        key = (id(ledger), month, lookback, min_n)
+           min_n: int | None = None, override: dt.date | None = None) -> "Budget":
+        key = (id(ledger), month, lookback, min_n, override)
         found = cls._cache.get(key)
         if found is None:
-            found = cls._cache[key] = cls(ledger, month, lookback, min_n)
+            found = cls._cache[key] = cls(ledger, month, lookback, min_n, override)
         return found
 
-    def __init__(self, ledger: Ledger, month=None, lookback=None, min_n=None):
+    def __init__(self, ledger: Ledger, month=None, lookback=None, min_n=None, override=None):
         self.L = ledger
+        self.override = override
         self.month = (month or ledger.report_month).replace(day=1)
         self.lookback = lookback if lookback is not None else ledger.rules.lookback_months
         self.min_n = min_n if min_n is not None else ledger.rules.min_rate_rows
@@ -37,7 +38,7 @@ class Budget:
     @cached_property
     def cutoffs(self) -> DataFrame:
         return self.L._keep(fc.month_cutoffs(self.L.spark, self.L.business, self.month,
-                                             self.lookback, rules=self.L.rules))
+                                             self.lookback, self.override, rules=self.L.rules))
 
     @cached_property
     def cutoff(self) -> dt.date | None:

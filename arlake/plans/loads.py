@@ -238,9 +238,7 @@ def monthly_budget_run(spark: SparkSession, base: str, month: dt.date | None = N
     log = maintain.RunLog("monthly_budget_run")
     _write(log, store, "collectors", dims.classify_collectors(L.credit_history,
                                                               store.read("collectors"), L.rules))
-    budget = Budget.of(L, month)
-    if cutoff is not None:
-        budget.__dict__["cutoff"] = cutoff
+    budget = Budget.of(L, month, override=cutoff)
     publish(budget, store, force, log)
     return store.read("budget_summary")
 

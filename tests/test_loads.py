@@ -72,3 +72,19 @@ def test_load_history_counts_every_step(spark, sf001):
     log.step("ok step", lambda: 3)
     out = {r.step: r for r in maintain.load_history(log.to_df(spark)).collect()}
     assert out["failing step"].failures == 1 and out["ok step"].rows == 3
+
+
+def test_budget_run_refuses_a_changed_cutoff_unless_forced(spark, sf001):
+    import datetime as dt
+
+    import pytest
+
+    from arlake.operators.forecast import BudgetRefused
+    store = Store.fresh(spark, "budget-test")
+    first = loads.monthly_budget_run(spark, sf001, store=store).first()
+    other = first.cutoff + dt.timedelta(days=1)
+    with pytest.raises(BudgetRefused):
+        loads.monthly_budget_run(spark, sf001, cutoff=other, store=store)
+    again = loads.monthly_budget_run(spark, sf001, cutoff=other, force=True, store=store).first()
+    assert again.cutoff == other
+    assert store.read("daily_budget").where(F.col("cutoff") == other).count() > 0
