@@ -181,8 +181,10 @@ def payment_application_load(spark: SparkSession, base: str, start: dt.date | No
                              end: dt.date | None = None, store: Store | None = None) -> DataFrame:
     """Payments, invoices, bridge, paid dates and unapplied reasons for a clearing window."""
     log = maintain.RunLog("payment_application_load")
-    bridge = application_load(Ledger.of(spark, base), store or Store.fresh(spark, "gold"), log,
-                              start, end)
+    L = Ledger.of(spark, base)
+    if start is None and end is None:
+        L.prepare(until="unapplied")
+    bridge = application_load(L, store or Store.fresh(spark, "gold"), log, start, end)
     return bridge.select(*app.BRIDGE_COLUMNS)
 
 
@@ -193,7 +195,7 @@ def application_history_backfill(spark: SparkSession, base: str, start: dt.date
     L = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "gold")
     log = maintain.RunLog("application_history_backfill")
-    L.invoices  # all invoices exist before any link
+    L.prepare(until="invoices")  # all invoices exist before any link
     period = (start or L.history_start).replace(day=1)
     stop = L.as_of + dt.timedelta(days=1)
     bridge = None
@@ -238,7 +240,7 @@ def monthly_budget_run(spark: SparkSession, base: str, month: dt.date | None = N
     log = maintain.RunLog("monthly_budget_run")
     _write(log, store, "collectors", dims.classify_collectors(L.credit_history,
                                                               store.read("collectors"), L.rules))
-    budget = Budget.of(L, month, override=cutoff)
+    budget = Budget.of(L, month, override=cutoff).prepare()
     publish(budget, store, force, log)
     return store.read("budget_summary")
 
@@ -248,7 +250,7 @@ def reporting_views_refresh(spark: SparkSession, base: str, store: Store | None
     L = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "bi")
     log = maintain.RunLog("reporting_views_refresh")
-    budget = Budget.of(L)
+    budget = Budget.of(L).prepare()
     views = {
         "calendar": marts.calendar_mart(L.calendar, L.business, L.as_of,
                                         budget.daily.select("month_start")),
