@@ -1,0 +1,36 @@
+"""Connected components of a graph of links, without gathering any component in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arlake.llm.storage import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every end of the links (a, b) with its component: columns node, component.
+
+    Each round renames every node to the smallest name among itself and its
+    neighbours and carries the links over to the new names; links whose ends
+    now agree are done. The graph shrinks in every round, so a handful of
+    rounds suffices, and every step is a join or an aggregation that combines
+    before it shuffles.
+    """
+    labels = None
+    while True:
+        both = links.select("a", "b").union(links.select("b", "a"))
+        step = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")),
+                      "component-round")
+        if labels is None:
+            labels = step
+        else:
+            new = step.select(F.col("node").alias("component"), F.col("component").alias("renamed"))
+            labels = labels.join(new, "component", "left").select(
+                "node", F.coalesce("renamed", "component").alias("component"))
+        links = stored(
+            links.join(step.toDF("a", "new_a"), "a").join(step.toDF("b", "new_b"), "b")
+            .where("new_a <> new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(),
+            "component-links")
+        if links.isEmpty():
+            return labels

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arlake.llm import near_duplicates as near_duplicate
 from arlake.llm import repetition
 
 
@@ -14,3 +15,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     return repetition.repetition_report(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate.near_duplicate_classes(_table(spark, folder, "documents")).drop("text_key")

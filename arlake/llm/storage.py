@@ -1,0 +1,20 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from arlake.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` written as Parquet under the session's work folder and read back.
+
+    This cuts the lineage: a lost executor costs a read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

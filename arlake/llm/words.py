@@ -42,9 +42,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive parts of an array, each of at most ``max_bytes`` or one text; NULL becomes ''."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    """Consecutive parts of an array, each of at most ``max_bytes`` or one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     begin = 0
     while begin < len(texts):
         before = ends[begin - 1] if begin else 0
@@ -61,7 +60,9 @@ class Bytes:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.LargeStringArray, fold_case: bool = False) -> Bytes:
+    def of(cls, texts: pa.Array, fold_case: bool = False) -> Bytes:
+        """The bytes of an array of texts; NULL has none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         first = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         content = texts.buffers()[2]
         data = np.frombuffer(content, np.uint8) if content and content.size else np.zeros(0, np.uint8)
