@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arlake.llm import decontamination, repetition
 from arlake.llm import near_duplicates as near_duplicate
-from arlake.llm import repetition
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate.near_duplicate_classes(_table(spark, folder, "documents")).drop("text_key")
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return decontamination.decontamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

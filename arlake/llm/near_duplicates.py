@@ -166,14 +166,16 @@ def text_key(text: Column) -> Column:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text_key, class_id and n_links.
+    """One row per document: doc_id, text_key, class_id, n_links and kept.
 
     ``class_id`` is the smallest doc_id of all documents joined by chains of
-    similar texts, and ``n_links`` the number of verified links of the
-    document's text. Texts that differ only in case, spacing or punctuation
-    are copies. A text without words is like no other: its class is its own
-    doc_id. Rows without doc_id take part; a class of only such rows has a NULL
-    class_id. Only ``doc_id`` and ``text`` are read.
+    similar texts, ``n_links`` the number of verified links of the document's
+    text, and ``kept`` is true for the one document that stands for its class.
+    Texts that differ only in case, spacing or punctuation are copies. A text
+    without words is like no other: its class is its own doc_id. Rows without
+    doc_id take part; a class of only such rows has a NULL class_id. Rows that
+    repeat both doc_id and text are marked alike. Only ``doc_id`` and ``text``
+    are read.
 
     Copies are folded into one node first, so a group of thousands costs one
     signature row. In each bucket of a band the most widely shared text is the
@@ -182,30 +184,41 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     in proportion to the rows, however large a group is.
     """
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, node binary, bands array<bigint>"
-    signed = stored(rows.mapInArrow(_sign, schema), "signatures")
-    nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    signed = stored(rows.mapInArrow(
+        _sign, f"doc_id {id_type}, text_key bigint, print binary, bands array<bigint>"), "signatures")
+    # A node is named by its first document, so the smallest name of a component names the class.
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast(id_type)).alias("id"),
+                    F.col("text_key").alias("key"))
+    nodes = stored(signed.where("print is not null").groupBy("print").agg(
+        F.min(name).alias("node"), F.first("bands").alias("bands")), "texts")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     buckets = stored(members.join(shared, "band"), "shared-buckets")
     reach = buckets.groupBy("node").agg(F.sum("size").alias("reach"))
     buckets = stored(buckets.join(reach, "node"), "ranked-buckets")
-    rank = F.struct("reach", "node")
-    centres = buckets.groupBy("band").agg(F.max(rank).alias("top")).select("band", F.col("top.node").alias("b"))
+    centres = buckets.groupBy("band").agg(F.max(F.struct("reach", "node")).alias("top")).select("band", F.col("top.node").alias("b"))
     to_centre = stored(buckets.select("band", F.col("node").alias("a")).join(centres, "band").where("a <> b")
                        .select("a", "b").distinct(), "centre-pairs")
 
-    candidates = nodes.join(reach, "node").select("node", "row.doc_id", "row.text_key")
-    texts = stored(rows.join(candidates.withColumnsRenamed({"doc_id": "id", "text_key": "key"}),
-                             F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-                   .select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    wanted = buckets.select("node").distinct()
+    texts = stored(rows.withColumn("node", name).select("node", "text").join(wanted, "node", "left_semi")
+                   .dropDuplicates(["node"]), "candidate-texts")
     links = stored(_similar_pairs(to_centre, texts), "links")
 
     rest = stored(_remaining_pairs(buckets, connected_components(links)).join(to_centre, ["a", "b"], "left_anti"), "remaining-pairs")
     links = stored(links.union(_similar_pairs(rest, texts)), "all-links")
-    return _classes(signed, links)
+
+    ends = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
+    classes = stored(nodes.select("print", "node").join(connected_components(links), "node", "left").join(ends, "node", "left")
+                     .select("print", F.coalesce("component", "node").alias("head"), "n_links"), "classes")
+    alone = F.col("head").isNull()
+    return signed.select("doc_id", "text_key", "print").join(classes, "print", "left").select(
+        "doc_id", "text_key",
+        F.when(alone, F.col("doc_id")).when(~F.col("head.no_id"), F.col("head.id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (alone | (name == F.col("head"))).alias("kept"))
 
 
 def _remaining_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
@@ -227,24 +240,12 @@ def _remaining_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return (groups.toDF("a", "band").join(groups.toDF("b", "band"), "band").where("a < b").select("a", "b").distinct())
 
 
-def _classes(signed: DataFrame, links: DataFrame) -> DataFrame:
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
-    placed = (signed.select("doc_id", "text_key", "node")
-              .join(connected_components(links), "node", "left").join(ends, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return placed.join(smallest, "component", "left").select(
-        "doc_id", "text_key", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
-
-
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest doc_id.
 
     Rows with the same doc_id and text count as one document. Columns stay as they came.
     """
-    keep = (near_duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy("class_id").agg(F.min("text_key").alias("kept_key")))
-    keyed = docs.withColumn("kept_key", text_key(F.col("text")))
-    return (keyed.join(keep, keyed.doc_id.eqNullSafe(keep.class_id) & (keyed.kept_key == keep.kept_key), "left_semi")
-            .dropDuplicates(["doc_id", "kept_key"]).drop("kept_key"))
+    kept = near_duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    keyed = docs.withColumn("row_key", text_key(F.col("text")))
+    return (keyed.join(kept, keyed.doc_id.eqNullSafe(kept.kept_id) & (keyed.row_key == kept.kept_key), "left_semi")
+            .dropDuplicates(["doc_id", "row_key"]).select(*docs.columns))
