@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arlake.llm import decontamination, repetition
+from arlake.llm import decontamination, repetition, secret_scan
 from arlake.llm import near_duplicates as near_duplicate
 
 
@@ -25,3 +25,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return decontamination.decontamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.secret_report(_table(spark, folder, "documents"))
