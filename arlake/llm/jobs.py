@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arlake.llm import decontamination, repetition, secret_scan
+from arlake.llm import decontamination, repetition, secret_scan, token_files
 from arlake.llm import near_duplicates as near_duplicate
+from arlake.llm import packing as pack
+from arlake.llm.tokens import tokenizer_file
+from arlake.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +36,15 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.secret_report(_table(spark, folder, "documents"))
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into training sequences."""
+    return pack.packing_report(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a set of token files, read back from them."""
+    path = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("input_ids").alias("ids_crc32"))
