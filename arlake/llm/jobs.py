@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arlake.llm import decontamination, repetition, secret_scan, token_files
+from arlake.llm import decontamination, language, repetition, secret_scan, token_files
 from arlake.llm import near_duplicates as near_duplicate
 from arlake.llm import packing as pack
 from arlake.llm.tokens import tokenizer_file
@@ -48,3 +48,8 @@ def token_output(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("input_ids").alias("ids_crc32"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    return language.language_report(_table(spark, folder, "documents"))
