@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arlake.llm import decontamination, language, repetition, secret_scan, token_files
+from arlake.llm import decontamination, language, repetition, secret_scan, sharding, token_files, weak_labels
 from arlake.llm import near_duplicates as near_duplicate
 from arlake.llm import packing as pack
 from arlake.llm.tokens import tokenizer_file
@@ -53,3 +53,13 @@ def token_output(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.language_report(_table(spark, folder, "documents"))
+
+
+def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity of every document."""
+    return weak_labels.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document."""
+    return sharding.shard_report(_table(spark, folder, "documents"))

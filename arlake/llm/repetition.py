@@ -87,8 +87,12 @@ def passes_rules(m: Column) -> Column:
 
 
 def drop_repetitive(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their columns as they came."""
-    return docs.where(passes_rules(repetition_measures(F.col("text"))))
+    """The documents that pass every rule, with their columns as they came.
+
+    A column named repetition_measures is reserved for the work.
+    """
+    measured = docs.withColumn("repetition_measures", repetition_measures(F.col("text")))
+    return measured.where(passes_rules(F.col("repetition_measures"))).select(*docs.columns)
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:
