@@ -153,7 +153,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     ``b`` may be in very many pairs, so its text is copied once for every
     thousand of them and the copies are dealt to different tasks.
     """
-    copies = pairs.groupBy("b").agg(F.ceil(F.count("*") / 1000).cast("int").alias("copies"))
+    copies = stored(pairs.groupBy("b").agg(F.ceil(F.count("*") / 1000).cast("int").alias("copies")), "centre-copies")
     spread = texts.toDF("b", "text_b").join(copies, "b").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     dealt = pairs.join(copies, "b").withColumn("copy", F.pmod(F.xxhash64("a"), "copies").cast("int"))
     return (dealt.join(texts.toDF("a", "text_a"), "a").join(spread.drop("copies"), ["b", "copy"])
