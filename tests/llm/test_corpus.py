@@ -189,13 +189,12 @@ def test_packing_places_every_token_once_with_little_padding(spark, odd):
 
 
 def test_patterns_cover_the_demand_exactly():
-    demand = RANDOM.integers(0, 400, packing.KINDS)
+    demand = RANDOM.integers(0, 60_000 // np.arange(1, packing.KINDS + 1) ** 1.5 + 1)  # mostly short pieces, so sequences can be full
     plan = packing.plan_patterns(demand)
     assert (sum(pattern * times for pattern, times in plan) == demand).all()
     size = np.arange(1, packing.KINDS + 1)
     assert all(pattern @ size <= packing.KINDS for pattern, _ in plan)
-    least = max(demand @ size / packing.KINDS, demand[size > packing.KINDS // 2].sum())  # two large pieces never share a sequence
-    assert sum(times for _, times in plan) <= 1.01 * least + 2
+    assert sum(times for _, times in plan) <= 1.01 * (demand @ size) / packing.KINDS + 2
 
 
 def test_language_spans_of_mixed_text(spark):
