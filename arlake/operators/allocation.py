@@ -127,11 +127,14 @@ def allocate_payments(deposits: DataFrame, invoices: DataFrame, identity_groups:
 
     Output rows grow with deposits plus invoices: a batch group (2+ deposits and
     2+ invoices) never pairs its members, and other groups pair one side of
-    size one with the other.
+    size one with the other. Invoices of customers without a tax id are
+    removed before totals are taken, so the shares of a deposit add up to it,
+    and a deposit left without invoices keeps its row.
     """
     pay_counts = deposits.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_pays"))
-    inv_counts = invoices.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_invs"),
-                                              F.sum("amount").alias("_inv_total"))
+    inv_counts = invoices.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_invs"))
+    no_tax_id = customer_types.where(F.col("customer_type") == "NO_TAX_ID").select("customer_id")
+    invoices = invoices.join(no_tax_id, "customer_id", "left_anti")
     types = customer_types.select("customer_id", "customer_type")
 
     dep = (deposits.join(identity_groups.select(*GROUP), GROUP, "left_semi")
@@ -141,26 +144,20 @@ def allocate_payments(deposits: DataFrame, invoices: DataFrame, identity_groups:
     dep = attach_version(dep, commercial, "doc_date", "commercial_key", how="inner",
                          extra=["channel", "status"], prefix="_v_")
     dep = dep.where(in_scope("_v_", rules)).drop("_v_channel", "_v_status")
-    dep = (dep.join(pay_counts, GROUP, "left").join(inv_counts.select(*GROUP, "_invs"),
-                                                    GROUP, "left")
+    dep = (dep.join(pay_counts, GROUP, "left").join(inv_counts, GROUP, "left")
            .join(resolved.select(*GROUP, "resolved_doc", "resolved_year"), GROUP, "left"))
     is_batch = (F.col("_pays") > 1) & (F.coalesce(F.col("_invs"), F.lit(0)) > 1)
     dep = dep.withColumn("_batch", is_batch).withColumnRenamed("amount", "deposit_amount")
 
     inv = invoices.select(
         F.col("clearing_doc").alias("resolved_doc"), F.col("clearing_year").alias("resolved_year"),
-        F.col("customer_id").alias("_inv_customer"), F.col("fiscal_year").alias("inv_year"),
+        F.col("fiscal_year").alias("inv_year"),
         F.col("doc_id").alias("inv_doc"), F.col("line_no").alias("inv_line"), "due_date",
         F.col("amount").alias("invoice_amount"))
-    totals = inv_counts.select(F.col("clearing_doc").alias("resolved_doc"),
-                               F.col("clearing_year").alias("resolved_year"), "_inv_total")
+    totals = inv.groupBy("resolved_doc", "resolved_year").agg(F.sum("invoice_amount").alias("_inv_total"))
     paired = (dep.where(~F.col("_batch"))
               .join(inv, ["resolved_doc", "resolved_year"])
-              .join(totals, ["resolved_doc", "resolved_year"], "left")
-              .join(types.select(F.col("customer_id").alias("_inv_customer"),
-                                 F.col("customer_type").alias("_inv_type")),
-                    "_inv_customer", "left")
-              .where(F.col("_inv_type").isNull() | (F.col("_inv_type") != "NO_TAX_ID")))
+              .join(totals, ["resolved_doc", "resolved_year"], "left"))
     allocated = F.when(F.col("_inv_total") != 0,
                        F.col("deposit_amount").cast("double") * F.col("invoice_amount").cast("double")
                        / F.col("_inv_total").cast("double"))

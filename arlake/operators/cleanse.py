@@ -244,7 +244,7 @@ def clean_dunning(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Dunning procedure, level and last date per customer, company and dunning area."""
     typed = _client(raw, rules).select(
         customer_id("KUNNR").alias("customer_id"), text("BUKRS").alias("company"),
-        text("MABER").alias("dunning_area"), text("MAHNA").alias("procedure"),
+        F.trim("MABER").alias("dunning_area"), text("MAHNA").alias("procedure"),
         text("MAHNS").alias("level"), ymd_date("MADAT").alias("last_dunned"),
         F.col("KUNNR").alias("_raw"))
     key = ["customer_id", "company", "dunning_area"]

@@ -214,7 +214,7 @@ def daily_budget(segments: DataFrame, k: DataFrame, profile: DataFrame, daily_ca
     spread = forecast & F.col("is_business_day")
     w_sum = F.sum(F.when(spread, F.col("weight"))).over(Window.partitionBy("month_start"))
     t1 = F.coalesce(F.col("_t1"), F.lit(0.0))
-    t13 = t1 + t1 * F.coalesce(F.col("_k"), F.lit(0.0))
+    t13 = t1 + t1 * F.col("_k")  # without a factor there is no forecast, as in the summary
     amount = (F.when(~forecast, F.coalesce(F.col("_cash"), F.lit(0.0)))
               .when(~F.col("is_business_day"), F.lit(0.0))
               .otherwise(t13 * F.col("weight") / w_sum))

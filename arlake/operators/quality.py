@@ -86,8 +86,9 @@ def guard_exclusions(payments: DataFrame, invoices: DataFrame, hops: DataFrame)
     p = (payments.where(F.col("posting_key").isin(*LINK_KEYS))
          .join(invoice_groups(invoices), ["clearing_doc", "clearing_year"], "left_anti")
          .join(guarded, "clearing_doc"))
-    return p.groupBy("doc_id").agg(F.min("clearing_doc").alias("child_doc"),
-                                   F.max("payments_in").alias("payments_in"))
+    first = F.min(F.struct("clearing_doc", "payments_in"))
+    return p.groupBy("doc_id").agg(first.alias("_first")).select(
+        "doc_id", F.col("_first.clearing_doc").alias("child_doc"), "_first.payments_in")
 
 
 def slice_partition_check(invoice_facts: DataFrame, month_start: dt.date,

@@ -388,16 +388,14 @@ def unapplied_ageing(unapplied: DataFrame, payments: DataFrame, as_of: dt.date)
         F.min("doc_date").alias("oldest_doc_date"))
 
 
-def budget_by_collector(segments: DataFrame, payments: DataFrame, credit: DataFrame,
-                        month_start: dt.date, month_end: dt.date,
-                        rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Frozen expected collection per collector against the month's cash by collector."""
-    from arlake.operators.dimensions import collector_key
+def budget_by_collector(segments: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Frozen expected collection per collector against what came in from the same invoices.
+
+    Both sides cover the month's open portfolio from the cut-off to month end;
+    cash on other invoices is in neither.
+    """
     budget = segments.groupBy("collector_key").agg(F.sum("expected").alias("budget"))
-    v = credit.select(F.col("version_key").alias("credit_key"), "analyst_name")
-    cash = (_month_payments(payments, month_start, month_end).join(v, "credit_key", "left")
-            .withColumn("collector_key", collector_key(rules=rules))
-            .groupBy("collector_key").agg(_zero(F.sum("amount")).alias("actual")))
-    j = budget.join(cash, "collector_key", "full")
-    return j.select("collector_key", "budget", _zero(F.col("actual")).alias("actual"),
-                    (_zero(F.col("actual")).cast("double") - F.col("budget")).alias("difference"))
+    actual = portfolio.groupBy("collector_key").agg(_zero(F.sum("collected")).alias("actual"))
+    return budget.join(actual, "collector_key", "full").select(
+        "collector_key", "budget", _zero(F.col("actual")).alias("actual"),
+        (_zero(F.col("actual")).cast("double") - F.col("budget")).alias("difference"))

@@ -654,7 +654,5 @@ def unapplied_ageing(spark, base) -> DataFrame:
 
 def budget_by_collector(spark, base) -> DataFrame:
     """The month's frozen budget per collector against its cash so far."""
-    L = _ledger(spark, base)
     b = _budget(spark, base)
-    return reports.budget_by_collector(b.segments, L.all_payments, L.credit_history, b.month,
-                                       b.month_end, L.rules)
+    return reports.budget_by_collector(b.segments, b.target_portfolio)

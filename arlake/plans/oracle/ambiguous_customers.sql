@@ -1,111 +1,3 @@
 -- Customers with more than one ACTIVE sales area.
-WITH routes AS (
-  SELECT NULLIF(TRIM(KVGR1), '') AS route, NULLIF(TRIM(BEZEI), '') AS route_name
-  FROM route_names WHERE TRIM(MANDT) = '310' AND TRIM(SPRAS) = 'S'
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(TRIM(KVGR1), '')
-                             ORDER BY NULLIF(TRIM(BEZEI), '') NULLS LAST) = 1
-),
-sales_areas_clean AS (
-  SELECT a.customer_id, a.sales_org, a.channel, a.division, a.region, a.route,
-         r.route_name, a.payment_terms, a.shipping_code, a.order_block, a.sales_office,
-         a.customer_group, a.created
-  FROM (
-    SELECT NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id, TRIM(VKORG) AS sales_org, TRIM(VTWEG) AS channel,
-      TRIM(SPART) AS division, NULLIF(TRIM(BZIRK), '') AS region, NULLIF(TRIM(KVGR1), '') AS route,
-      NULLIF(TRIM(ZTERM), '') AS payment_terms,
-      CASE WHEN LENGTH(NULLIF(TRIM(VSBED), '')) = 1 THEN '0' || TRIM(VSBED)
-           ELSE NULLIF(TRIM(VSBED), '') END AS shipping_code,
-      NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(VKBUR), '') AS sales_office,
-      NULLIF(TRIM(KDGRP), '') AS customer_group, CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created, KUNNR AS raw_kunnr
-    FROM sales_areas
-    WHERE TRIM(MANDT) = '310' AND TRIM(VKORG) = '1100' AND TRIM(LOEVM) <> 'X'
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, ''), TRIM(VKORG), TRIM(VTWEG), TRIM(SPART)
-                               ORDER BY KUNNR) = 1
-  ) a LEFT JOIN routes r ON r.route = a.route
-),
-customers AS (
-  SELECT * FROM (WITH c AS (
-    SELECT
-      NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
-                  ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
-      NULLIF(TRIM(STCD1), '') AS tax_id, NULLIF(TRIM(NAME1), '') AS name,
-      NULLIF(TRIM(NAME2), '') AS name2, NULLIF(TRIM(LAND1), '') AS country,
-      NULLIF(TRIM(REGIO), '') AS region, NULLIF(TRIM(ORT01), '') AS city,
-      NULLIF(TRIM(PSTLZ), '') AS postal_code, NULLIF(TRIM(STRAS), '') AS street,
-      NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(KTOKD), '') AS account_group,
-      CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}')
-           THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created,
-      COALESCE(TRIM(SPERR) = 'X', FALSE) AS is_blocked,
-      COALESCE(TRIM(XCPDK) = 'X', FALSE) AS is_one_time,
-      COALESCE(TRIM(STKZN) = 'X', FALSE) AS is_natural_person,
-      COALESCE(TRIM(STKZU) = 'X', FALSE) AS is_vat_liable,
-      KUNNR AS raw_kunnr
-    FROM customer_master
-    WHERE TRIM(MANDT) = '310' AND TRIM(LOEVM) <> 'X'
-  )
-  SELECT * EXCLUDE (raw_kunnr) FROM c
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY raw_kunnr) = 1)
-),
-employees AS (
-  SELECT * FROM (SELECT NULLIF(TRIM(PERNR), '') AS employee_id, NULLIF(TRIM(ENAME), '') AS name
-  FROM employees
-  WHERE TRIM(MANDT) = '310' AND TRIM(ENDDA) = '99991231' AND NULLIF(TRIM(PERNR), '') IS NOT NULL
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(TRIM(PERNR), '')
-                             ORDER BY TRIM(BEGDA) DESC, TRIM(SUBTY)) = 1)
-),
-partner_roles_clean AS (
-  SELECT p.customer_id, p.sales_org, p.channel, p.division, p.role, p.counter,
-    CASE p.role WHEN 'AG' THEN 'sold-to' WHEN 'RE' THEN 'bill-to' WHEN 'RG' THEN 'payer'
-      WHEN 'WE' THEN 'ship-to' WHEN 'VE' THEN 'salesperson' WHEN 'GR' THEN 'regional manager'
-      WHEN 'E1' THEN 'credit analyst' WHEN 'E2' THEN 'telesales' WHEN 'CC' THEN 'field collector'
-      WHEN 'ZP' THEN 'payment clerk' WHEN 'Z1' THEN 'carrier 1' WHEN 'Z2' THEN 'carrier 2'
-      WHEN 'Z3' THEN 'carrier 3' WHEN 'Z4' THEN 'carrier 4' END AS role_name,
-    p.partner_customer, p.employee_id, e.name AS employee_name, p.carrier_id, p.is_default
-  FROM (
-    SELECT NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id, TRIM(VKORG) AS sales_org, TRIM(VTWEG) AS channel,
-      TRIM(SPART) AS division, TRIM(PARVW) AS role, TRIM(PARZA) AS counter,
-      NULLIF(CASE WHEN LTRIM(TRIM(KUNN2), '0') = '' AND TRIM(KUNN2) <> '' THEN '0' ELSE LTRIM(TRIM(KUNN2), '0') END, '') AS partner_customer, NULLIF(TRIM(PERNR), '') AS employee_id,
-      NULLIF(TRIM(LIFNR), '') AS carrier_id, COALESCE(TRIM(DEFPA) = 'X', FALSE) AS is_default
-    FROM partner_roles
-    WHERE TRIM(MANDT) = '310' AND TRIM(VKORG) = '1100'
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, ''), TRIM(VKORG), TRIM(VTWEG), TRIM(SPART),
-                                            TRIM(PARVW), TRIM(PARZA) ORDER BY KUNNR) = 1
-  ) p LEFT JOIN employees e ON e.employee_id = p.employee_id
-),
-partners AS (
-  SELECT customer_id, sales_org, channel, division,
-    MAX(CASE WHEN role = 'VE' THEN employee_id END) AS salesperson_id,
-    MAX(CASE WHEN role = 'VE' THEN employee_name END) AS salesperson_name,
-    MAX(CASE WHEN role = 'E1' THEN employee_id END) AS analyst_id,
-    MAX(CASE WHEN role = 'E1' THEN employee_name END) AS analyst_name,
-    MAX(CASE WHEN role = 'GR' THEN employee_id END) AS manager_id,
-    MAX(CASE WHEN role = 'GR' THEN employee_name END) AS manager_name,
-    MAX(CASE WHEN role = 'CC' THEN employee_id END) AS field_collector_id,
-    MAX(CASE WHEN role = 'CC' THEN employee_name END) AS field_collector_name
-  FROM (
-    SELECT * FROM partner_roles_clean WHERE role IN ('VE', 'E1', 'GR', 'CC')
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, sales_org, channel, division, role
-                               ORDER BY counter NULLS LAST) = 1
-  ) GROUP BY customer_id, sales_org, channel, division
-),
-status AS (
-  SELECT a.customer_id, a.sales_org, a.channel, a.division, a.region, a.route, a.route_name,
-    a.payment_terms, p.salesperson_id, p.salesperson_name, p.analyst_id, p.analyst_name,
-    p.manager_id, p.manager_name, c.tax_id,
-    CASE WHEN a.channel NOT IN ('10', '20', '40', '60') OR LEFT(a.customer_id, 1) IN ('5', '6', '7', '9')
-           THEN 'OUT_OF_SCOPE'
-         WHEN starts_with(a.route_name, 'LG-') OR a.region = 'RGLEG'
-              OR contains(p.salesperson_name, 'JURIDICO') OR contains(p.analyst_name, 'JURIDICO')
-           THEN 'LEGAL'
-         WHEN starts_with(a.route_name, '6') OR contains(p.salesperson_name, 'INACTIVOS')
-           THEN 'INACTIVE'
-         WHEN c.tax_id IS NOT NULL AND c.tax_id NOT IN ('GEN010101000', 'GEX010101000')
-              AND a.order_block IS NULL AND p.salesperson_id IS NOT NULL THEN 'ACTIVE'
-         ELSE 'REVIEW' END AS status
-  FROM sales_areas_clean a
-  LEFT JOIN customers c ON c.customer_id = a.customer_id
-  LEFT JOIN partners p ON p.customer_id = a.customer_id AND p.sales_org = a.sales_org
-                      AND p.channel = a.channel AND p.division = a.division
-)
 SELECT customer_id, COUNT(*) AS active_areas FROM status WHERE status = 'ACTIVE'
 GROUP BY customer_id HAVING COUNT(*) > 1

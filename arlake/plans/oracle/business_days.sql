@@ -1,34 +1,2 @@
 -- Holiday and business-day flags, ordinal and count in month, next business day.
-WITH as_of AS (
-  SELECT CAST(MAX(EXTRACTED_AT) AS DATE) AS as_of FROM open_lines
-),
-calendar AS (
-  SELECT d AS day, CAST(YEAR(d) AS INTEGER) AS year, CAST(MONTH(d) AS INTEGER) AS month,
-    CAST(QUARTER(d) AS INTEGER) AS quarter, CAST(DAY(d) AS INTEGER) AS day_of_month,
-    ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre',
-     'Octubre', 'Noviembre', 'Diciembre'][MONTH(d)] AS month_name,
-    CAST(DAYOFWEEK(d) + 1 AS INTEGER) AS weekday,
-    ['Domingo', 'Lunes', 'Martes', 'Miercoles', 'Jueves', 'Viernes', 'Sabado'][DAYOFWEEK(d) + 1] AS day_name,
-    DAYOFWEEK(d) IN (0, 6) AS is_weekend, CAST(WEEKOFYEAR(d) AS INTEGER) AS iso_week,
-    CAST(YEAR(d) * 100 + MONTH(d) AS INTEGER) AS yyyymm,
-    SUBSTRING(['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre',
-     'Octubre', 'Noviembre', 'Diciembre'][MONTH(d)], 1, 3) || ' ' || CAST(YEAR(d) AS VARCHAR) AS month_label
-  FROM (SELECT CAST(g AS DATE) AS d FROM as_of,
-        generate_series(TIMESTAMP '2022-01-01', CAST(as_of + INTERVAL 1 YEAR AS TIMESTAMP), INTERVAL 1 DAY) t(g))
-),
-business AS (
-  SELECT day, is_holiday, holiday_name, is_business_day,
-    CASE WHEN is_business_day THEN CAST(SUM(CAST(is_business_day AS INTEGER)) OVER
-         (PARTITION BY yyyymm ORDER BY day) AS INTEGER) END AS business_day_of_month,
-    CAST(SUM(CAST(is_business_day AS INTEGER)) OVER (PARTITION BY yyyymm) AS INTEGER) AS business_days_in_month,
-    MIN(CASE WHEN is_business_day THEN day END) OVER (ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
-      AS next_business_day
-  FROM (
-    SELECT c.*, h.name IS NOT NULL AS is_holiday, h.name AS holiday_name,
-           NOT c.is_weekend AND h.name IS NULL AS is_business_day
-    FROM calendar c LEFT JOIN (VALUES (1, 1, 'Año Nuevo'), (5, 1, 'Día del Trabajo'),
-         (9, 16, 'Independencia'), (12, 25, 'Navidad')) h(m, dd, name)
-      ON h.m = c.month AND h.dd = c.day_of_month
-  )
-)
 SELECT * FROM business

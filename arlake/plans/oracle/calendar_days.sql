@@ -1,19 +1,2 @@
 -- Calendar from 2022-01-01 to one year after the latest pull.
-WITH as_of AS (
-  SELECT CAST(MAX(EXTRACTED_AT) AS DATE) AS as_of FROM open_lines
-),
-calendar AS (
-  SELECT d AS day, CAST(YEAR(d) AS INTEGER) AS year, CAST(MONTH(d) AS INTEGER) AS month,
-    CAST(QUARTER(d) AS INTEGER) AS quarter, CAST(DAY(d) AS INTEGER) AS day_of_month,
-    ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre',
-     'Octubre', 'Noviembre', 'Diciembre'][MONTH(d)] AS month_name,
-    CAST(DAYOFWEEK(d) + 1 AS INTEGER) AS weekday,
-    ['Domingo', 'Lunes', 'Martes', 'Miercoles', 'Jueves', 'Viernes', 'Sabado'][DAYOFWEEK(d) + 1] AS day_name,
-    DAYOFWEEK(d) IN (0, 6) AS is_weekend, CAST(WEEKOFYEAR(d) AS INTEGER) AS iso_week,
-    CAST(YEAR(d) * 100 + MONTH(d) AS INTEGER) AS yyyymm,
-    SUBSTRING(['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre',
-     'Octubre', 'Noviembre', 'Diciembre'][MONTH(d)], 1, 3) || ' ' || CAST(YEAR(d) AS VARCHAR) AS month_label
-  FROM (SELECT CAST(g AS DATE) AS d FROM as_of,
-        generate_series(TIMESTAMP '2022-01-01', CAST(as_of + INTERVAL 1 YEAR AS TIMESTAMP), INTERVAL 1 DAY) t(g))
-)
 SELECT * FROM calendar

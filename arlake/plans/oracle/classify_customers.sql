@@ -1,52 +1,4 @@
 -- Customer type by name, credit label and tax id; first rule wins.
-WITH customers AS (
-  SELECT * FROM (WITH c AS (
-    SELECT
-      NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
-                  ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
-      NULLIF(TRIM(STCD1), '') AS tax_id, NULLIF(TRIM(NAME1), '') AS name,
-      NULLIF(TRIM(NAME2), '') AS name2, NULLIF(TRIM(LAND1), '') AS country,
-      NULLIF(TRIM(REGIO), '') AS region, NULLIF(TRIM(ORT01), '') AS city,
-      NULLIF(TRIM(PSTLZ), '') AS postal_code, NULLIF(TRIM(STRAS), '') AS street,
-      NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(KTOKD), '') AS account_group,
-      CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}')
-           THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created,
-      COALESCE(TRIM(SPERR) = 'X', FALSE) AS is_blocked,
-      COALESCE(TRIM(XCPDK) = 'X', FALSE) AS is_one_time,
-      COALESCE(TRIM(STKZN) = 'X', FALSE) AS is_natural_person,
-      COALESCE(TRIM(STKZU) = 'X', FALSE) AS is_vat_liable,
-      KUNNR AS raw_kunnr
-    FROM customer_master
-    WHERE TRIM(MANDT) = '310' AND TRIM(LOEVM) <> 'X'
-  )
-  SELECT * EXCLUDE (raw_kunnr) FROM c
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY raw_kunnr) = 1)
-),
-credit AS (
-  SELECT * FROM (WITH c AS (
-    SELECT
-      NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
-                  ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
-      NULLIF(CASE WHEN LTRIM(TRIM(KNKLI), '0') = '' AND TRIM(KNKLI) <> '' THEN '0'
-                  ELSE LTRIM(TRIM(KNKLI), '0') END, '') AS parent_id,
-      CAST(COALESCE(KLIMK, 0) AS DECIMAL(15,2)) AS credit_limit,
-      CAST(COALESCE(SKFOR, 0) AS DECIMAL(15,2)) AS open_invoices,
-      CAST(COALESCE(SAUFT, 0) AS DECIMAL(15,2)) AS open_orders,
-      CAST(NULLIF(DBEKR, 0) AS DECIMAL(15,2)) AS recommended_limit,
-      NULLIF(TRIM(CRBLB), '') AS credit_block, NULLIF(TRIM(CTLPC), '') AS risk_class,
-      NULLIF(TRIM(KRAUS), '') AS credit_label, NULLIF(TRIM(GRUPP), '') AS credit_group,
-      NULLIF(TRIM(SBGRP), '') AS responsible_group,
-      CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}')
-           THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created,
-      CASE WHEN regexp_full_match(TRIM(AEDAT), '[0-9]{8}')
-           THEN TRY_STRPTIME(TRIM(AEDAT), '%Y%m%d')::DATE END AS changed,
-      KUNNR AS raw_kunnr
-    FROM credit_master
-    WHERE TRIM(MANDT) = '310' AND TRIM(KKBER) = '1100'
-  )
-  SELECT * EXCLUDE (raw_kunnr) FROM c
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY raw_kunnr) = 1)
-)
 SELECT c.customer_id, c.tax_id, c.name,
   CASE WHEN starts_with(c.name, 'ZENTIKPAY') OR starts_with(c.name, 'VOLQRA')
             OR c.name = 'ORBELPAGO SETTLEMENT' THEN 'GATEWAY'

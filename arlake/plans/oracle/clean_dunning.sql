@@ -3,7 +3,7 @@ WITH c AS (
   SELECT
     NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0'
                 ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id,
-    NULLIF(TRIM(BUKRS), '') AS company, NULLIF(TRIM(MABER), '') AS dunning_area,
+    NULLIF(TRIM(BUKRS), '') AS company, TRIM(MABER) AS dunning_area,
     NULLIF(TRIM(MAHNA), '') AS procedure, NULLIF(TRIM(MAHNS), '') AS level,
     CASE WHEN regexp_full_match(TRIM(MADAT), '[0-9]{8}')
          THEN TRY_STRPTIME(TRIM(MADAT), '%Y%m%d')::DATE END AS last_dunned,

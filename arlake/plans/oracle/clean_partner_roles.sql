@@ -1,28 +1,2 @@
 -- Partner functions of the real sales organisation with the employee's current name.
-WITH employees AS (
-  SELECT * FROM (SELECT NULLIF(TRIM(PERNR), '') AS employee_id, NULLIF(TRIM(ENAME), '') AS name
-  FROM employees
-  WHERE TRIM(MANDT) = '310' AND TRIM(ENDDA) = '99991231' AND NULLIF(TRIM(PERNR), '') IS NOT NULL
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(TRIM(PERNR), '')
-                             ORDER BY TRIM(BEGDA) DESC, TRIM(SUBTY)) = 1)
-),
-partner_roles_clean AS (
-  SELECT p.customer_id, p.sales_org, p.channel, p.division, p.role, p.counter,
-    CASE p.role WHEN 'AG' THEN 'sold-to' WHEN 'RE' THEN 'bill-to' WHEN 'RG' THEN 'payer'
-      WHEN 'WE' THEN 'ship-to' WHEN 'VE' THEN 'salesperson' WHEN 'GR' THEN 'regional manager'
-      WHEN 'E1' THEN 'credit analyst' WHEN 'E2' THEN 'telesales' WHEN 'CC' THEN 'field collector'
-      WHEN 'ZP' THEN 'payment clerk' WHEN 'Z1' THEN 'carrier 1' WHEN 'Z2' THEN 'carrier 2'
-      WHEN 'Z3' THEN 'carrier 3' WHEN 'Z4' THEN 'carrier 4' END AS role_name,
-    p.partner_customer, p.employee_id, e.name AS employee_name, p.carrier_id, p.is_default
-  FROM (
-    SELECT NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id, TRIM(VKORG) AS sales_org, TRIM(VTWEG) AS channel,
-      TRIM(SPART) AS division, TRIM(PARVW) AS role, TRIM(PARZA) AS counter,
-      NULLIF(CASE WHEN LTRIM(TRIM(KUNN2), '0') = '' AND TRIM(KUNN2) <> '' THEN '0' ELSE LTRIM(TRIM(KUNN2), '0') END, '') AS partner_customer, NULLIF(TRIM(PERNR), '') AS employee_id,
-      NULLIF(TRIM(LIFNR), '') AS carrier_id, COALESCE(TRIM(DEFPA) = 'X', FALSE) AS is_default
-    FROM partner_roles
-    WHERE TRIM(MANDT) = '310' AND TRIM(VKORG) = '1100'
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, ''), TRIM(VKORG), TRIM(VTWEG), TRIM(SPART),
-                                            TRIM(PARVW), TRIM(PARZA) ORDER BY KUNNR) = 1
-  ) p LEFT JOIN employees e ON e.employee_id = p.employee_id
-)
 SELECT * FROM partner_roles_clean

@@ -1,26 +1,2 @@
 -- Sales areas of the real organisation with Spanish route name and padded shipping code.
-WITH routes AS (
-  SELECT NULLIF(TRIM(KVGR1), '') AS route, NULLIF(TRIM(BEZEI), '') AS route_name
-  FROM route_names WHERE TRIM(MANDT) = '310' AND TRIM(SPRAS) = 'S'
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(TRIM(KVGR1), '')
-                             ORDER BY NULLIF(TRIM(BEZEI), '') NULLS LAST) = 1
-),
-sales_areas_clean AS (
-  SELECT a.customer_id, a.sales_org, a.channel, a.division, a.region, a.route,
-         r.route_name, a.payment_terms, a.shipping_code, a.order_block, a.sales_office,
-         a.customer_group, a.created
-  FROM (
-    SELECT NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, '') AS customer_id, TRIM(VKORG) AS sales_org, TRIM(VTWEG) AS channel,
-      TRIM(SPART) AS division, NULLIF(TRIM(BZIRK), '') AS region, NULLIF(TRIM(KVGR1), '') AS route,
-      NULLIF(TRIM(ZTERM), '') AS payment_terms,
-      CASE WHEN LENGTH(NULLIF(TRIM(VSBED), '')) = 1 THEN '0' || TRIM(VSBED)
-           ELSE NULLIF(TRIM(VSBED), '') END AS shipping_code,
-      NULLIF(TRIM(AUFSD), '') AS order_block, NULLIF(TRIM(VKBUR), '') AS sales_office,
-      NULLIF(TRIM(KDGRP), '') AS customer_group, CASE WHEN regexp_full_match(TRIM(ERDAT), '[0-9]{8}') THEN TRY_STRPTIME(TRIM(ERDAT), '%Y%m%d')::DATE END AS created, KUNNR AS raw_kunnr
-    FROM sales_areas
-    WHERE TRIM(MANDT) = '310' AND TRIM(VKORG) = '1100' AND TRIM(LOEVM) <> 'X'
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY NULLIF(CASE WHEN LTRIM(TRIM(KUNNR), '0') = '' AND TRIM(KUNNR) <> '' THEN '0' ELSE LTRIM(TRIM(KUNNR), '0') END, ''), TRIM(VKORG), TRIM(VTWEG), TRIM(SPART)
-                               ORDER BY KUNNR) = 1
-  ) a LEFT JOIN routes r ON r.route = a.route
-)
 SELECT * FROM sales_areas_clean

@@ -1,6 +1,2 @@
 -- Newest pull of every cleared line of the production client.
-WITH latest_raw AS (
-  SELECT * FROM cleared_lines WHERE TRIM(MANDT) = '310'
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY MANDT, BUKRS, KUNNR, GJAHR, BELNR, BUZEI ORDER BY EXTRACTED_AT DESC) = 1
-)
 SELECT * FROM latest_raw

@@ -4,10 +4,12 @@ WITH pulls AS (
   WHERE AUGDT >= strftime(DATE_TRUNC('month', CAST(EXTRACTED_AT AS DATE)) - INTERVAL 1 MONTH, '%Y%m%d')
   QUALIFY ROW_NUMBER() OVER (PARTITION BY MANDT, BUKRS, KUNNR, GJAHR, BELNR, BUZEI, CAST(EXTRACTED_AT AS DATE)
                              ORDER BY EXTRACTED_AT DESC) = 1
-), firsts AS (
+),
+firsts AS (
   SELECT * FROM pulls QUALIFY ROW_NUMBER() OVER (PARTITION BY MANDT, BUKRS, KUNNR, GJAHR, BELNR, BUZEI
                                                  ORDER BY pull_day) = 1
-), lasts AS (
+),
+lasts AS (
   SELECT * FROM pulls QUALIFY ROW_NUMBER() OVER (PARTITION BY MANDT, BUKRS, KUNNR, GJAHR, BELNR, BUZEI
                                                  ORDER BY pull_day DESC) = 1
 )

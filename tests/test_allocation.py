@@ -6,7 +6,7 @@ from tests.builders import D, DEPOSIT, customer_types, history, line, lines_df
 JUL = D(2026, 7, 15)
 
 
-def allocate(spark, rows, customers=None):
+def allocate(spark, rows, customers=None, types=(("1000", "STANDARD"),)):
     cleared = lines_df(spark, rows)
     dep, inv = alloc.settled_deposits(cleared), alloc.settled_invoices(cleared)
     customers = customers or spark.createDataFrame([("1000", "TAX1")],
@@ -14,7 +14,7 @@ def allocate(spark, rows, customers=None):
     groups = alloc.single_identity_groups(cleared, customers)
     out = alloc.allocate_payments(dep, inv, groups, alloc.refund_groups(dep, cleared),
                                   alloc.resolve_group(dep, inv, cleared),
-                                  customer_types(spark, [("1000", "STANDARD")]),
+                                  customer_types(spark, list(types)),
                                   history(spark, ["1000"]))
     return out.collect()
 
@@ -64,3 +64,16 @@ def test_self_cancelling_deposit_dropped(spark):
             line("P2", 1, text=DEPOSIT, clearing_doc="G2", clearing_date=JUL)]
     dep = alloc.settled_deposits(lines_df(spark, rows)).collect()
     assert [r.doc_id for r in dep] == ["P2"]
+
+
+def test_deposit_keeps_its_amount_without_invoices_of_untaxed_customers(spark):
+    customers = spark.createDataFrame([("1000", "TAX1"), ("2000", "TAX1")], "customer_id string, tax_id string")
+    types = (("1000", "STANDARD"), ("2000", "NO_TAX_ID"))
+    deposit = line("P1", text=DEPOSIT, clearing_doc="G1", clearing_date=JUL)
+    untaxed = line("I1", customer="2000", doc_type="F1", key="01", side="S", amount=60,
+                   clearing_doc="G1", clearing_date=JUL)
+    taxed = line("I2", doc_type="F1", key="01", side="S", amount=40, clearing_doc="G1", clearing_date=JUL)
+    only = allocate(spark, [deposit, untaxed], customers, types)
+    assert [(r.inv_doc, r.reason, r.allocated) for r in only] == [(None, "NO_INVOICE", 100.0)]
+    both = allocate(spark, [deposit, untaxed, taxed], customers, types)
+    assert [(r.inv_doc, r.reason, r.allocated) for r in both] == [("I2", None, 100.0)]

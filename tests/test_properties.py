@@ -47,8 +47,7 @@ def test_allocations_sum_to_deposits(spark, sf001):
     a = jobs.allocate_payments(spark, sf001)
     per = a.groupBy("company", "fiscal_year", "doc_id", "line_no").agg(
         F.sum("allocated").alias("alloc"), F.max("deposit_amount").alias("dep"))
-    bad = per.where(F.abs(F.col("alloc") - F.col("dep").cast("double")) > 0.01).count()
-    assert bad <= per.count() * 0.01
+    assert per.where(F.abs(F.col("alloc") - F.col("dep").cast("double")) > 0.01).count() == 0
 
 
 def test_balance_bands_sum_to_balance(spark, sf001):
