@@ -139,6 +139,24 @@ def replace_period(stored: DataFrame | None, clean: DataFrame, start: dt.date,
     return kept.unionByName(incoming.select(*stored.columns))
 
 
+PAYMENT_OF_LINK = ["company", "pay_year", "pay_doc", "pay_line"]
+
+
+def restate_links(stored: DataFrame | None, links: DataFrame, arriving_payments: DataFrame,
+                  start: dt.date | None, end: dt.date | None, undated: bool = False) -> DataFrame:
+    """Replace every link of the payments that arrive, cleared or open again, by the new links.
+
+    A payment that was cleared anew may now settle other invoices, so its
+    stored links go as a whole, not only those that a new link repeats.
+    """
+    if stored is not None:
+        arriving = arriving_payments.select(
+            "company", F.col("fiscal_year").alias("pay_year"), F.col("doc_id").alias("pay_doc"),
+            F.col("line_no").alias("pay_line"))
+        stored = stored.join(arriving, PAYMENT_OF_LINK, "left_anti").select(*stored.columns)
+    return restate_window(stored, links, links.limit(0), start, end, PAYMENT_OF_LINK, undated)
+
+
 def restate_window(stored: DataFrame | None, arriving_cleared: DataFrame, arriving_open: DataFrame,
                    start: dt.date | None, end: dt.date | None,
                    keys: list[str] = LINE_KEY, undated: bool = False) -> DataFrame:
@@ -193,7 +211,7 @@ class RunLog:
             rows = action()
             status, error = "OK", None
         except Exception as exc:
-            rows, status, error = None, "FAILED", f"{type(exc).__name__}: {exc}"[:2000]
+            rows, status, error = None, "FAILED", f"{type(exc).__name__}: {exc}"
         ended = started + dt.timedelta(seconds=time.time() - t0)
         self.records.append((self.process, step, status, rows, started, ended, error))
         if error is not None:

@@ -26,8 +26,10 @@ class Budget:
             found = cls._cache[key] = cls(ledger, month, lookback, min_n, override)
         return found
 
-    def __init__(self, ledger: Ledger, month=None, lookback=None, min_n=None, override=None):
+    def __init__(self, ledger: Ledger, month=None, lookback=None, min_n=None, override=None, collectors=None):
+        """``collectors``: the reviewed collector list; by default the one derived from the analysts."""
         self.L = ledger
+        self.collectors = ledger.collectors if collectors is None else collectors
         self.override = override
         self.month = (month or ledger.report_month).replace(day=1)
         self.lookback = lookback if lookback is not None else ledger.rules.lookback_months
@@ -56,7 +58,7 @@ class Budget:
         L = self.L
         return L._keep(fc.portfolio_at_cutoff(
             L.invoice_facts, self.cutoffs, self.first_month, self.month, L.commercial_history,
-            L.credit_history, L.collectors, rules=L.rules))
+            L.credit_history, self.collectors, rules=L.rules))
 
     @property
     def calibration(self) -> DataFrame:
@@ -68,7 +70,7 @@ class Budget:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return self.L._keep(fc.recovery_rates(self.calibration, self.L.collectors, self.min_n))
+        return self.L._keep(fc.recovery_rates(self.calibration, self.collectors, self.min_n))
 
     @cached_property
     def k(self) -> DataFrame:
@@ -103,5 +105,5 @@ class Budget:
         return self
 
     def summary(self) -> DataFrame:
-        return fc.budget_summary(self.segments, self.k, self.daily_cash, self.L.collectors,
+        return fc.budget_summary(self.segments, self.k, self.daily_cash, self.collectors,
                                  self.month)

@@ -18,11 +18,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arlake.operators import allocation as alloc
 from arlake.operators import application as app
 from arlake.operators import cleanse, dimensions as dims
 from arlake.rules import DEFAULT_RULES, Rules
+from arlake.plans.store import Store, list_folder
 from arlake.session import work_dir
 from arlake.sources.extract import RawTables
 
@@ -41,7 +43,8 @@ class Ledger:
 
     @classmethod
     def of(cls, spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES) -> "Ledger":
-        key = (spark.sparkContext.applicationId, base.rstrip("/"), rules)
+        files = list_folder(spark, base) or {}
+        key = (spark.sparkContext.applicationId, base.rstrip("/"), tuple(sorted(files.items())), rules)
         found = cls._cache.get(key)
         if found is None:
             found = cls._cache[key] = cls(spark, base, rules)
@@ -54,6 +57,18 @@ class Ledger:
         self.raw = RawTables(spark, self.base)
         self._folder = f"{work_dir(spark)}/ledger-{uuid.uuid4().hex}"
 
+    def with_history(self, store: Store) -> "Ledger":
+        """This ledger, or one that uses the profile history a store holds instead of a fresh one."""
+        stored = {name: store.read(name) for name in ("commercial_history", "credit_history")}
+        if all(df is None for df in stored.values()):
+            return self
+        ledger = Ledger(self.spark, self.base, self.rules)
+        for name in ("cleared", "open_items", "headers", "bank", "customers", "credit"):
+            if name in self.__dict__:
+                ledger.__dict__[name] = self.__dict__[name]
+        ledger.__dict__.update({name: df for name, df in stored.items() if df is not None})
+        return ledger
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Write a shared table once under this run's folder and read it back."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
@@ -96,7 +111,9 @@ class Ledger:
     # ------------------------------------------------------------ clock
     @cached_property
     def as_of(self) -> dt.date:
-        return self.raw.run_day or dt.date.today()
+        if self.raw.run_day is None:
+            raise ValueError(f"{self.base}: open_lines has no pull, so the run day is unknown")
+        return self.raw.run_day
 
     @property
     def window_start(self) -> dt.date:
@@ -224,8 +241,17 @@ class Ledger:
     def net_payments(self, start=None, end=None, undated: bool = False) -> DataFrame:
         """Cleared payments of a clearing window after reversal netting.
 
-        The counted lines are written first: netting reads them three times.
+        Reversals are netted over all history before the window is cut, since a
+        payment may be reversed long after it was cleared. The counted lines are
+        written first: netting reads them three times.
         """
+        if start is not None or end is not None:
+            inside = F.lit(True)
+            if start is not None:
+                inside &= F.col("clearing_date") >= F.lit(start)
+            if end is not None:
+                inside &= F.col("clearing_date") < F.lit(end)
+            return self.payments.where(F.coalesce(inside, F.lit(undated)))
         counted = self._keep(self.cleared_payments(start, end, undated))
         return app.net_reversals(counted, self.cleared, self.open_items, self.headers,
                                  self.accounts, self.commercial_history, self.credit_history)

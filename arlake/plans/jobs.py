@@ -39,29 +39,33 @@ def source_extract(spark: SparkSession, base: str, floor: dt.date | None = None)
     return _source_extract(_ledger(spark, base).raw.cleared_lines, floor)
 
 
-def open_items_full_refresh(spark: SparkSession, base: str) -> DataFrame:
+def open_items_full_refresh(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Replace the stored raw open items with today's extract."""
-    store = Store.fresh(spark, "raw")
+    store = store or Store.fresh(spark, "raw")
     state = maintain.full_refresh(_ledger(spark, base).raw.open_lines, LEDGER_LINE)
     return store.write("open_items", state)
 
 
-def cleared_window_upsert(spark: SparkSession, base: str) -> DataFrame:
+def cleared_window_upsert(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Raw cleared items after replaying every daily pull's windowed merge from empty."""
-    store = Store.fresh(spark, "raw")
+    store = store or Store.fresh(spark, "raw")
     return store.write("cleared_items", maintain.replay_cleared_pulls(
         _ledger(spark, base).raw.cleared_lines))
 
 
-def bank_split_refresh(spark: SparkSession, base: str) -> DataFrame:
+def bank_split_refresh(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Open bank lines: never-clearing accounts upserted, open-item accounts replaced."""
-    store = Store.fresh(spark, "raw")
-    return store.write("bank_open", maintain.bank_split_refresh(_ledger(spark, base).raw.bank_lines))
+    store = store or Store.fresh(spark, "raw")
+    L = _ledger(spark, base)
+    current = store.read("bank_open")
+    state = (maintain.bank_split_refresh(L.raw.bank_lines, L.rules) if current is None
+             else maintain.split_refresh(current, L.raw.bank_lines, L.window_start, L.rules))
+    return store.write("bank_open", state)
 
 
-def bank_open_reload(spark: SparkSession, base: str) -> DataFrame:
+def bank_open_reload(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Recovery: empty the stored open bank lines and reload them whole from the extract."""
-    store = Store.fresh(spark, "raw")
+    store = store or Store.fresh(spark, "raw")
     return store.write("bank_open", maintain.bank_split_refresh(_ledger(spark, base).raw.bank_lines))
 
 
@@ -119,12 +123,16 @@ def insert_missing_members(spark: SparkSession, base: str,
     return dims.insert_missing(stored, L.holidays, ["day"])
 
 
-def load_history(spark: SparkSession, base: str) -> DataFrame:
-    """Runs, rows, seconds and failures per step of a logged cleansing run."""
-    from arlake.plans.loads import cleansed_load
-    log = maintain.RunLog("cleansed_daily_load")
-    cleansed_load(_ledger(spark, base), Store.fresh(spark, "silver"), log)
-    return maintain.load_history(log.to_df(spark))
+def load_history(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Runs, rows, seconds and failures per step over all logged runs of a store.
+
+    A store without a log first gets one by a cleansing run.
+    """
+    from arlake.plans.loads import cleansed_daily_load
+    store = store or Store.fresh(spark, "silver")
+    if store.read_log() is None:
+        cleansed_daily_load(spark, base, store)
+    return maintain.load_history(store.read_log())
 
 
 # ------------------------------------------------------------------ cleansing

@@ -8,6 +8,8 @@ returned DataFrame is the load's headline table or its step summary.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,17 @@ def _write(log: maintain.RunLog, store: Store, table: str, df: DataFrame,
     return holder["df"]
 
 
+@contextmanager
+def _run(store: Store, process: str) -> Iterator[maintain.RunLog]:
+    """One run: its tables are published together at the end, its log is stored even if it fails."""
+    log = maintain.RunLog(process)
+    try:
+        with store.publication():
+            yield log
+    finally:
+        store.append_log(log.to_df(store.spark))
+
+
 def _summary(spark: SparkSession, log: maintain.RunLog) -> DataFrame:
     return maintain.load_history(log.to_df(spark))
 
@@ -46,8 +59,10 @@ def raw_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
     for name in MASTER_TABLES + ["open_lines"]:
         _write(log, store, name, maintain.full_refresh(getattr(raw, name), RAW_SCHEMAS[name]))
     _write(log, store, "cleared_lines", maintain.replay_cleared_pulls(raw.cleared_lines))
-    headers = raw.doc_headers.where(F.col("BUDAT") >= F.lit(L.window_start.strftime("%Y%m%d")))
     stored_headers = store.read("doc_headers")
+    headers = raw.doc_headers
+    if stored_headers is not None:  # an empty store takes the whole history
+        headers = headers.where(F.col("BUDAT") >= F.lit(L.window_start.strftime("%Y%m%d")))
     latest = maintain.latest_per_key(headers, ["MANDT", "BUKRS", "BELNR", "GJAHR"])
     next_headers = latest if stored_headers is None else maintain.window_upsert(
         stored_headers, latest, ["MANDT", "BUKRS", "BELNR", "GJAHR"],
@@ -61,8 +76,9 @@ def raw_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
 
 def raw_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Raw layer: masters and open items replaced, cleared items, headers and bank lines merged."""
-    log = maintain.RunLog("raw_daily_load")
-    raw_load(Ledger.of(spark, base), store or Store.fresh(spark, "raw"), log)
+    store = store or Store.fresh(spark, "raw")
+    with _run(store, "raw_daily_load") as log:
+        raw_load(Ledger.of(spark, base), store, log)
     return _summary(spark, log)
 
 
@@ -86,8 +102,9 @@ def cleansed_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
 
 def cleansed_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Cleansed layer: typed tables, cleared items merged on the window, reopened lines evicted."""
-    log = maintain.RunLog("cleansed_daily_load")
-    cleansed_load(Ledger.of(spark, base), store or Store.fresh(spark, "silver"), log)
+    store = store or Store.fresh(spark, "silver")
+    with _run(store, "cleansed_daily_load") as log:
+        cleansed_load(Ledger.of(spark, base), store, log)
     return _summary(spark, log)
 
 
@@ -99,19 +116,19 @@ def cleared_history_backfill(spark: SparkSession, base: str, start: dt.date | No
     store = store or Store.fresh(spark, "silver")
     start = start or L.history_start
     stop = window_start or L.window_start
-    log = maintain.RunLog("cleared_history_backfill")
-    clean = cleanse.evict_reopened(L.cleared, L.open_items)
-    recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
-    period = start
-    while period < stop:
-        end = min(dt.date(period.year + 1, 1, 1), stop)
-        state = maintain.replace_period(store.read("cleared_items"), clean, period, end)
-        _write(log, store, "cleared_items", state)
-        mismatched = recon.where((F.col("period") >= f"{period:%Y%m}")
-                                 & (F.col("period") < f"{end:%Y%m}")
-                                 & (F.col("verdict") != "OK"))
-        log.step(f"reconcile {period:%Y}", mismatched.count)
-        period = end
+    with _run(store, "cleared_history_backfill") as log:
+        clean = cleanse.evict_reopened(L.cleared, L.open_items)
+        recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
+        period = start
+        while period < stop:
+            end = min(dt.date(period.year + 1, 1, 1), stop)
+            state = maintain.replace_period(store.read("cleared_items"), clean, period, end)
+            _write(log, store, "cleared_items", state)
+            mismatched = recon.where((F.col("period") >= f"{period:%Y%m}")
+                                     & (F.col("period") < f"{end:%Y%m}")
+                                     & (F.col("verdict") != "OK"))
+            log.step(f"reconcile {period:%Y}", mismatched.count)
+            period = end
     out = store.read("cleared_items")
     return out if out is not None else clean.limit(0)
 
@@ -122,21 +139,21 @@ def dimensions_daily_load(spark: SparkSession, base: str, store: Store | None =
     """Calendar, employees, customers (type 1), commercial and credit history (type 2), collectors."""
     L = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "gold")
-    log = maintain.RunLog("dimensions_daily_load")
-    _write(log, store, "calendar", L.calendar.join(L.business, "day"))
-    _write(log, store, "employees", dims.scd1_upsert(store.read("employees"), L.employees,
-                                                     ["employee_id"]))
-    _write(log, store, "customers", dims.scd1_upsert(
-        store.read("customers"), dims.customer_dimension(L.customers, L.customer_types),
-        ["customer_id"]))
-    for name, snap, tracked in [("commercial_history", L.representative, dims.COMMERCIAL_TRACKED),
-                                ("credit_history", L.credit_profile, dims.CREDIT_TRACKED)]:
-        _write(log, store, name, dims.scd2_apply(store.read(name), snap, tracked, L.as_of,
-                                                 L.history_start))
-    _write(log, store, "collectors", dims.classify_collectors(
-        store.read("credit_history"), store.read("collectors"), L.rules))
-    flags = quality.ambiguous_customers(L.status)
-    _write(log, store, "ambiguous_customers", flags)
+    with _run(store, "dimensions_daily_load") as log:
+        _write(log, store, "calendar", L.calendar.join(L.business, "day"))
+        _write(log, store, "employees", dims.scd1_upsert(store.read("employees"), L.employees,
+                                                         ["employee_id"]))
+        _write(log, store, "customers", dims.scd1_upsert(
+            store.read("customers"), dims.customer_dimension(L.customers, L.customer_types),
+            ["customer_id"]))
+        for name, snap, tracked in [("commercial_history", L.representative, dims.COMMERCIAL_TRACKED),
+                                    ("credit_history", L.credit_profile, dims.CREDIT_TRACKED)]:
+            _write(log, store, name, dims.scd2_apply(store.read(name), snap, tracked, L.as_of,
+                                                     L.history_start))
+        _write(log, store, "collectors", dims.classify_collectors(
+            store.read("credit_history"), store.read("collectors"), L.rules))
+        flags = quality.ambiguous_customers(L.status)
+        _write(log, store, "ambiguous_customers", flags)
     return _summary(spark, log)
 
 
@@ -159,8 +176,9 @@ def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.da
     pay_state = maintain.restate_window(stored_pay, payments, L.open_payments, start, end,
                                         undated=undated)
     pay_state = _write(log, store, "payments", pay_state)
-    bridge = maintain.restate_window(store.read("bridge"), bridge_w,
-                                     bridge_w.limit(0), start, end, app.BRIDGE_KEY, undated)
+    key = cleanse.LINE_KEY
+    arriving = payments.select(*key).union(L.open_payments.select(*key))
+    bridge = maintain.restate_links(store.read("bridge"), bridge_w, arriving, start, end, undated)
     bridge = _write(log, store, "bridge", bridge)
     if not derive:
         return bridge
@@ -172,19 +190,21 @@ def application_load(L: Ledger, store: Store, log: maintain.RunLog, start: dt.da
         cleared_pay, L.open_payments, bridge, L.hops, L.guard, L.invoices, L.headers)
     unapplied = _write(log, store, "unapplied", unapplied)
     checks = quality.application_invariants(cleared_pay, bridge, unapplied)
-    log.step("invariants", lambda: int(sum(checks.select(
-        "in_both", "in_neither", "unexplained").first())))
+    counts = checks.select("in_both", "in_neither", "unexplained").first()
+    for name, count in counts.asDict().items():
+        log.step(f"invariant {name}", lambda count=count: int(count))
     return bridge
 
 
 def payment_application_load(spark: SparkSession, base: str, start: dt.date | None = None,
                              end: dt.date | None = None, store: Store | None = None) -> DataFrame:
     """Payments, invoices, bridge, paid dates and unapplied reasons for a clearing window."""
-    log = maintain.RunLog("payment_application_load")
-    L = Ledger.of(spark, base)
-    if start is None and end is None:
-        L.prepare(until="unapplied")
-    bridge = application_load(L, store or Store.fresh(spark, "gold"), log, start, end)
+    store = store or Store.fresh(spark, "gold")
+    L = Ledger.of(spark, base).with_history(store)
+    with _run(store, "payment_application_load") as log:
+        if start is None and end is None:
+            L.prepare(until="unapplied")
+        bridge = application_load(L, store, log, start, end)
     return bridge.select(*app.BRIDGE_COLUMNS)
 
 
@@ -194,18 +214,18 @@ def application_history_backfill(spark: SparkSession, base: str, start: dt.date
     """Rebuild the application facts period by period from ``start``; equals one full rebuild."""
     L = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "gold")
-    log = maintain.RunLog("application_history_backfill")
-    L.prepare(until="invoices")  # all invoices exist before any link
-    period = (start or L.history_start).replace(day=1)
-    stop = L.as_of + dt.timedelta(days=1)
-    bridge = None
-    while period < stop:
-        end = min(add_months(period, months_per_period), stop)
-        last = end >= stop
-        bridge = application_load(L, store, log, period, end, derive=last, undated=last)
-        period = end
-    recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
-    log.step("reconcile", lambda: recon.where(F.col("verdict") != "OK").count())
+    with _run(store, "application_history_backfill") as log:
+        L.prepare(until="invoices")  # all invoices exist before any link
+        period = (start or L.history_start).replace(day=1)
+        stop = L.as_of + dt.timedelta(days=1)
+        bridge = None
+        while period < stop:
+            end = min(add_months(period, months_per_period), stop)
+            last = end >= stop
+            bridge = application_load(L, store, log, period, end, derive=last, undated=last)
+            period = end
+        recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
+        log.step("reconcile", lambda: recon.where(F.col("verdict") != "OK").count())
     return bridge.select(*app.BRIDGE_COLUMNS)
 
 
@@ -214,10 +234,12 @@ def application_history_backfill(spark: SparkSession, base: str, start: dt.date
 def publish(budget: Budget, store: Store, force: bool = False,
             log: maintain.RunLog | None = None) -> DataFrame:
     """Replace the month in the segment and daily budget tables, after the guards pass."""
-    log = log or maintain.RunLog("publish_budget")
+    if log is None:
+        with _run(store, "publish_budget") as log:
+            return publish(budget, store, force, log)
     new_daily = budget.daily
     stored_daily = store.read("daily_budget")
-    fc.check_publishable(new_daily, stored_daily, budget.L.collectors, budget.month,
+    fc.check_publishable(new_daily, stored_daily, budget.collectors, budget.month,
                          budget.month_end, force)
     seg_cols = budget.segments.columns
     stored_seg = store.read("segment_budget")
@@ -227,7 +249,11 @@ def publish(budget: Budget, store: Store, force: bool = False,
     _write(log, store, "segment_budget", seg_state)
     daily = _write(log, store, "daily_budget",
                    fc.publish_budget(stored_daily, new_daily, budget.month))
-    _write(log, store, "budget_summary", budget.summary())
+    summary, stored_summary = budget.summary(), store.read("budget_summary")
+    if stored_summary is not None:
+        summary = stored_summary.where(F.col("month_start") != F.lit(budget.month)).select(
+            *summary.columns).unionByName(summary)
+    _write(log, store, "budget_summary", summary)
     return daily
 
 
@@ -237,37 +263,37 @@ def monthly_budget_run(spark: SparkSession, base: str, month: dt.date | None = N
     """Resolve the cut-off, refresh collectors, calibrate, build and publish; return the summary."""
     L = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "budget")
-    log = maintain.RunLog("monthly_budget_run")
-    _write(log, store, "collectors", dims.classify_collectors(L.credit_history,
-                                                              store.read("collectors"), L.rules))
-    budget = Budget.of(L, month, override=cutoff).prepare()
-    publish(budget, store, force, log)
-    return store.read("budget_summary")
+    with _run(store, "monthly_budget_run") as log:
+        reviewed = _write(log, store, "collectors", dims.classify_collectors(
+            L.credit_history, store.read("collectors"), L.rules))
+        budget = Budget(L, month, override=cutoff, collectors=reviewed).prepare()
+        publish(budget, store, force, log)
+    return store.read("budget_summary").where(F.col("month_start") == F.lit(budget.month))
 
 
 def reporting_views_refresh(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Publish the reporting marts; returns rows written per view."""
     L = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "bi")
-    log = maintain.RunLog("reporting_views_refresh")
-    budget = Budget.of(L).prepare()
-    views = {
-        "calendar": marts.calendar_mart(L.calendar, L.business, L.as_of,
-                                        budget.daily.select("month_start")),
-        "customers": marts.customer_mart(L.customer_types),
-        "payments": marts.payments_mart(L.payments, L.open_payments, L.unapplied,
-                                        L.commercial_history, L.credit_history, L.as_of, L.rules),
-        "invoices": marts.invoices_mart(L.invoice_facts, L.commercial_history, L.as_of, L.rules),
-        "open_credits": marts.open_credits_mart(L.open_items, L.scope, L.commercial_history,
-                                                L.as_of),
-        "links": marts.application_mart(L.bridge, L.as_of, L.rules),
-        "collectors": L.collectors,
-        "buckets": spark.createDataFrame([(b, i + 1) for i, b in enumerate(fc.BUCKETS)],
-                                         "bucket string, sort_order int"),
-        "segments": budget.segments,
-        "daily_budget": budget.daily,
-    }
-    for name, df in views.items():
-        _write(log, store, name, df)
+    with _run(store, "reporting_views_refresh") as log:
+        budget = Budget.of(L).prepare()
+        views = {
+            "calendar": marts.calendar_mart(L.calendar, L.business, L.as_of,
+                                            budget.daily.select("month_start")),
+            "customers": marts.customer_mart(L.customer_types),
+            "payments": marts.payments_mart(L.payments, L.open_payments, L.unapplied,
+                                            L.commercial_history, L.credit_history, L.as_of, L.rules),
+            "invoices": marts.invoices_mart(L.invoice_facts, L.commercial_history, L.as_of, L.rules),
+            "open_credits": marts.open_credits_mart(L.open_items, L.scope, L.commercial_history,
+                                                    L.as_of),
+            "links": marts.application_mart(L.bridge, L.as_of, L.rules),
+            "collectors": L.collectors,
+            "buckets": spark.createDataFrame([(b, i + 1) for i, b in enumerate(fc.BUCKETS)],
+                                             "bucket string, sort_order int"),
+            "segments": budget.segments,
+            "daily_budget": budget.daily,
+        }
+        for name, df in views.items():
+            _write(log, store, name, df)
     return log.to_df(spark).select(F.regexp_replace("step", "^write ", "").alias("view"),
                                    "rows", "status")

@@ -1,53 +1,99 @@
 """Where jobs write their tables: a folder of versioned Parquet tables.
 
-Each write of a table goes to a new version folder and then a one-line
-pointer names it, so a reader never sees a half-written version and the next
-state can be computed from the previous one without overwriting what it reads.
-All I/O goes through Spark, so the root can be any shared filesystem the
-cluster mounts.
+Every write of a table goes to a new folder. A small list of all current
+folders is then published as one more numbered version, so readers see either
+all tables of a load or none of them, and a table that a load does not touch
+keeps its files. All data I/O goes through Spark, so the root can be any
+filesystem the cluster reaches.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arlake.session import work_dir
 
 
+def list_folder(spark: SparkSession, path: str) -> dict[str, int] | None:
+    """Names in a folder with their modification times; None only if the folder does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    return {item.getPath().getName(): item.getModificationTime() for item in files.listStatus(folder)}
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: dict[str, str] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Store":
         """A new, empty store under the session's shared work folder."""
         return cls(spark, f"{work_dir(spark)}/store-{name}-{uuid.uuid4().hex[:12]}")
 
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}/_current"
+    def _published(self) -> tuple[int, dict[str, str]]:
+        """Number and content of the newest complete version. A failed read raises; only a
+        folder that does not exist means that nothing was ever published."""
+        base = f"{self.root}/_published"
+        versions = sorted(list_folder(self.spark, base) or {}, reverse=True)
+        for version in versions:
+            if "_SUCCESS" in (list_folder(self.spark, f"{base}/{version}") or {}):
+                rows = self.spark.read.schema("name string, path string").csv(f"{base}/{version}", sep="\t").collect()
+                if not rows:
+                    raise OSError(f"{base}/{version} has lost its content")
+                return int(version), {row["name"]: row["path"] for row in rows}
+        return (int(versions[0]) if versions else 0), {}
+
+    def _publish(self, tables: dict[str, str]) -> None:
+        """Make new folders current together. Two writers of one version collide and one fails."""
+        number, current = self._published()
+        (self.spark.createDataFrame(sorted((current | tables).items()), "name string, path string").coalesce(1)
+         .write.csv(f"{self.root}/_published/{number + 1:012d}", sep="\t"))
 
-    def current_path(self, table: str) -> str | None:
+    @contextmanager
+    def publication(self) -> Iterator[None]:
+        """Hold back all tables written inside until the block ends; an error discards them.
+
+        Reads through this object see the held-back tables, other readers the old ones.
+        """
+        if self._staged is not None:  # part of a larger publication
+            yield
+            return
+        self._staged = {}
         try:
-            rows = self.spark.read.text(self._pointer(table)).collect()
-        except Exception:
-            return None
-        return rows[0][0] if rows else None
+            yield
+            if self._staged:
+                self._publish(self._staged)
+        finally:
+            self._staged = None
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of a table, or None when it was never written."""
-        path = self.current_path(table)
+        path = (self._staged or {}).get(table) or self._published()[1].get(table)
         return None if path is None else self.spark.read.parquet(path)
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write the next state as a new version, then point readers at it."""
+        """Write the next state as a new version and make it current, or hold it for the publication."""
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self.spark.createDataFrame([(path,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer(table))
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        if self._staged is None:
+            self._publish({table: path})
+        else:
+            self._staged[table] = path
         return self.spark.read.parquet(path)
+
+    def append_log(self, rows: DataFrame) -> None:
+        """Add the rows of a run to the stored log at once, whether or not its tables are published."""
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_run_log")
+
+    def read_log(self) -> DataFrame | None:
+        """The log of all runs, or None before the first."""
+        path = f"{self.root}/_run_log"
+        return None if list_folder(self.spark, path) is None else self.spark.read.parquet(path)

@@ -36,9 +36,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and written state.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory), a folder every executor can reach. Only when the
-    session names none, as in local tests, a fresh folder is created and
-    registered so later calls agree.
+    checkpoint directory), a folder every executor can reach. When the session
+    names none, a local session gets a fresh folder, registered so later calls
+    agree; on a cluster that is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -48,14 +48,9 @@ def work_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="arlake-work-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return spark.conf.get("spark.checkpoint.dir")
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the work folder for one run's output."""
-    folder = work_dir(spark)
-    unique = tempfile.mktemp(prefix=f"{name}-", dir="")
-    return f"{folder}/{unique}"
+    return local

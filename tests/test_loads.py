@@ -1,5 +1,8 @@
 """Loads: what they write reads back exactly, reruns are idempotent, the run log is complete."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from arlake.plans import jobs, loads
@@ -74,11 +77,56 @@ def test_load_history_counts_every_step(spark, sf001):
     assert out["failing step"].failures == 1 and out["ok step"].rows == 3
 
 
-def test_budget_run_refuses_a_changed_cutoff_unless_forced(spark, sf001):
-    import datetime as dt
+def test_readers_see_all_tables_of_a_load_or_none(spark):
+    store = Store.fresh(spark, "publication-test")
+    store.write("a", spark.range(1))
+    reader = Store(spark, store.root)
+    with store.publication():
+        store.write("a", spark.range(2))
+        store.write("b", spark.range(3))
+        assert store.read("a").count() == 2 and reader.read("a").count() == 1 and reader.read("b") is None
+    assert (reader.read("a").count(), reader.read("b").count()) == (2, 3)
+    with pytest.raises(ZeroDivisionError), store.publication():
+        store.write("a", spark.range(9))
+        1 / 0
+    assert reader.read("a").count() == store.read("a").count() == 2
+
+
+def test_a_failed_read_is_not_an_empty_store(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    assert store.read("a") is None
+    store.write("a", spark.range(1))
+    for part in (tmp_path / "store" / "_published").glob("*/part-*"):
+        part.write_text("")  # made-up damage
+    with pytest.raises(Exception):
+        store.read("a")
+
+
+def test_stored_log_counts_runs_and_failures(spark, sf001):
+    store = Store.fresh(spark, "log-test")
+    for fails in (False, True):
+        try:
+            with loads._run(store, "example") as log:
+                log.step("step", lambda: 1 // (0 if fails else 1))
+        except RuntimeError:
+            assert fails
+    row = jobs.load_history(spark, sf001, store).first()
+    assert (row.process, row.step, row.runs, row.failures) == ("example", "step", 2, 1)
+
+
+def test_payment_cleared_anew_loses_its_old_links(spark):
+    columns = "company string, pay_year int, pay_doc string, pay_line int, inv_doc string, clearing_date date"
+    may, june = dt.date(2026, 5, 3), dt.date(2026, 6, 9)
+    stored = spark.createDataFrame([("A", 2026, "P1", 1, "I1", may), ("A", 2026, "P2", 1, "I3", may),
+                                    ("A", 2026, "P3", 1, "I4", may)], columns)
+    links = spark.createDataFrame([("A", 2026, "P1", 1, "I2", june)], columns)
+    arriving = spark.createDataFrame([("A", 2026, "P1", 1), ("A", 2026, "P3", 1)],
+                                     "company string, fiscal_year int, doc_id string, line_no int")
+    out = maintain.restate_links(stored, links, arriving, dt.date(2026, 6, 1), dt.date(2026, 7, 1))
+    assert sorted((r.pay_doc, r.inv_doc) for r in out.collect()) == [("P1", "I2"), ("P2", "I3")]
 
-    import pytest
 
+def test_budget_run_refuses_a_changed_cutoff_unless_forced(spark, sf001):
     from arlake.operators.forecast import BudgetRefused
     store = Store.fresh(spark, "budget-test")
     first = loads.monthly_budget_run(spark, sf001, store=store).first()

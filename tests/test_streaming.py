@@ -1,6 +1,5 @@
 """Stream intake: a stopped and restarted run equals one uninterrupted run and the batch answer."""
 
-import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -17,18 +16,15 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_restart_resumes_without_loss_or_double_count(spark, sf001):
+def test_restart_takes_in_only_what_arrived_since(spark, sf001):
     raw = read_raw(spark, sf001, "cleared_lines")
     run = f"{work_dir(spark)}/stream-test-{uuid.uuid4().hex}"
-    # Split the pulls into several files by month of the stamp, as daily pulls would arrive.
-    raw.withColumn("_m", F.date_format("EXTRACTED_AT", "yyyyMM")).repartition(6, "_m") \
-        .drop("_m").write.parquet(f"{run}/source")
-    source = f"{run}/source"
-    n_files = len([f for f in os.listdir(source) if f.endswith(".parquet")])
-    assert n_files >= 2
-
-    intake.run_intake(spark, source, f"{run}/a/state", f"{run}/a/ck", max_files=1, max_batches=1)
+    # Two deliveries of several files each: the second arrives after the first run has ended.
+    source, late = f"{run}/source", F.col("EXTRACTED_AT") >= "2025-01-01"
+    raw.where(~late).repartition(3).write.parquet(source)
+    intake.run_intake(spark, source, f"{run}/a/state", f"{run}/a/ck", max_files=1)
     partial = intake.current_lines(spark, f"{run}/a/state").count()
+    raw.where(late).repartition(3).write.mode("append").parquet(source)
     intake.run_intake(spark, source, f"{run}/a/state", f"{run}/a/ck", max_files=1)
     restarted = intake.current_lines(spark, f"{run}/a/state")
 
