@@ -50,7 +50,5 @@ def work_dir(spark: SparkSession) -> str:
         return ctx_dir.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    local = tempfile.mkdtemp(prefix="arlake-work-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arlake-work-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
