@@ -180,7 +180,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Copies are folded into one node first, so a group of thousands costs one
     signature row. In each bucket of a band the most widely shared text is the
     centre and all others are compared with it alone; what then still lies in
-    different components of a bucket is compared among itself. So work stays
+    different components of a bucket is compared across them. So work stays
     in proportion to the rows, however large a group is.
     """
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
@@ -207,12 +207,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                    .dropDuplicates(["node"]), "candidate-texts")
     links = stored(_similar_pairs(to_centre, texts), "links")
 
-    rest = stored(_remaining_pairs(buckets, connected_components(links)).join(to_centre, ["a", "b"], "left_anti"), "remaining-pairs")
-    links = stored(links.union(_similar_pairs(rest, texts)), "all-links")
-
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = stored(nodes.select("print", "node").join(connected_components(links), "node", "left").join(ends, "node", "left")
-                     .select("print", F.coalesce("component", "node").alias("head"), "n_links"), "classes")
+    part = stored(nodes.select("print", "node").join(connected_components(links), "node", "left")
+                  .select("print", "node", F.coalesce("component", "node").alias("component")), "first-classes")
+    rest = stored(_remaining_pairs(buckets, part.select("node", "component"))
+                  .join(to_centre, ["a", "b"], "left_anti"), "remaining-pairs")
+    more = stored(_similar_pairs(rest, texts), "more-links")
+    ends = part.select("node", "component")
+    joined = connected_components(more.join(ends.toDF("a", "part_a"), "a").join(ends.toDF("b", "part_b"), "b")
+                                  .where("part_a <> part_b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+
+    links = links.union(more)
+    counts = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
+    classes = stored(part.join(counts, "node", "left").join(joined.toDF("component", "head"), "component", "left")
+                     .select("print", F.coalesce("head", "component").alias("head"), "n_links"), "classes")
     alone = F.col("head").isNull()
     return signed.select("doc_id", "text_key", "print").join(classes, "print", "left").select(
         "doc_id", "text_key",
@@ -224,20 +231,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def _remaining_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of texts that share a bucket but not yet a component.
 
-    The most widely shared text of a component stands for it in each bucket. A
-    bucket that still holds many is divided by the other bands of its texts:
-    similar texts share several bands, texts with a passage in common rarely do.
+    A small bucket gives all of them. In a larger one the most widely shared
+    text of a component stands for it. One that still holds many is divided by
+    the other bands of its texts: similar texts share several bands, texts with
+    a passage in common rarely do.
     """
-    component = F.coalesce("component", "node")
-    heads = (buckets.join(components, "node", "left").groupBy("band", component.alias("component"))
-             .agg(F.max(F.struct("reach", "node")).alias("top")).select("band", F.col("top.node").alias("node")))
+    placed = buckets.join(components, "node")
+    small = placed.where(F.col("size") <= SMALL_BUCKET).select("node", "component", "band")
+    heads = (placed.where(F.col("size") > SMALL_BUCKET).groupBy("band", "component")
+             .agg(F.max(F.struct("reach", "node")).alias("top")).select("band", "component", F.col("top.node").alias("node")))
     sizes = heads.groupBy("band").agg(F.count("*").alias("left")).where("left > 1")
     heads = stored(heads.join(sizes, "band"), "bucket-heads")
-    large = heads.where(F.col("left") > SMALL_BUCKET).select("node", "band")
-    finer = large.join(large.toDF("node", "other"), "node").where("band < other").select(
-        "node", F.xxhash64("band", "other").alias("band"))
-    groups = heads.where(F.col("left") <= SMALL_BUCKET).select("node", "band").union(finer)
-    return (groups.toDF("a", "band").join(groups.toDF("b", "band"), "band").where("a < b").select("a", "b").distinct())
+    large = heads.where(F.col("left") > SMALL_BUCKET).select("node", "component", "band")
+    finer = large.join(large.select("node", F.col("band").alias("other")), "node").where("band < other").select(
+        "node", "component", F.xxhash64("band", "other").alias("band"))
+    groups = small.union(heads.where(F.col("left") <= SMALL_BUCKET).select("node", "component", "band")).union(finer)
+    return (groups.toDF("a", "part_a", "band").join(groups.toDF("b", "part_b", "band"), "band")
+            .where("a < b and part_a <> part_b").select("a", "b").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
