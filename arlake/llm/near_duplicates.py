@@ -38,6 +38,7 @@ _SHINGLE_BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MAX_TEXTS = 1 << 15
+_FILTER_BITS = 1 << 25
 
 
 def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +161,22 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, pairs.select("a", "b").schema))
 
 
+def _likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others.
+
+    A bitmap of hashed keys, at most four megabytes at any size of the tables,
+    goes to every task, so that most other rows are gone before a join shuffles them.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(_FILTER_BITS))
+    per_part = 1 << 15  # bits in one value of bitmap_construct_agg
+    bitmaps = (wanted.select(F.shiftright(bit, 15).alias("part"), (bit % per_part).alias("bit"))
+               .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    at = bit % per_part
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
+    return rows.join(F.broadcast(bitmaps), (F.shiftright(bit, 15) == F.col("part")) & is_set, "left_semi")
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit key that, with the document's id, tells rows of one id apart by their text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -203,8 +220,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                        .select("a", "b").distinct(), "centre-pairs")
 
     wanted = buckets.select("node").distinct()
-    texts = stored(rows.withColumn("node", name).select("node", "text").join(wanted, "node", "left_semi")
-                   .dropDuplicates(["node"]), "candidate-texts")
+    texts = stored(_likely_in(rows.withColumn("node", name).select("node", "text"), wanted, "node")
+                   .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
     links = stored(_similar_pairs(to_centre, texts), "links")
 
     part = stored(nodes.select("print", "node").join(connected_components(links), "node", "left")
