@@ -161,8 +161,8 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, pairs.select("a", "b").schema))
 
 
-def _likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in ``wanted``, and a few others.
+def _likely_in(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others; with ``left_anti``, the rest.
 
     A bitmap of hashed keys, at most four megabytes at any size of the tables,
     goes to every task, so that most other rows are gone before a join shuffles them.
@@ -174,7 +174,7 @@ def _likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     at = bit % per_part
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
-    return rows.join(F.broadcast(bitmaps), (F.shiftright(bit, 15) == F.col("part")) & is_set, "left_semi")
+    return rows.join(F.broadcast(bitmaps), (F.shiftright(bit, 15) == F.col("part")) & is_set, how)
 
 
 def text_key(text: Column) -> Column:
@@ -182,6 +182,11 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def _name(key: Column, id_type: str) -> Column:
+    """A document's id and text key as one value without NULLs; documents without id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast(id_type)).alias("id"), key.alias("key"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, text_key, class_id, n_links and kept.
 
@@ -205,8 +210,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = stored(rows.mapInArrow(
         _sign, f"doc_id {id_type}, text_key bigint, print binary, bands array<bigint>"), "signatures")
     # A node is named by its first document, so the smallest name of a component names the class.
-    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast(id_type)).alias("id"),
-                    F.col("text_key").alias("key"))
+    name = _name(F.col("text_key"), id_type)
     nodes = stored(signed.where("print is not null").groupBy("print").agg(
         F.min(name).alias("node"), F.first("bands").alias("bands")), "texts")
 
@@ -272,7 +276,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows with the same doc_id and text count as one document. Columns stay as they came.
     """
-    kept = near_duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    keyed = docs.withColumn("row_key", text_key(F.col("text")))
-    return (keyed.join(kept, keyed.doc_id.eqNullSafe(kept.kept_id) & (keyed.row_key == kept.kept_key), "left_semi")
-            .dropDuplicates(["doc_id", "row_key"]).select(*docs.columns))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.struct("*").alias("row"), _name(text_key(F.col("text")), id_type).alias("name"))
+    marked = near_duplicate_classes(docs).select(_name(F.col("text_key"), id_type).alias("name"), "kept")
+    touched = stored(marked.groupBy("name").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+                     .where("rows > 1 or not kept"), "repeated-or-dropped")
+    # Most documents are neither repeated nor dropped and need no shuffle.
+    left = (_likely_in(rows, touched, "name").join(touched.where("not kept"), "name", "left_anti")
+            .select("row", "name").dropDuplicates(["name"]))
+    return _likely_in(rows, touched, "name", "left_anti").union(left).select("row.*")

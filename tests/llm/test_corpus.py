@@ -240,3 +240,13 @@ def test_checksum_of_ids_matches(spark):
     docs = spark.createDataFrame([(1, "Hello there")], "doc_id long, text string")
     row = packing.packing_report(docs, tokenizer_file("byte_bpe_50k.json")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([15496, 612, 1], "<u4").tobytes())
+
+
+def test_one_row_stays_of_repeated_rows_and_of_each_class(spark):
+    """Texts are made up; a column named like a helper column keeps its values."""
+    text = prose(60, 8)
+    rows = [(4, text, "a"), (4, text, "a"), (2, text.upper(), "b"), (7, prose(60, 9), "c"), (7, prose(60, 9), "c"),
+            (8, prose(60, 10), "d"), (None, None, "e"), (None, None, "e"), (9, None, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((row.doc_id or 0, row.name) for row in left) == [(0, "e"), (2, "b"), (7, "c"), (8, "d"), (9, "f")]
