@@ -42,7 +42,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive parts of an array, each of at most ``max_bytes`` or one text."""
+    """Consecutive parts of an array, each of at most ``max_bytes`` or one text.
+
+    After the last part, memory that Arrow holds without need goes back to the
+    system, since Spark keeps its Python workers for later tasks.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     begin = 0
     while begin < len(texts):
@@ -50,6 +54,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         end = max(begin + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield texts.slice(begin, end - begin)
         begin = end
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
