@@ -142,7 +142,7 @@ def clean_partner_roles(raw: DataFrame, raw_employees: DataFrame,
     one = _one_per_key(typed, key, [F.col("_raw").asc()]).drop("_raw")
     names = clean_employees(raw_employees, rules).withColumnRenamed("name", "employee_name")
     # The employee list is a fixed-size reference table.
-    out = one.join(F.broadcast(names), "employee_id", "left")
+    out = one.join(names, "employee_id", "left")
     return out.select(*key, "role_name", "partner_customer", "employee_id", "employee_name",
                       "carrier_id", "is_default")
 

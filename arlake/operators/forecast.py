@@ -91,7 +91,7 @@ def portfolio_at_cutoff(invoice_facts: DataFrame, cutoffs: DataFrame, first_mont
         p = attach_version(p, credit, "cutoff", "_crk", extra=["analyst_name"], prefix="v_")
         p = p.withColumn("collector_key", collector_key("v_analyst_name", rules))
         # Collectors are analyst names of the fixed-size employee list, plus one unassigned key.
-        p = p.join(F.broadcast(collectors.select("collector_key", "collection_type")),
+        p = p.join(collectors.select("collector_key", "collection_type"),
                    "collector_key")
     else:
         p = p.withColumn("collector_key", F.lit(None).cast("string")) \
@@ -256,7 +256,7 @@ def budget_summary(segments: DataFrame, k: DataFrame, daily_cash: DataFrame,
     """One row: T1, T2, T3, k, total, collectable T1, segments and fallback segments."""
     coll = collectors.select("collector_key", "is_collectable")
     # Collectors come from the fixed-size employee list.
-    s = segments.join(F.broadcast(coll), "collector_key", "left")
+    s = segments.join(coll, "collector_key", "left")
     seg = s.groupBy("month_start").agg(
         F.min("cutoff").alias("cutoff"), F.sum("expected").alias("t1"),
         F.sum(F.when(F.col("is_collectable"), F.col("expected")).otherwise(0.0))

@@ -446,9 +446,9 @@ def lateness_bands(spark, base, month: dt.date | None = None) -> DataFrame:
     return reports.lateness_bands(L.invoice_facts, *L.month_bounds(month))
 
 
-def credit_utilisation(spark, base) -> DataFrame:
+def credit_utilisation(spark, base, as_of: dt.date | None = None) -> DataFrame:
     L = _ledger(spark, base)
-    return reports.credit_utilisation(_snapshot(spark, base), L.credit_history)
+    return reports.credit_utilisation(_snapshot(spark, base, as_of), L.credit_history)
 
 
 def collections_by_dimension(spark, base, by: str = "channel") -> DataFrame:
@@ -549,9 +549,9 @@ def invoices_mart(spark, base) -> DataFrame:
     return marts.invoices_mart(L.invoice_facts, L.commercial_history, L.as_of, L.rules)
 
 
-def open_credits_mart(spark, base) -> DataFrame:
+def open_credits_mart(spark, base, as_of: dt.date | None = None) -> DataFrame:
     L = _ledger(spark, base)
-    return marts.open_credits_mart(L.open_items, L.scope, L.commercial_history, L.as_of)
+    return marts.open_credits_mart(L.open_items, L.scope, L.commercial_history, as_of or L.as_of)
 
 
 def application_mart(spark, base) -> DataFrame:
