@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 #: A pair at similarity 0.8 agrees in one of the bands with probability 0.9998.
 BANDS, ROWS = 28, 6
 COMPONENTS = BANDS * ROWS
-#: Texts of a bucket that are all compared with each other; larger buckets are split further.
+#: Texts of a bucket that are all compared with each other; texts of larger buckets are matched by their rarest shingles.
 SMALL_BUCKET = 32
 
 _SHINGLE_BITS = np.uint64(48)
@@ -39,6 +39,18 @@ _LOW = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MAX_TEXTS = 1 << 15
 _FILTER_BITS = 1 << 25
+_COUNT_SLOTS = 1 << 20
+
+
+def _size_steps() -> np.ndarray:
+    """Smallest size of each size class; a class spans one size or about three percent."""
+    steps = [0, 1]
+    while steps[-1] < 1 << 40:
+        steps.append(steps[-1] + max(1, steps[-1] // 32))
+    return np.array(steps)
+
+
+_SIZES = _size_steps()
 
 
 def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -201,9 +213,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Copies are folded into one node first, so a group of thousands costs one
     signature row. In each bucket of a band the most widely shared text is the
-    centre and all others are compared with it alone; what then still lies in
-    different components of a bucket is compared across them. So work stays
-    in proportion to the rows, however large a group is.
+    centre and all others are compared with it first, which joins most of a
+    large group at a cost in proportion to its size. What then still lies in
+    different components of a bucket is compared across them: every pair of a
+    small bucket, and in larger ones every pair that shares a shingle so rare
+    that similar texts cannot do without it.
     """
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -230,17 +244,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     part = stored(nodes.select("print", "node").join(connected_components(links), "node", "left")
                   .select("print", "node", F.coalesce("component", "node").alias("component")), "first-classes")
-    rest = stored(_remaining_pairs(buckets, part.select("node", "component"))
-                  .join(to_centre, ["a", "b"], "left_anti"), "remaining-pairs")
+    rest = stored(_remaining_pairs(buckets, part).join(to_centre, ["a", "b"], "left_anti"), "remaining-pairs")
     more = stored(_similar_pairs(rest, texts), "more-links")
-    ends = part.select("node", "component")
-    joined = connected_components(more.join(ends.toDF("a", "part_a"), "a").join(ends.toDF("b", "part_b"), "b")
-                                  .where("part_a <> part_b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    part = _joined_classes(part, more)
+    last = stored(_similar_pairs(stored(_rare_pairs(buckets, part, texts), "rare-pairs"), texts), "last-links")
+    part = _joined_classes(part, last)
 
-    links = links.union(more)
+    links = links.union(more).union(last)
     counts = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = stored(part.join(counts, "node", "left").join(joined.toDF("component", "head"), "component", "left")
-                     .select("print", F.coalesce("head", "component").alias("head"), "n_links"), "classes")
+    classes = stored(part.join(counts, "node", "left").select("print", F.col("component").alias("head"), "n_links"), "classes")
     alone = F.col("head").isNull()
     return signed.select("doc_id", "text_key", "print").join(classes, "print", "left").select(
         "doc_id", "text_key",
@@ -249,26 +261,117 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         (alone | (name == F.col("head"))).alias("kept"))
 
 
-def _remaining_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _joined_classes(part: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts with their components after further links between these."""
+    ends = part.select("node", "component")
+    joined = connected_components(links.join(ends.toDF("a", "part_a"), "a").join(ends.toDF("b", "part_b"), "b")
+                                  .where("part_a <> part_b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    return stored(part.join(joined.toDF("component", "head"), "component", "left")
+                  .select("print", "node", F.coalesce("head", "component").alias("component")), "joined-classes")
+
+
+def _remaining_pairs(buckets: DataFrame, part: DataFrame) -> DataFrame:
     """Pairs of texts that share a bucket but not yet a component.
 
-    A small bucket gives all of them. In a larger one the most widely shared
-    text of a component stands for it. One that still holds many is divided by
-    the other bands of its texts: similar texts share several bands, texts with
-    a passage in common rarely do.
+    A small bucket gives all of them. In a larger one the texts outside the
+    centre's component get a centre of their own, so that a second large group
+    is joined before its texts are matched one by one.
     """
-    placed = buckets.join(components, "node")
+    placed = buckets.join(part.select("node", "component"), "node")
     small = placed.where(F.col("size") <= SMALL_BUCKET).select("node", "component", "band")
-    heads = (placed.where(F.col("size") > SMALL_BUCKET).groupBy("band", "component")
-             .agg(F.max(F.struct("reach", "node")).alias("top")).select("band", "component", F.col("top.node").alias("node")))
-    sizes = heads.groupBy("band").agg(F.count("*").alias("left")).where("left > 1")
-    heads = stored(heads.join(sizes, "band"), "bucket-heads")
-    large = heads.where(F.col("left") > SMALL_BUCKET).select("node", "component", "band")
-    finer = large.join(large.select("node", F.col("band").alias("other")), "node").where("band < other").select(
-        "node", "component", F.xxhash64("band", "other").alias("band"))
-    groups = small.union(heads.where(F.col("left") <= SMALL_BUCKET).select("node", "component", "band")).union(finer)
-    return (groups.toDF("a", "part_a", "band").join(groups.toDF("b", "part_b", "band"), "band")
-            .where("a < b and part_a <> part_b").select("a", "b").distinct())
+    pairs = (small.toDF("a", "part_a", "band").join(small.toDF("b", "part_b", "band"), "band")
+             .where("a < b and part_a <> part_b").select("a", "b"))
+
+    large = placed.where(F.col("size") > SMALL_BUCKET)
+    top = F.max(F.struct("reach", "node", "component")).alias("top")
+    main = large.groupBy("band").agg(top).select("band", F.col("top.component").alias("main"))
+    outside = stored(large.join(main, "band").where("component <> main").select("band", "reach", "node", "component"), "outside-centre")
+    centres = outside.groupBy("band").agg(top).select("band", F.col("top.node").alias("centre"), F.col("top.component").alias("main"))
+    to_centre = outside.join(centres, "band").where("component <> main").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    return pairs.union(to_centre).distinct()
+
+
+def _slot(shingle: np.ndarray) -> np.ndarray:
+    return (mix(shingle) % np.uint64(_COUNT_SLOTS)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_COUNT_SLOTS, np.int64)
+    for batch in batches:
+        for part in (p for whole in slices(batch["text"]) for p in (whole.slice(i, _MAX_TEXTS) for i in range(0, len(whole), _MAX_TEXTS))):
+            counts += np.bincount(_slot(_weighted_shingles(part)[0] & _LOW), minlength=_COUNT_SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "texts"])
+
+
+def _rare_shingles(texts: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Shingles by which a text finds all similar ones: text, key, whether the text is the longer one, shingles before, size.
+
+    All texts list their shingles in one order, rare ones first. Two texts of
+    sizes m and n are similar if they share 4/9 (m + n), so the first shingle
+    they share has that many left from it on in either list. A key holds a
+    shingle and the size class of the shorter text. ``counts`` only sets the
+    order and leaves out shingles of a single text.
+    """
+    key, weight = _weighted_shingles(texts)
+    text, shingle = (key >> _SHINGLE_BITS).astype(np.int64), key & _LOW
+    common = counts[_slot(shingle)]
+    order = np.lexsort((shingle, common, text))
+    text, shingle, weight, common = text[order], shingle[order], weight[order], common[order]
+    size = np.bincount(text, weight, len(texts)).astype(np.int64)
+    before = np.cumsum(weight) - weight - (np.cumsum(size) - size)[text]
+    size = size[text]
+    near = (common > 1) & (5 * before <= size)
+    text, shingle, before, size = text[near], shingle[near], before[near], size[near]
+
+    own = np.searchsorted(_SIZES, size, "right") - 1
+    found = [(own, 9 * before <= size, False)]
+    shorter = own
+    while len(shorter):
+        reached = 5 * (_SIZES[shorter + 1] - 1) >= 4 * size
+        if not reached.any():
+            break
+        found.append((shorter, reached & (9 * (size - before) >= 4 * (size + _SIZES[shorter])), True))
+        shorter = np.maximum(shorter - 1, 0)
+    parts = [(text[at], mix(shingle[at] * _STEP + size_class[at].astype(np.uint64)).view(np.int64), np.full(at.sum(), longer), before[at], size[at])
+             for size_class, at, longer in found]
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _rare_pairs(buckets: DataFrame, part: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of texts from large buckets that may be similar and are not yet in one component."""
+    large = buckets.where(F.col("size") > SMALL_BUCKET).join(part.select("node", "component"), "node")
+    split = large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    wanted = stored(large.join(split, "band", "left_semi").select("node", "component").distinct(), "split-texts")
+    crowd = stored(_likely_in(texts, wanted, "node").join(wanted, "node"), "split-texts-read")
+
+    counts = np.ones(_COUNT_SLOTS, np.int32)
+    common = crowd.select("text").mapInArrow(_count_shingles, "slot long, texts long").groupBy("slot").agg(
+        F.sum("texts").alias("texts")).where("texts > 1").toArrow()
+    counts[common["slot"].to_numpy()] = np.minimum(common["texts"].to_numpy(), np.iinfo(np.int32).max)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                some = batch.slice(i, 256)
+                text, *columns = _rare_shingles(some["text"], counts)
+                yield pa.RecordBatch.from_arrays(
+                    [some["node"].take(pa.array(text)), some["component"].take(pa.array(text)), *map(pa.array, columns)],
+                    ["node", "component", "key", "longer", "before", "size"])
+
+    node = crowd.schema["node"].dataType.simpleString()
+    found = stored(crowd.mapInArrow(find, f"node {node}, component {node}, key long, longer boolean, before long, size long"), "rare-shingles")
+    # Texts of a key's largest component are matched with the others only, not with each other.
+    main = (found.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+            .select("key", F.col("top.component").alias("main")))
+    shared = stored(found.join(main, "key"), "shared-rare-shingles")
+    a, b = shared.where("component <> main").alias("a"), shared.alias("b")
+    needed = 4 * (F.col("a.size") + F.col("b.size"))
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.longer") != F.col("b.longer")) & (F.col("a.component") != F.col("b.component"))
+                  & (9 * (F.col("a.size") - F.col("a.before")) >= needed) & (9 * (F.col("b.size") - F.col("b.before")) >= needed)).select(
+        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

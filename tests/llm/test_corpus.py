@@ -123,6 +123,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(group))
 
 
+def test_edited_copies_of_edited_copies_join_the_class_of_their_originals(spark):
+    """Each second copy is similar to the one first copy it was made from, and to no other text."""
+    base = prose(200, 11).split()
+    texts = []
+    for i in range(300):
+        first = list(base)
+        first[5 + i % 20] = f"first{i}"
+        second = list(first)
+        for k in range(4):
+            second[40 + 35 * k + i % 20] = f"second{i}x{k}"
+        texts += [" ".join(first), " ".join(second)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.class_id for row in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     found = connected_components(spark.createDataFrame(links, "a int, b int")).collect()
