@@ -23,7 +23,7 @@ from arlake.llm.storage import stored
 
 #: A value seen with so many owners is an example that people copy.
 EXAMPLE_OWNERS = 3
-#: Bits of entropy for each character that a live credential has at least.
+#: Bits of entropy for each character that a long value without a name or prefix has at least if it is live.
 LIVE_ENTROPY = 2.8
 MASK = "[removed]"
 
@@ -43,8 +43,20 @@ def _entropy(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
+def _strong(kind: str, value: str) -> bool:
+    """Whether a value can be a credential: always if its name or prefix says so, else if it looks random.
+
+    Short random hex runs repeat digits by chance. From 32 digits down to 16
+    the limit falls to 1.9 bits, which fewer than one in 100,000 of them miss.
+    """
+    if kind in ("assign", "access"):
+        return True
+    slack = 0.9 * max(0, 32 - len(value)) / 16 if kind == "hex" else 0.0
+    return _entropy(value) >= LIVE_ENTROPY - slack
+
+
 def _span(kind: str, start: int, end: int, value: str) -> dict:
-    return {"kind": kind, "start": start, "end": end, "strong": _entropy(value) >= LIVE_ENTROPY,
+    return {"kind": kind, "start": start, "end": end, "strong": _strong(kind, value),
             "secret": int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)}
 
 
@@ -76,9 +88,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """Per document: doc_id, text_key and spans with kind, start, end (code points) and live.
 
-    A span is live if its value looks random and fewer than three owners have
-    it. Strings of kind ``other`` are listed only when live. NULL and empty
-    texts have no spans. Rows without an owner count as one owner. Each row
+    A span is live if fewer than three owners have its value; hex runs and
+    strings of kind ``other`` must also look random. Those of kind ``other``
+    are listed only when live. NULL and empty texts have no spans. Rows without an owner count as one owner. Each row
     gets a row; columns other than doc_id, text and the owner are not read.
     """
     read = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"), F.col(owner).cast("string").alias("owner"))

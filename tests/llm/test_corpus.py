@@ -166,6 +166,16 @@ def test_secrets_of_one_owner_are_live_and_widely_copied_ones_are_not(spark):
     assert "q8Zt" not in masked[0] and masked[2] == shared and masked[4] is None
 
 
+def test_plain_passwords_and_short_random_keys_of_one_owner_are_masked(spark):
+    """The passwords and keys are made up for this test."""
+    values = ["password: letmeinletmein", "token=correcthorse", "AKIA" + "A1" * 8, "key 0a0a1b1b2c2c0a1b", "zeros 0000000000000000"]
+    docs = spark.createDataFrame([(i, v, "a") for i, v in enumerate(values)], "doc_id long, text string, source string")
+    masked = {r.doc_id: r.text for r in secret_scan.mask_live_secrets(docs).collect()}
+    assert [masked[i] for i in range(5)] == ["[removed]", "[removed]", "[removed]", "key [removed]", values[4]]
+    keys = ["".join(RANDOM.choice(list("0123456789abcdef"), 16)) for _ in range(2000)]
+    assert all(secret_scan.find_candidates(key)[0]["strong"] for key in keys)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer(name):
     pieces = ["a", "B", " ", "  ", "\n", "\t", "é", "'s", "12", ".", "　", "\x00", "̈", "漢", "😀", "<|endoftext|>", "Σ", "word"]
