@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock, ANSI mode (bad casts use
 # try_* functions explicitly), adaptive execution with skew-join splitting.
@@ -52,3 +53,15 @@ def work_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arlake-work-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` written as Parquet under the session's work folder and read back.
+
+    This cuts the lineage: a lost executor costs a read, not a recomputation.
+    The files stay until the work folder is emptied, which is safe once no job
+    of the session runs any more.
+    """
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

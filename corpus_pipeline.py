@@ -13,8 +13,8 @@ from arlake.llm.near_duplicates import drop_near_duplicates
 from arlake.llm.packing import packing_report
 from arlake.llm.repetition import drop_repetitive
 from arlake.llm.secret_scan import mask_live_secrets
-from arlake.llm.storage import stored
 from arlake.llm.tokens import tokenizer_file
+from arlake.session import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
