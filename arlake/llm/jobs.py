@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arlake.llm import decontamination, language, repetition, secret_scan, sharding, token_files, weak_labels
+from arlake.llm import decontamination, fingerprints, language, repetition, secret_scan, sharding, token_files, weak_labels
 from arlake.llm import near_duplicates as near_duplicate
 from arlake.llm import packing as pack
 from arlake.llm.tokens import tokenizer_file
@@ -63,3 +63,8 @@ def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return sharding.shard_report(_table(spark, folder, "documents"))
+
+
+def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the class that close fingerprints form."""
+    return fingerprints.fingerprint_classes(_table(spark, folder, "documents"))

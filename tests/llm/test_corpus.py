@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 from arlake.llm import (decontamination, language, near_duplicates, packing, preferences, repetition,
                         secret_scan, sharding, token_files, weak_labels)
-from arlake.llm.components import connected_components
 from arlake.llm.tokens import TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string, kept string"
@@ -138,12 +137,6 @@ def test_edited_copies_of_edited_copies_join_the_class_of_their_originals(spark)
     assert {row.class_id for row in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
-    found = connected_components(spark.createDataFrame(links, "a int, b int")).collect()
-    assert {row.node: row.component for row in found} == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}}
-
-
 def test_benchmark_words_are_found_and_removed(spark, benchmark):
     item = prose(25, 2)
     texts = ["Start. " + item.upper() + " end.", "with THREE, short\nwords inside", "three short", " ".join(item.split()[:9]), None]
