@@ -31,26 +31,17 @@ SIMILARITY = 0.8
 #: A pair at similarity 0.8 agrees in one of the bands with probability 0.9998.
 BANDS, ROWS = 28, 6
 COMPONENTS = BANDS * ROWS
-#: Texts of a bucket that are all compared with each other; texts of larger buckets are matched by their rarest shingles.
+#: Buckets of up to so many texts are compared pair by pair, larger ones in blocks.
 SMALL_BUCKET = 32
+#: Text in a block that one task compares with another.
+BLOCK_BYTES = 1 << 19
 
 _SHINGLE_BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MAX_TEXTS = 1 << 15
 _FILTER_BITS = 1 << 25
-_COUNT_SLOTS = 1 << 20
-
-
-def _size_steps() -> np.ndarray:
-    """Smallest size of each size class; a class spans one size or about three percent."""
-    steps = [0, 1]
-    while steps[-1] < 1 << 40:
-        steps.append(steps[-1] + max(1, steps[-1] // 32))
-    return np.array(steps)
-
-
-_SIZES = _size_steps()
+_PAIRS_AT_ONCE = 1 << 22
 
 
 def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +164,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, pairs.select("a", "b").schema))
 
 
-def _likely_in(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose key is in ``wanted``, and a few others; with ``left_anti``, the rest.
 
     A bitmap of hashed keys, at most four megabytes at any size of the tables,
@@ -194,7 +185,7 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def _name(key: Column, id_type: str) -> Column:
+def row_name(key: Column, id_type: str) -> Column:
     """A document's id and text key as one value without NULLs; documents without id come last."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast(id_type)).alias("id"), key.alias("key"))
 
@@ -215,16 +206,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signature row. In each bucket of a band the most widely shared text is the
     centre and all others are compared with it first, which joins most of a
     large group at a cost in proportion to its size. What then still lies in
-    different components of a bucket is compared across them: every pair of a
-    small bucket, and in larger ones every pair that shares a shingle so rare
-    that similar texts cannot do without it.
+    different components of a bucket is compared across them: pair by pair in a
+    small bucket, and in larger ones all texts outside the largest component
+    with all texts, block by block. ``n_links`` counts the links that this
+    needed, not all pairs of similar texts.
     """
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(rows.mapInArrow(
         _sign, f"doc_id {id_type}, text_key bigint, print binary, bands array<bigint>"), "signatures")
     # A node is named by its first document, so the smallest name of a component names the class.
-    name = _name(F.col("text_key"), id_type)
+    name = row_name(F.col("text_key"), id_type)
     nodes = stored(signed.where("print is not null").groupBy("print").agg(
         F.min(name).alias("node"), F.first("bands").alias("bands")), "texts")
 
@@ -238,7 +230,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                        .select("a", "b").distinct(), "centre-pairs")
 
     wanted = buckets.select("node").distinct()
-    texts = stored(_likely_in(rows.withColumn("node", name).select("node", "text"), wanted, "node")
+    texts = stored(likely_in(rows.withColumn("node", name).select("node", "text"), wanted, "node")
                    .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
     links = stored(_similar_pairs(to_centre, texts), "links")
 
@@ -247,7 +239,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rest = stored(_remaining_pairs(buckets, part).join(to_centre, ["a", "b"], "left_anti"), "remaining-pairs")
     more = stored(_similar_pairs(rest, texts), "more-links")
     part = _joined_classes(part, more)
-    last = stored(_similar_pairs(stored(_rare_pairs(buckets, part, texts), "rare-pairs"), texts), "last-links")
+    last = stored(_links_in_large_buckets(buckets, part, texts), "last-links")
     part = _joined_classes(part, last)
 
     links = links.union(more).union(last)
@@ -292,86 +284,87 @@ def _remaining_pairs(buckets: DataFrame, part: DataFrame) -> DataFrame:
     return pairs.union(to_centre).distinct()
 
 
-def _slot(shingle: np.ndarray) -> np.ndarray:
-    return (mix(shingle) % np.uint64(_COUNT_SLOTS)).astype(np.int64)
-
-
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_COUNT_SLOTS, np.int64)
-    for batch in batches:
-        for part in (p for whole in slices(batch["text"]) for p in (whole.slice(i, _MAX_TEXTS) for i in range(0, len(whole), _MAX_TEXTS))):
-            counts += np.bincount(_slot(_weighted_shingles(part)[0] & _LOW), minlength=_COUNT_SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "texts"])
-
+def _overlap_links(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Links that join components of the left texts with others, found by shingles that texts of both sides share.
 
-def _rare_shingles(texts: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Shingles by which a text finds all similar ones: text, key, whether the text is the longer one, shingles before, size.
-
-    All texts list their shingles in one order, rare ones first. Two texts of
-    sizes m and n are similar if they share 4/9 (m + n), so the first shingle
-    they share has that many left from it on in either list. A key holds a
-    shingle and the size class of the shorter text. ``counts`` only sets the
-    order and leaves out shingles of a single text.
+    A list of the left texts of each shingle gives the overlaps of a right
+    text with all left ones at once. Of all links between two components only
+    one is returned, so there are fewer links than texts.
     """
-    key, weight = _weighted_shingles(texts)
-    text, shingle = (key >> _SHINGLE_BITS).astype(np.int64), key & _LOW
-    common = counts[_slot(shingle)]
-    order = np.lexsort((shingle, common, text))
-    text, shingle, weight, common = text[order], shingle[order], weight[order], common[order]
-    size = np.bincount(text, weight, len(texts)).astype(np.int64)
-    before = np.cumsum(weight) - weight - (np.cumsum(size) - size)[text]
-    size = size[text]
-    near = (common > 1) & (5 * before <= size)
-    text, shingle, before, size = text[near], shingle[near], before[near], size[near]
-
-    own = np.searchsorted(_SIZES, size, "right") - 1
-    found = [(own, 9 * before <= size, False)]
-    shorter = own
-    while len(shorter):
-        reached = 5 * (_SIZES[shorter + 1] - 1) >= 4 * size
-        if not reached.any():
-            break
-        found.append((shorter, reached & (9 * (size - before) >= 4 * (size + _SIZES[shorter])), True))
-        shorter = np.maximum(shorter - 1, 0)
-    parts = [(text[at], mix(shingle[at] * _STEP + size_class[at].astype(np.uint64)).view(np.int64), np.full(at.sum(), longer), before[at], size[at])
-             for size_class, at, longer in found]
-    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
-
-
-def _rare_pairs(buckets: DataFrame, part: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of texts from large buckets that may be similar and are not yet in one component."""
-    large = buckets.where(F.col("size") > SMALL_BUCKET).join(part.select("node", "component"), "node")
-    split = large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    wanted = stored(large.join(split, "band", "left_semi").select("node", "component").distinct(), "split-texts")
-    crowd = stored(_likely_in(texts, wanted, "node").join(wanted, "node"), "split-texts-read")
-
-    counts = np.ones(_COUNT_SLOTS, np.int32)
-    common = crowd.select("text").mapInArrow(_count_shingles, "slot long, texts long").groupBy("slot").agg(
-        F.sum("texts").alias("texts")).where("texts > 1").toArrow()
-    counts[common["slot"].to_numpy()] = np.minimum(common["texts"].to_numpy(), np.iinfo(np.int32).max)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 256):
-                some = batch.slice(i, 256)
-                text, *columns = _rare_shingles(some["text"], counts)
-                yield pa.RecordBatch.from_arrays(
-                    [some["node"].take(pa.array(text)), some["component"].take(pa.array(text)), *map(pa.array, columns)],
-                    ["node", "component", "key", "longer", "before", "size"])
-
-    node = crowd.schema["node"].dataType.simpleString()
-    found = stored(crowd.mapInArrow(find, f"node {node}, component {node}, key long, longer boolean, before long, size long"), "rare-shingles")
-    # Texts of a key's largest component are matched with the others only, not with each other.
-    main = (found.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    links: list[tuple[int, int]] = []
+    if not len(left) or not len(right):
+        return pa.table({"a": left["node"].slice(0, 0), "b": right["node"].slice(0, 0)})
+    key, weight = _weighted_shingles(left["text"].combine_chunks())
+    owner, shingle = (key >> _SHINGLE_BITS).astype(np.int64), key & _LOW
+    size = np.bincount(owner, weight, len(left))
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle, weight = owner[order], shingle[order], weight[order]
+
+    other_key, other_weight = _weighted_shingles(right["text"].combine_chunks())
+    other, other_shingle = (other_key >> _SHINGLE_BITS).astype(np.int64), other_key & _LOW
+    other_size = np.bincount(other, other_weight, len(right))
+    first = np.searchsorted(shingle, other_shingle, "left")
+    count = np.searchsorted(shingle, other_shingle, "right") - first
+    begins = np.searchsorted(other, np.arange(len(right) + 1))
+    pairs_before = np.concatenate([[0], np.cumsum(count)])[begins]
+
+    names, place = np.unique(np.concatenate([left["place"].to_numpy(), right["place"].to_numpy()]), return_inverse=True)
+    joined = np.arange(len(names))  # the component that each component now belongs to
+    start = 0
+    while start < len(right) and (joined[place] != joined[place[0]]).any():
+        end = min(max(start + 1, int(np.searchsorted(pairs_before, pairs_before[start] + _PAIRS_AT_ONCE, "right")) - 1), start + 1 + _PAIRS_AT_ONCE // len(left))
+        some = slice(begins[start], begins[end])
+        repeats = count[some]
+        at = np.repeat(first[some] - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
+        cell = np.repeat((other[some] - start) * len(left), repeats) + owner[at]
+        shared = np.bincount(cell, np.minimum(np.repeat(other_weight[some], repeats), weight[at]), (end - start) * len(left)).reshape(end - start, len(left))
+        b, a = np.nonzero(shared / np.maximum(other_size[start:end, None] + size[None, :] - shared, 1) >= SIMILARITY)
+        b += start
+        _, distinct = np.unique(place[a] * len(names) + place[len(left) + b], return_index=True)
+        for i in distinct:
+            one, two = joined[place[a[i]]], joined[place[len(left) + b[i]]]
+            if one != two:
+                joined[joined == two] = one
+                links.append((a[i], b[i]))
+        start = end
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": left["node"].take(pa.array(a)), "b": right["node"].take(pa.array(b))})
+
+
+def _links_in_large_buckets(buckets: DataFrame, part: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts that share a large bucket and are not yet in one component.
+
+    Most texts of a bucket are in one component by now. The others are
+    compared with all texts of the buckets that this component leads. Both
+    sides are dealt to blocks of a few hundred kilobytes, and every two blocks
+    meet in a task, so no group is ever held whole and no pair leaves its task
+    but the few that join components.
+    """
+    placed = buckets.where(F.col("size") > SMALL_BUCKET).join(part.select("node", "component"), "node").select("band", "node", "component")
+    main = (placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
             .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-            .select("key", F.col("top.component").alias("main")))
-    shared = stored(found.join(main, "key"), "shared-rare-shingles")
-    a, b = shared.where("component <> main").alias("a"), shared.alias("b")
-    needed = 4 * (F.col("a.size") + F.col("b.size"))
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.longer") != F.col("b.longer")) & (F.col("a.component") != F.col("b.component"))
-                  & (9 * (F.col("a.size") - F.col("a.before")) >= needed) & (9 * (F.col("b.size") - F.col("b.before")) >= needed)).select(
-        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+            .select("band", F.col("top.component").alias("main")))
+    apart = stored(placed.join(main, "band").select(
+        F.xxhash64("main").alias("leader"), "node", F.xxhash64("component").alias("place"), (F.col("component") != F.col("main")).alias("outside"))
+        .distinct(), "split-buckets")
+    wanted = apart.select("node").distinct()
+    crowd = stored(likely_in(texts, wanted, "node").join(apart, "node"), "split-texts")
+
+    length = F.octet_length("text") + 64
+    blocks = stored(crowd.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(F.col("outside"), length)) / BLOCK_BYTES).alias("lefts"), F.ceil(F.sum(length) / BLOCK_BYTES).alias("rights")), "block-counts")
+    dealt = crowd.join(blocks, "leader")
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.col(own))
+        meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        columns = ["leader", "left", "right", "node", "place", "text"]
+        return rows.withColumn(own[:-1], block).withColumn(other[:-1], meets).select(*columns).toDF(*columns)  # apart from the other side's
+
+    keys = ["leader", "left", "right"]
+    node = crowd.schema["node"].dataType.simpleString()
+    return (spread(dealt.where("outside"), "lefts", "rights").groupBy(*keys).cogroup(spread(dealt, "rights", "lefts").groupBy(*keys))
+            .applyInArrow(_overlap_links, f"a {node}, b {node}"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -380,11 +373,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows with the same doc_id and text count as one document. Columns stay as they came.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select(F.struct("*").alias("row"), _name(text_key(F.col("text")), id_type).alias("name"))
-    marked = near_duplicate_classes(docs).select(_name(F.col("text_key"), id_type).alias("name"), "kept")
+    rows = docs.select(F.struct("*").alias("row"), row_name(text_key(F.col("text")), id_type).alias("name"))
+    marked = near_duplicate_classes(docs).select(row_name(F.col("text_key"), id_type).alias("name"), "kept")
     touched = stored(marked.groupBy("name").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
                      .where("rows > 1 or not kept"), "repeated-or-dropped")
     # Most documents are neither repeated nor dropped and need no shuffle.
-    left = (_likely_in(rows, touched, "name").join(touched.where("not kept"), "name", "left_anti")
+    left = (likely_in(rows, touched, "name").join(touched.where("not kept"), "name", "left_anti")
             .select("row", "name").dropDuplicates(["name"]))
-    return _likely_in(rows, touched, "name", "left_anti").union(left).select("row.*")
+    return likely_in(rows, touched, "name", "left_anti").union(left).select("row.*")
