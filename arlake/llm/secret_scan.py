@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from arlake.llm.near_duplicates import text_key
+from arlake.llm.near_duplicates import likely_in, row_name, text_key
 from arlake.session import stored
 
 #: A value seen with so many owners is an example that people copy.
@@ -69,10 +69,16 @@ def find_candidates(text: str) -> list[dict]:
     if "AKIA" in text:
         found += [_span("access", *m.span(), m[0]) for m in _ACCESS.finditer(text)]
     found += [_span("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
+    taken = iter(sorted((span["start"], span["end"]) for span in found))
+    start, end = next(taken, (len(text), 0))
+    reached = 0  # how far the spans go that begin before the string ends
     for m in _LONG.finditer(text):
+        while start < m.end():
+            reached = max(reached, end)
+            start, end = next(taken, (len(text), 0))
         value = m[0]
         mixed = any(c.isdigit() for c in value) and value.upper() != value != value.lower()
-        if mixed and not any(s["start"] < m.end() and m.start() < s["end"] for s in found):
+        if mixed and reached <= m.start():
             found.append(_span("other", *m.span(), value))
     return found
 
@@ -142,9 +148,15 @@ def _masked(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def mask_live_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """All documents, with every live secret in their texts replaced by a mark."""
-    live = scan_secrets(docs, owner).select(F.col("doc_id").alias("live_id"), F.col("text_key").alias("live_key"),
-                                            F.filter("spans", lambda s: s.live).alias("live_spans")).where(
-        F.size("live_spans") > 0).dropDuplicates(["live_id", "live_key"])
-    joined = docs.join(live, docs.doc_id.eqNullSafe(live.live_id) & (text_key(docs.text) == live.live_key), "left")
-    return joined.withColumn("text", _masked("text", "live_spans")).select(*docs.columns)
+    """All documents, with every live secret in their texts replaced by a mark; columns stay as they came.
+
+    Only documents with a live secret, and a few others, are shuffled.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    live = stored(scan_secrets(docs, owner).select(
+        row_name(F.col("text_key"), id_type).alias("name"), F.filter("spans", lambda s: s.live).alias("live")).where(
+        F.size("live") > 0).dropDuplicates(["name"]), "live-secrets")
+    rows = docs.select(F.struct("*").alias("row"), row_name(text_key(F.col("text")), id_type).alias("name"))
+    masked = likely_in(rows, live, "name").join(live, "name", "left").select(
+        F.col("row").withField("text", _masked("row.text", "live")).alias("row"))
+    return likely_in(rows, live, "name", "left_anti").select("row").union(masked).select("row.*")
