@@ -12,6 +12,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arlake.llm.near_duplicates import likely_in, row_name
+from arlake.session import stored
+
 #: Consecutive words that make a passage; an item of fewer words is one window.
 WINDOW_WORDS = 10
 #: Benchmarks beyond so many windows are joined by a shuffle instead of a broadcast.
@@ -87,18 +90,31 @@ def decontamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         (F.size("hit_words") > 0).alias("contaminated"))
 
 
+def _contaminated(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents, each as one value with a name, and the hit words of those that hold a passage, by name."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    hit = stored(benchmark_hits(docs, benchmark).where(F.size("hit_words") > 0).select(
+        row_name(F.col("text_key"), id_type).alias("name"), "hit_words").dropDuplicates(["name"]), "benchmark-hits")
+    return docs.select(F.struct("*").alias("row"), row_name(F.xxhash64("text"), id_type).alias("name")), hit
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with their columns as they came."""
-    hit = benchmark_hits(docs, benchmark).where(F.size("hit_words") > 0).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
-    return docs.join(hit, docs.doc_id.eqNullSafe(hit.hit_id) & (F.xxhash64(docs.text) == hit.hit_key), "left_anti")
+    """The documents that hold no benchmark passage, with their columns as they came.
+
+    Only documents that hold one, and a few others, are shuffled.
+    """
+    rows, hit = _contaminated(docs, benchmark)
+    clean = likely_in(rows, hit, "name").join(hit, "name", "left_anti")
+    return likely_in(rows, hit, "name", "left_anti").select("row").union(clean.select("row")).select("row.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All documents, without the words of benchmark passages and what separates them from the next word."""
-    hit = benchmark_hits(docs, benchmark).where(F.size("hit_words") > 0).select(
-        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "hit_words").dropDuplicates(["hit_id", "hit_key"])
-    pieces = F.regexp_extract_all("text", F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]|[A-Z])+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"), F.lit(0))
-    lead = F.regexp_extract("text", r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
+    rows, hit = _contaminated(docs, benchmark)
+    text = F.col("row.text")
+    pieces = F.regexp_extract_all(text, F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]|[A-Z])+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"), F.lit(0))
+    lead = F.regexp_extract(text, r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
     clean = F.concat(lead, F.array_join(F.filter(pieces, lambda piece, at: ~F.array_contains("hit_words", at)), ""))
-    joined = docs.join(hit, docs.doc_id.eqNullSafe(hit.hit_id) & (F.xxhash64(docs.text) == hit.hit_key), "left")
-    return joined.withColumn("text", F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    changed = likely_in(rows, hit, "name").join(hit, "name", "left").select(
+        F.col("row").withField("text", F.when(F.col("hit_words").isNull(), text).otherwise(clean)).alias("row"))
+    return likely_in(rows, hit, "name", "left_anti").select("row").union(changed).select("row.*")
