@@ -113,13 +113,13 @@ def _word_scores(model: LanguageModel, raw: Bytes, words: Spans) -> np.ndarray:
 
 def _best_labels(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The most likely label of each word; all texts advance together, one word at a step."""
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     if not len(scores):
         return labels
     by_length = np.argsort(-np.diff(first), kind="stable")
     begin, size = first[:-1][by_length], np.diff(first)[by_length]
     active = np.searchsorted(-size, -np.arange(size[0]), "left")  # texts that have a word at each step
-    came_from = np.zeros(scores.shape, np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
     best = np.zeros((len(size), scores.shape[1]))
     for step, n in enumerate(active.tolist()):
         here, before = begin[:n] + step, best[:n]
@@ -128,7 +128,7 @@ def _best_labels(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         stay = before >= switched
         came_from[here] = np.where(stay, np.arange(scores.shape[1]), top[:, None])
         best[:n] = np.where(stay, before, switched) + scores[here]
-    label = best.argmax(axis=1).astype(np.int8)
+    label = best.argmax(axis=1).astype(np.int16)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         here = begin[:n] + step

@@ -137,15 +137,16 @@ def pack(pieces: DataFrame) -> DataFrame:
     places = spark.createDataFrame(places, "kind int, from_rank bigint, to_rank bigint, each bigint, first_sequence bigint")
 
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(demand.sum()) // _RANK_ROWS)
-    dealt = pieces.withColumn("kind", kind).withColumn("deal", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = pieces.select(F.struct("*").alias("piece"), kind.alias("kind"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("deal"))
     before = dealt.groupBy("kind", "deal").count().select(
         "kind", "deal", (F.sum("count").over(Window.partitionBy("kind").orderBy("deal")) - F.col("count")).alias("before"))
-    local = F.row_number().over(Window.partitionBy("kind", "deal").orderBy("doc_id", "start", "length"))
+    local = F.row_number().over(Window.partitionBy("kind", "deal").orderBy("piece.doc_id", "piece.start", "piece.length"))
     ranked = dealt.withColumn("local", local).join(before, ["kind", "deal"]).withColumn("rank", F.col("before") + F.col("local") - 1)
     placed = ranked.join(F.broadcast(places), "kind").where("rank >= from_rank and rank < to_rank").withColumn(
         "sequence_id", F.col("first_sequence") + F.floor((F.col("rank") - F.col("from_rank")) / F.col("each")))
     order = Window.partitionBy("sequence_id").orderBy(F.desc("kind"), "rank")
-    return placed.withColumn("offset", F.sum("length").over(order) - F.col("length")).select(*pieces.columns, "sequence_id", "offset")
+    return placed.select("piece", "sequence_id", (F.sum("piece.length").over(order) - F.col("piece.length")).alias("offset")).select(
+        "piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

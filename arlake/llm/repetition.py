@@ -87,12 +87,9 @@ def passes_rules(m: Column) -> Column:
 
 
 def drop_repetitive(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their columns as they came.
-
-    A column named repetition_measures is reserved for the work.
-    """
-    measured = docs.withColumn("repetition_measures", repetition_measures(F.col("text")))
-    return measured.where(passes_rules(F.col("repetition_measures"))).select(*docs.columns)
+    """The documents that pass every rule, with their columns as they came."""
+    measured = docs.select(F.struct("*").alias("row"), repetition_measures(F.col("text")).alias("measures"))
+    return measured.where(passes_rules(F.col("measures"))).select("row.*")
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def fill_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
 def assign_shards(docs: DataFrame, key: Column, shards: list[str], size: int = TABLE_SIZE) -> DataFrame:
     """All rows with the column shard, which replaces one of that name; equal keys share a shard, NULL keys too."""
     table = docs.sparkSession.createDataFrame(
-        [(slot, shards[i]) for slot, i in enumerate(fill_table(shards, size))], "shard_slot int, shard string")
-    placed = docs.drop("shard").withColumn("shard_slot", F.pmod(F.xxhash64(key), F.lit(size)).cast("int"))
-    return placed.join(F.broadcast(table), "shard_slot").drop("shard_slot")
+        [(slot, shards[i]) for slot, i in enumerate(fill_table(shards, size))], "slot int, shard string")
+    placed = docs.drop("shard").select(F.struct("*").alias("row"), F.pmod(F.xxhash64(key), F.lit(size)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select("row.*", "shard")
 
 
 def shard_report(docs: DataFrame, n_shards: int = 64) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from arlake.llm.words import Bytes, hash_spans, mix
@@ -39,7 +40,7 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _ids(self, text: str) -> np.ndarray:
@@ -52,11 +53,14 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (one more entry at the end); NULL has END_ID alone.
 
-        A text with two white-space characters together, or one at an end, is encoded whole.
+        A text with two white-space characters together, one at an end, or a special token spelt out is encoded whole.
         """
         raw = Bytes.of(texts)
         words = raw.spans(_WORD)
-        whole = [i for i in np.flatnonzero(self._unusual(raw)) if _WIDE_SPACE.search(texts[i].as_py() or "")]
+        special = np.zeros(len(texts), bool)
+        for token in self._special:
+            special |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        whole = [i for i in np.flatnonzero(self._unusual(raw) | special) if special[i] or _WIDE_SPACE.search(texts[i].as_py() or "")]
         alone = np.zeros(len(texts), bool)
         alone[whole] = True
         apart = np.repeat(alone, np.diff(words.first))

@@ -137,6 +137,56 @@ def test_edited_copies_of_edited_copies_join_the_class_of_their_originals(spark)
     assert {row.class_id for row in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_filled_in_forms_stay_apart_but_for_those_that_are_similar(spark):
+    """Forms of 40 entries, each one of a few choices: most pairs are a little too different, some are similar."""
+    random = np.random.default_rng(13)
+    choices = [[prose(7, 1000 + 10 * i + k) for k in range(3)] for i in range(40)]
+    texts = [" ".join(choices[i][k] for i, k in enumerate(random.choice(3, 40, p=[0.86, 0.07, 0.07]))) for _ in range(260)]
+    shingles = []
+    for text in texts:
+        words = text.split()
+        shingles.append(Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4)))
+    group, similar = list(range(len(texts))), 0
+    for i in range(len(texts)):
+        for j in range(i):
+            shared = (shingles[i] & shingles[j]).total()
+            if shared >= 0.8 * (shingles[i].total() + shingles[j].total() - shared):
+                similar += 1
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    assert 10 < len(set(group)) and similar > 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
+def test_columns_named_like_working_columns_keep_their_values(spark, benchmark):
+    names = ["live_spans", "live", "name", "row", "hit_words", "slot", "shard_slot", "measures", "rank", "kind", "deal", "local", "before", "piece"]
+    schema = "doc_id long, start long, length long, text string, source string, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(1, 0, 9, prose(40, 1), "s", *names)], schema)
+    for step in (repetition.drop_repetitive, near_duplicates.drop_near_duplicates, secret_scan.mask_live_secrets, packing.pack,
+                 lambda d: decontamination.drop_contaminated(d, benchmark), lambda d: decontamination.remove_passages(d, benchmark),
+                 lambda d: sharding.assign_shards(d, F.col("doc_id"), ["x", "y"])):
+        row = step(docs).first()
+        assert [row[n] for n in names] == names
+
+
+def test_a_long_text_full_of_keys_is_scanned_in_one_pass():
+    """The keys are made up for this test."""
+    text = " ".join(f"{'0123456789abcdef' * 2} Key{i:08d}aBcDeFgHiJkLm" for i in range(40_000))
+    found = Counter(span["kind"] for span in secret_scan.find_candidates(text))
+    assert found == {"hex": 40_000, "other": 40_000}
+
+
+def test_more_languages_than_a_byte_counts(spark):
+    """Made-up languages, each with one word of its own."""
+    words = [chr(0x4E00 + 7 * i) + chr(0x4E00 + 11 * i + 3) for i in range(200)]
+    docs = spark.createDataFrame([(i, f"{w} " * 30, f"l{i:03d}") for i, w in enumerate(words)], "doc_id long, text string, lang string")
+    model = language.learn(docs)
+    found = docs.select("lang", language.identify(F.col("text"), model).alias("found")).collect()
+    assert all(row.lang == row.found.lang for row in found)
+
+
 def test_benchmark_words_are_found_and_removed(spark, benchmark):
     item = prose(25, 2)
     texts = ["Start. " + item.upper() + " end.", "with THREE, short\nwords inside", "three short", " ".join(item.split()[:9]), None]
@@ -174,7 +224,6 @@ def test_ids_equal_those_of_the_tokenizer(name):
     pieces = ["a", "B", " ", "  ", "\n", "\t", "é", "'s", "12", ".", "　", "\x00", "̈", "漢", "😀", "<|endoftext|>", "Σ", "word"]
     texts = ["".join(RANDOM.choice(pieces, RANDOM.integers(0, 30))) for _ in range(800)] + [prose(500, 8)]
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     ids, first = TextEncoder(tokenizer_file(name)).encode(pa.array(texts))
     for i, expected in enumerate(plain.encode_batch(texts, add_special_tokens=False)):
         assert ids[first[i]:first[i + 1]].tolist() == [*expected.ids, 1]
