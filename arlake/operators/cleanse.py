@@ -251,6 +251,14 @@ def clean_dunning(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return _one_per_key(typed, key, [F.col("_raw").asc()]).drop("_raw")
 
 
+def clean_dunning_runs(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ledger lines that a dunning run listed, with the level it gave them and the amount then open."""
+    return _client(raw, rules).select(
+        text("BUKRS").alias("company"), customer_id("KUNNR").alias("customer_id"), int_of("GJAHR").alias("fiscal_year"),
+        text("BELNR").alias("doc_id"), int_of("BUZEI").alias("line_no"), ymd_date("LAUFD").alias("run_date"),
+        F.trim("LAUFI").alias("run_id"), text("MAHNN").alias("level"), F.coalesce("DMSHB", F.lit(0)).cast(MONEY).alias("dunned"))
+
+
 def evict_reopened(cleared: DataFrame, open_items: DataFrame) -> DataFrame:
     """Cleared lines without those open again today; the open copy is the truth."""
     return cleared.join(open_items.select(*LINE_KEY), LINE_KEY, "left_anti")

@@ -27,7 +27,7 @@ def horizon(as_of: dt.date, months: int = 36) -> dt.date:
 
 def calendar_mart(calendar: DataFrame, business: DataFrame, as_of: dt.date,
                   budget_months: DataFrame | None = None) -> DataFrame:
-    """Calendar with month start, Monday week start, months ago, period label, budget flag."""
+    """All calendar and business-day columns with month start, Monday week start, months ago, period label and budget flag."""
     c = calendar.join(business, "day")
     c = c.withColumn("month_start", F.trunc("day", "month"))
     week_start = F.date_sub("day", F.pmod(F.dayofweek("day") + 5, 7))
@@ -38,7 +38,8 @@ def calendar_mart(calendar: DataFrame, business: DataFrame, as_of: dt.date,
         c = c.join(F.broadcast(flags), "month_start", "left")
     else:
         c = c.withColumn("has_budget", F.lit(None).cast("boolean"))
-    return c.select("day", "month_label", "is_business_day", "month_start",
+    days = [name for name in calendar.columns if name != "day"]
+    return c.select("day", *days, *(name for name in business.columns if name != "day"), "month_start",
                     week_start.alias("week_start"), months_ago.cast("int").alias("months_ago"),
                     F.when(months_ago == 0, F.lit("Mes actual")).otherwise(F.col("month_label"))
                     .alias("period"),

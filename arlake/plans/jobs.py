@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arlake.operators import application as app
-from arlake.operators import cleanse, forecast as fc, maintain, marts, quality, reports
+from arlake.operators import ageing, cleanse, exposure, forecast as fc, maintain, marts, quality, reports, statements
 from arlake.operators import dimensions as dims
 from arlake.plans.budget import Budget
 from arlake.plans.context import Ledger, add_months
@@ -562,18 +562,15 @@ def application_mart(spark, base) -> DataFrame:
 # ------------------------------------------------------------------ quality
 
 def ambiguous_customers(spark, base, store: Store | None = None) -> DataFrame:
-    """Daily flag of customers with several ACTIVE sales areas; replaces the stored flags."""
-    log = maintain.RunLog("data_quality")
+    """Daily flag of customers with several ACTIVE sales areas; replaces the stored flags and logs their number."""
     store = store or Store.fresh(spark, "dq")
-    holder = {}
-
-    def write():
-        holder["df"] = store.write("ambiguous_customers",
-                                   quality.ambiguous_customers(_ledger(spark, base).status))
-        return holder["df"].count()
-
-    log.step("ambiguous_customers", write)
-    return holder["df"]
+    log = maintain.RunLog("data_quality")
+    try:
+        log.step("ambiguous_customers", lambda: store.write(
+            "ambiguous_customers", quality.ambiguous_customers(_ledger(spark, base).status)).count())
+    finally:
+        store.append_log(log.to_df(spark))
+    return store.read("ambiguous_customers")
 
 
 def reconcile_layers(spark, base) -> DataFrame:
@@ -586,13 +583,16 @@ def open_cleared_overlap(spark, base) -> DataFrame:
     return quality.open_cleared_overlap(L.open_items, L.cleared)
 
 
-def application_invariants(spark, base) -> DataFrame:
-    """Conservation checks of payment application; the counts are logged, never fatal."""
+def application_invariants(spark, base, store: Store | None = None) -> DataFrame:
+    """Conservation checks of payment application; the counts are logged in the store, never fatal."""
     L = _ledger(spark, base)
+    store = store or Store.fresh(spark, "dq")
     checks = quality.application_invariants(L.payments, L.bridge, L.unapplied)
+    counts = checks.first()
     log = maintain.RunLog("payment_application_load")
-    log.step("invariants", lambda: int(sum(checks.select("in_both", "in_neither",
-                                                         "unexplained").first())))
+    for name in ("in_both", "in_neither", "unexplained"):
+        log.step(f"invariant {name}", lambda name=name: int(counts[name]))
+    store.append_log(log.to_df(spark))
     return checks
 
 
@@ -630,19 +630,20 @@ def _stream_source(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parque[t]"
 
 
-def cleared_items_stream_intake(spark, base, max_files: int | None = None) -> DataFrame:
-    """Stream the cleared-item pulls into a stored table that keeps each line's newest version."""
-    run = f"{work_dir(spark)}/stream-{uuid.uuid4().hex}"
-    intake.run_intake(spark, _stream_source(base, "cleared_lines"), f"{run}/state",
-                      f"{run}/checkpoint", max_files)
-    return intake.current_lines(spark, f"{run}/state")
+def cleared_items_stream_intake(spark, base, max_files: int | None = None, folder: str | None = None) -> DataFrame:
+    """Stream the cleared-item pulls into a stored table that keeps each line's newest version.
+
+    ``folder`` holds the table and the stream's progress. A later call with the
+    same folder takes in only what has arrived since; without one, a call
+    starts from nothing in a folder of its own.
+    """
+    folder = folder or f"{work_dir(spark)}/stream-{uuid.uuid4().hex}"
+    return intake.run_intake(spark, _stream_source(base, "cleared_lines"), folder, max_files)
 
 
-def deposit_cash_stream(spark, base, max_files: int | None = None) -> DataFrame:
-    """Running deposit cash per document date from the streamed cleared items."""
-    run = f"{work_dir(spark)}/stream-{uuid.uuid4().hex}"
-    return intake.run_deposit_cash_stream(spark, _stream_source(base, "cleared_lines"),
-                                          f"{run}/state", f"{run}/checkpoint", max_files)
+def deposit_cash_stream(spark, base, max_files: int | None = None, folder: str | None = None) -> DataFrame:
+    """Running deposit cash per document date from the streamed cleared items; ``folder`` as for the intake."""
+    return intake.deposit_cash(cleared_items_stream_intake(spark, base, max_files, folder))
 
 
 # ------------------------------------------------------------------ collections team worklists
@@ -664,3 +665,40 @@ def budget_by_collector(spark, base) -> DataFrame:
     """The month's frozen budget per collector against its cash so far."""
     b = _budget(spark, base)
     return reports.budget_by_collector(b.segments, b.target_portfolio)
+
+
+# ------------------------------------------------------------------ credit control
+
+def group_exposure(spark, base, as_of: dt.date | None = None) -> DataFrame:
+    """Balance, limit and utilisation of each customer's whole group of related accounts."""
+    L = _ledger(spark, base)
+    return exposure.group_exposure(L.customers, L.credit, _snapshot(spark, base, as_of), L.rules)
+
+
+def balance_history_backfill(spark, base, first_month: dt.date | None = None, as_of: dt.date | None = None,
+                             store: Store | None = None) -> DataFrame:
+    """Month-end balances and ageing per customer, added to the stored ones for the dates these lack."""
+    L = _ledger(spark, base)
+    store = store or Store.fresh(spark, "gold")
+    history = ageing.balance_history(L.open_items, cleanse.evict_reopened(L.cleared, L.open_items), first_month or L.history_start, as_of or L.as_of)
+    return store.write("month_end_balances", ageing.add_missing_snapshots(store.read("month_end_balances"), history))
+
+
+def ageing_migration(spark, base, first_month: dt.date | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Invoice amounts that moved between ageing bands from each month end to the next."""
+    L = _ledger(spark, base)
+    return ageing.ageing_migration(spark, L.invoices, first_month or L.history_start, as_of or L.as_of)
+
+
+# ------------------------------------------------------------------ customer contact
+
+def customer_statement(spark, base) -> DataFrame:
+    """Each customer's open items with running balance and the payments linked to them."""
+    L = _ledger(spark, base)
+    return statements.customer_statement(L.open_items, L.customers, L.bridge, L.payments)
+
+
+def dunning_effectiveness(spark, base, as_of: dt.date | None = None) -> DataFrame:
+    """Dunned amounts and what of them was paid within 30 days, per dunning level and month."""
+    L = _ledger(spark, base)
+    return statements.dunning_effectiveness(cleanse.clean_dunning_runs(L.raw.dunning_runs, L.rules), L.invoice_facts, as_of or L.as_of)

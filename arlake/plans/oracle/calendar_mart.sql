@@ -1,5 +1,5 @@
--- Reporting calendar with month start, Monday week start, months ago and period label.
-SELECT c.day, c.month_label, b.is_business_day, CAST(DATE_TRUNC('month', c.day) AS DATE) AS month_start,
+-- Reporting calendar: all calendar and business-day columns, month start, Monday week start, months ago and period label.
+SELECT c.*, b.* EXCLUDE (day), CAST(DATE_TRUNC('month', c.day) AS DATE) AS month_start,
   CAST(c.day - CAST(((DAYOFWEEK(c.day) + 6) % 7) AS INTEGER) AS DATE) AS week_start,
   CAST((YEAR(a.as_of) * 12 + MONTH(a.as_of)) - (c.year * 12 + c.month) AS INTEGER) AS months_ago,
   CASE WHEN (YEAR(a.as_of) * 12 + MONTH(a.as_of)) - (c.year * 12 + c.month) = 0 THEN 'Mes actual'

@@ -1,25 +1,2 @@
 -- Cleared and open bank-account lines in one typed shape, newest pull per line.
-WITH b AS (
-  SELECT NULLIF(TRIM(BUKRS), '') AS company, NULLIF(TRIM(HKONT), '') AS gl_account,
-    TRY_CAST(NULLIF(TRIM(GJAHR), '') AS INTEGER) AS fiscal_year,
-    NULLIF(TRIM(BELNR), '') AS doc_id, TRY_CAST(NULLIF(TRIM(BUZEI), '') AS INTEGER) AS line_no,
-    NULLIF(TRIM(BLART), '') AS doc_type, NULLIF(TRIM(SHKZG), '') AS side,
-    CAST(COALESCE(DMBTR, 0) AS DECIMAL(15,2)) AS amount,
-    CASE WHEN regexp_full_match(TRIM(BUDAT), '[0-9]{8}')
-         THEN TRY_STRPTIME(TRIM(BUDAT), '%Y%m%d')::DATE END AS posting_date,
-    CASE WHEN regexp_full_match(TRIM(BLDAT), '[0-9]{8}')
-         THEN TRY_STRPTIME(TRIM(BLDAT), '%Y%m%d')::DATE END AS doc_date,
-    CASE WHEN regexp_full_match(TRIM(VALUT), '[0-9]{8}')
-         THEN TRY_STRPTIME(TRIM(VALUT), '%Y%m%d')::DATE END AS value_date,
-    CASE WHEN regexp_full_match(TRIM(AUGDT), '[0-9]{8}')
-         THEN TRY_STRPTIME(TRIM(AUGDT), '%Y%m%d')::DATE END AS clearing_date,
-    NULLIF(TRIM(AUGBL), '') AS clearing_doc,
-    CASE WHEN TRY_CAST(NULLIF(TRIM(AUGGJ), '') AS INTEGER) <> 0
-         THEN TRY_CAST(NULLIF(TRIM(AUGGJ), '') AS INTEGER) END AS clearing_year,
-    NULLIF(TRIM(ZUONR), '') AS assignment, NULLIF(TRIM(SGTXT), '') AS text,
-    COALESCE(TRIM(XOPVW) = 'X', FALSE) AS open_item_flag, EXTRACTED_AT
-  FROM bank_lines WHERE TRIM(MANDT) = '310'
-)
-SELECT * EXCLUDE (EXTRACTED_AT), clearing_doc IS NOT NULL AS is_cleared FROM b
-QUALIFY ROW_NUMBER() OVER (PARTITION BY company, gl_account, fiscal_year, doc_id, line_no
-                           ORDER BY EXTRACTED_AT DESC) = 1
+SELECT * FROM bank

@@ -59,6 +59,8 @@ COMPANY_CODES = _schema("MANDT BUKRS KUNNR ERDAT AKONT ZTERM ZWELS HBKID LOEVM S
 
 DUNNING_AREAS = _schema("MANDT KUNNR BUKRS MABER MAHNA MAHNS MANSP MADAT")
 
+DUNNING_RUNS = _schema("MANDT LAUFD LAUFI BUKRS KUNNR GJAHR BELNR BUZEI MAHNN DMSHB", {"DMSHB": MONEY_RAW})
+
 EMPLOYEES = _schema("MANDT PERNR SUBTY ENDDA BEGDA BUKRS PERSG ORGEH ENAME")
 
 ROUTE_NAMES = _schema("MANDT SPRAS KVGR1 BEZEI")
@@ -74,6 +76,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "credit_master": CREDIT_MASTER,
     "company_codes": COMPANY_CODES,
     "dunning_areas": DUNNING_AREAS,
+    "dunning_runs": DUNNING_RUNS,
     "employees": EMPLOYEES,
     "route_names": ROUTE_NAMES,
 }

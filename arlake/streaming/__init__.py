@@ -1,6 +1,5 @@
-"""Structured Streaming intake of the cleared-item pulls."""
+"""Structured Streaming intake of ledger pulls."""
 
-from arlake.streaming.intake import (current_lines, deposit_cash, run_deposit_cash_stream,
-                                     run_intake)
+from arlake.streaming.intake import deposit_cash, run_intake
 
-__all__ = ["current_lines", "deposit_cash", "run_deposit_cash_stream", "run_intake"]
+__all__ = ["deposit_cash", "run_intake"]

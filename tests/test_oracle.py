@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from arlake.plans import jobs, loads
+from arlake.plans import jobs, loads, warehouse
 from arlake.plans.oracle import oracle_queries
 from arlake.sources.schemas import RAW_SCHEMAS
 
@@ -48,7 +48,7 @@ def test_job_matches_oracle(spark, tables, name):
     cur = duck.execute(ORACLES[name])
     cols = [d[0] for d in cur.description]
     expected = sorted((tuple(_norm(v) for v in row) for row in cur.fetchall()), key=repr)
-    job = getattr(jobs, name, None) or getattr(loads, name)
+    job = next(getattr(module, name) for module in (jobs, loads, warehouse) if hasattr(module, name))
     df = job(spark, folder)
     assert sorted(df.columns) == sorted(cols)
     got = sorted((tuple(_norm(v) for v in row) for row in df.select(*cols).collect()), key=repr)

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from arlake.functions.columns import latest_per_key
+from arlake.plans import jobs
+from arlake.plans.store import Store
 from arlake.session import work_dir
 from arlake.sources.extract import read_raw
 from arlake.streaming import intake
@@ -22,20 +24,21 @@ def test_restart_takes_in_only_what_arrived_since(spark, sf001):
     # Two deliveries of several files each: the second arrives after the first run has ended.
     source, late = f"{run}/source", F.col("EXTRACTED_AT") >= "2025-01-01"
     raw.where(~late).repartition(3).write.parquet(source)
-    intake.run_intake(spark, source, f"{run}/a/state", f"{run}/a/ck", max_files=1)
-    partial = intake.current_lines(spark, f"{run}/a/state").count()
+    partial = intake.run_intake(spark, source, f"{run}/a", max_files=1).count()
     raw.where(late).repartition(3).write.mode("append").parquet(source)
-    intake.run_intake(spark, source, f"{run}/a/state", f"{run}/a/ck", max_files=1)
-    restarted = intake.current_lines(spark, f"{run}/a/state")
-
-    intake.run_intake(spark, source, f"{run}/b/state", f"{run}/b/ck", max_files=2)
-    straight = intake.current_lines(spark, f"{run}/b/state")
+    restarted = intake.run_intake(spark, source, f"{run}/a", max_files=1)
+    straight = intake.run_intake(spark, source, f"{run}/b", max_files=2)
 
     batch = latest_per_key(raw.where(F.trim("MANDT") == "310"), KEY)
     assert partial < batch.count()
     assert _rows(restarted) == _rows(straight)
     assert _rows(restarted) == _rows(batch)
+    assert _rows(intake.deposit_cash(restarted)) == _rows(intake.deposit_cash(batch))
+
 
-    cash_a = intake.deposit_cash(restarted)
-    cash_b = intake.deposit_cash(batch)
-    assert _rows(cash_a) == _rows(cash_b)
+def test_a_second_call_with_the_same_folder_takes_in_nothing_twice(spark, sf001):
+    folder = f"{work_dir(spark)}/stream-test-{uuid.uuid4().hex}"
+    first = _rows(jobs.cleared_items_stream_intake(spark, sf001, folder=folder))
+    parts = Store(spark, f"{folder}/state").parts("cleared_lines")
+    assert _rows(jobs.cleared_items_stream_intake(spark, sf001, folder=folder)) == first
+    assert Store(spark, f"{folder}/state").parts("cleared_lines") == parts
