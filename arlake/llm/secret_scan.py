@@ -1,7 +1,7 @@
-"""Secrets in texts, judged by how many owners share them.
+"""Secrets in texts, judged by how many owners and repositories share them.
 
 A credential that lives in one owner's documents looks live; one that many
-owners copied is an example from a manual. Both are reported, only the live
+owners copied, or that lies in many repositories, is an example from a manual. Both are reported, only the live
 ones are removed.
 """
 
@@ -23,6 +23,8 @@ from arlake.session import stored
 
 #: A value seen with so many owners is an example that people copy.
 EXAMPLE_OWNERS = 3
+#: The same for repositories, since one owner may have several that use a live credential.
+EXAMPLE_REPOSITORIES = 10
 #: Bits of entropy for each character that a long value without a name or prefix has at least if it is live.
 LIVE_ENTROPY = 2.8
 MASK = "[removed]"
@@ -35,6 +37,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
+_PLACE = ["doc_id", "text_key", "owner", "repository"]
 _SPANS = "array<struct<kind:string,start:int,end:int,secret:bigint,strong:boolean>>"
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("secret", pa.int64()), ("strong", pa.bool_())])
 
@@ -87,25 +90,31 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [find_candidates(text.as_py() or "") for text in batch["text"]]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], batch["owner"], pa.array(spans, pa.list_(_SPAN_TYPE))],
-            ["doc_id", "text_key", "owner", "spans"])
+            [*(batch[name] for name in _PLACE), pa.array(spans, pa.list_(_SPAN_TYPE))], [*_PLACE, "spans"])
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", repository: str | None = None) -> DataFrame:
     """Per document: doc_id, text_key and spans with kind, start, end (code points) and live.
 
-    A span is live if fewer than three owners have its value; hex runs and
-    strings of kind ``other`` must also look random. Those of kind ``other``
+    A span is live if fewer than three owners and fewer than ten repositories
+    have its value; hex runs and strings of kind ``other`` must also look
+    random. Without a column of repositories each owner has one. Those of kind ``other``
     are listed only when live. NULL and empty texts have no spans. Rows without an owner count as one owner. Each row
     gets a row; columns other than doc_id, text and the owner are not read.
     """
-    read = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"), F.col(owner).cast("string").alias("owner"))
+    read = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"), F.col(owner).cast("string").alias("owner"),
+                       F.col(repository or owner).cast("string").alias("repository"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scanned = stored(read.mapInArrow(_scan, f"doc_id {id_type}, text_key bigint, owner string, spans {_SPANS}"), "secret-candidates")
-
-    found = scanned.select("doc_id", "text_key", "owner", F.explode("spans").alias("span")).select("*", F.col("span.secret").alias("secret"))
-    owners = stored(found.groupBy("secret", "owner").agg(F.count("*").alias("uses")).groupBy("secret").agg(F.count("*").alias("owners")), "secret-owners")
-    judged = found.join(owners, "secret").withColumn("live", F.col("span.strong") & (F.col("owners") < EXAMPLE_OWNERS)).where(
+    scanned = stored(read.mapInArrow(_scan, f"doc_id {id_type}, text_key bigint, owner string, repository string, spans {_SPANS}"), "secret-candidates")
+
+    found = scanned.select(*_PLACE, F.explode("spans").alias("span")).select("*", F.col("span.secret").alias("secret"))
+    # Only values that many share are listed, so a value that a third of all documents hold is joined where its rows lie.
+    places = found.groupBy("secret", "owner", "repository").agg(F.count("*").alias("uses"))
+    by_owner = places.groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
+    examples = stored(by_owner.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+                      .where((F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES))
+                      .select("secret", F.lit(True).alias("shared")), "shared-secrets")
+    judged = found.join(examples, "secret", "left").withColumn("live", F.col("span.strong") & F.col("shared").isNull()).where(
         (F.col("span.kind") != "other") | F.col("live"))
     order = F.element_at(F.create_map(*(F.lit(x) for i, kind in enumerate((*BASE_KINDS, "other")) for x in (kind, i))), F.col("span.kind"))
     listed = judged.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.array_sort(F.collect_set(
@@ -147,13 +156,13 @@ def _masked(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([_mask(t, s) if t and s else t for t, s in zip(text.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
 
 
-def mask_live_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
+def mask_live_secrets(docs: DataFrame, owner: str = "source", repository: str | None = None) -> DataFrame:
     """All documents, with every live secret in their texts replaced by a mark; columns stay as they came.
 
     Only documents with a live secret, and a few others, are shuffled.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    live = stored(scan_secrets(docs, owner).select(
+    live = stored(scan_secrets(docs, owner, repository).select(
         row_name(F.col("text_key"), id_type).alias("name"), F.filter("spans", lambda s: s.live).alias("live")).where(
         F.size("live") > 0).dropDuplicates(["name"]), "live-secrets")
     rows = docs.select(F.struct("*").alias("row"), row_name(text_key(F.col("text")), id_type).alias("name"))

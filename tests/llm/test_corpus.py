@@ -209,6 +209,15 @@ def test_secrets_of_one_owner_are_live_and_widely_copied_ones_are_not(spark):
     assert "q8Zt" not in masked[0] and masked[2] == shared and masked[4] is None
 
 
+def test_a_key_in_many_repositories_is_an_example(spark):
+    """The key is made up for this test."""
+    docs = spark.createDataFrame([(i, "password: letmeinletmein", "a", f"r{i % n}") for n in (9, 10) for i in range(20)], "doc_id long, text string, source string, repo string")
+    few, many = docs.where("repo <> 'r9'"), docs
+    assert few.select("repo").distinct().count() == 9
+    for rows, live in ((few, True), (many, False)):
+        assert {span.live for row in secret_scan.scan_secrets(rows, repository="repo").collect() for span in row.spans} == {live}
+
+
 def test_plain_passwords_and_short_random_keys_of_one_owner_are_masked(spark):
     """The passwords and keys are made up for this test."""
     values = ["password: letmeinletmein", "token=correcthorse", "AKIA" + "A1" * 8, "key 0a0a1b1b2c2c0a1b", "zeros 0000000000000000"]
