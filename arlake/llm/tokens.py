@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from arlake.llm.words import Bytes, hash_spans, mix
 
 END_ID = 1
-_KEPT_WORDS = 2_000_000
+_KEPT_WORDS = 750_000
 _WIDE_SPACE = re.compile("[\\s\x00][\\s\x00]|^\\s|\\s$")
 
 _BYTE = np.arange(256)
