@@ -187,3 +187,20 @@ def key_violations(payments: DataFrame, invoices: DataFrame, bridge: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def differences_by_month(stored: DataFrame, current: DataFrame, key: list[str], day: str) -> DataFrame:
+    """Lines added, removed and changed between two states of a table, for each month of ``day``.
+
+    A line is known by its key within its month, so one that moved to another
+    month is removed from one and added to the other. Rows are compared by
+    hash, which includes where a row has NULLs.
+    """
+    values = [name for name in current.columns if name not in key]
+    row = F.xxhash64(*values, *(F.col(name).isNull() for name in values))
+    sides = [rows.select(F.trunc(day, "month").alias("month"), *key, row.alias(name)) for name, rows in (("old", stored), ("new", current))]
+    lines = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("month", *key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    found = lines.groupBy("month").agg(
+        F.count("old").alias("stored_lines"), F.count("new").alias("current_lines"), F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(F.col("new").isNull()).alias("removed"), F.count_if(F.coalesce(F.col("old") != F.col("new"), F.lit(False))).alias("changed"))
+    return found.withColumn("rewritten", F.col("added") + F.col("removed") + F.col("changed") > 0)

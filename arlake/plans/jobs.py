@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arlake.operators import application as app
-from arlake.operators import ageing, cleanse, exposure, forecast as fc, maintain, marts, quality, reports, statements
+from arlake.operators import (ageing, cleanse, credit_risk, exposure, forecast as fc, maintain, marts, quality, reports, settlement,
+                              statements)
 from arlake.operators import dimensions as dims
 from arlake.plans.budget import Budget
 from arlake.plans.context import Ledger, add_months
@@ -702,3 +703,44 @@ def dunning_effectiveness(spark, base, as_of: dt.date | None = None) -> DataFram
     """Dunned amounts and what of them was paid within 30 days, per dunning level and month."""
     L = _ledger(spark, base)
     return statements.dunning_effectiveness(cleanse.clean_dunning_runs(L.raw.dunning_runs, L.rules), L.invoice_facts, as_of or L.as_of)
+
+
+# ------------------------------------------------------------------ settlement and credit risk
+
+def invoice_settlement(spark, base) -> DataFrame:
+    """How each cleared invoice was settled, and the date from which to count its days to pay."""
+    L = _ledger(spark, base)
+    return settlement.invoice_settlement(L.invoice_facts, L.bridge, cleanse.evict_reopened(L.cleared, L.open_items))
+
+
+def settlement_sets(spark, base) -> DataFrame:
+    """The set of payments and invoices to which each cleared payment belongs, through chains and batches."""
+    L = _ledger(spark, base)
+    return settlement.settlement_sets(L.payments, L.invoices, L.cleared)
+
+
+def bank_reconciliation(spark, base) -> DataFrame:
+    """Money on the bank accounts against counted payments, for each payment document."""
+    L = _ledger(spark, base)
+    lines = cleanse.evict_reopened(L.cleared, L.open_items).unionByName(L.open_items, allowMissingColumns=True)
+    return settlement.bank_reconciliation(L.bank, L.all_payments, lines, L.accounts, L.customer_types, L.scope, L.rules)
+
+
+def unpaid_curve(spark, base, as_of: dt.date | None = None, exclude_platforms: bool = True) -> DataFrame:
+    """Share of invoiced money still unpaid by days since the due date, for each channel."""
+    L = _ledger(spark, base)
+    return credit_risk.unpaid_curve(L.invoice_facts, L.customer_types, L.commercial_history, as_of or L.as_of, exclude_platforms)
+
+
+def credit_limit_breaches(spark, base, first_day: dt.date | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Periods in which a customer owed more than today's credit limit."""
+    L = _ledger(spark, base)
+    return credit_risk.credit_limit_breaches(L.open_items, cleanse.evict_reopened(L.cleared, L.open_items), L.credit, first_day or L.history_start, as_of or L.as_of)
+
+
+def customer_360(spark, base, as_of: dt.date | None = None) -> DataFrame:
+    """One row for each customer: balance, limit, cash, payment behaviour and money not yet applied."""
+    L = _ledger(spark, base)
+    as_of = as_of or L.as_of
+    return credit_risk.customer_360(L.customer_types, L.representative, _snapshot(spark, base, as_of), L.credit_profile, L.all_payments,
+                                    L.unapplied, L.invoice_facts, as_of)

@@ -18,7 +18,7 @@ from arlake.operators import application as app
 from arlake.operators import cleanse, dimensions as dims, forecast as fc, maintain, marts, quality
 from arlake.plans.budget import Budget
 from arlake.plans.context import Ledger, add_months
-from arlake.plans.store import Store
+from arlake.plans.store import Store, month_of
 from arlake.sources.schemas import RAW_SCHEMAS
 
 MASTER_TABLES = ["customer_master", "sales_areas", "partner_roles", "credit_master",
@@ -97,7 +97,8 @@ def cleansed_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
                    "ref_doc", "ref_year", "ref_line", "amount", "due_date", "term_days",
                    "dunning_level"]
         state = maintain.window_upsert(stored, window, cleanse.LINE_KEY, mutable)
-    _write(log, store, "cleared_items", cleanse.evict_reopened(state, L.open_items))
+    current = cleanse.evict_reopened(state, L.open_items)
+    log.step("write cleared_items", lambda: store.write_parts("cleared_items", current, month_of("clearing_date")).count())
 
 
 def cleansed_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
@@ -108,31 +109,6 @@ def cleansed_daily_load(spark: SparkSession, base: str, store: Store | None = No
     return _summary(spark, log)
 
 
-def cleared_history_backfill(spark: SparkSession, base: str, start: dt.date | None = None,
-                             window_start: dt.date | None = None,
-                             store: Store | None = None) -> DataFrame:
-    """Reload cleansed cleared items year by year up to the daily window, reconciling each year."""
-    L = Ledger.of(spark, base)
-    store = store or Store.fresh(spark, "silver")
-    start = start or L.history_start
-    stop = window_start or L.window_start
-    with _run(store, "cleared_history_backfill") as log:
-        clean = cleanse.evict_reopened(L.cleared, L.open_items)
-        recon = quality.reconcile_layers(L.raw.cleared_lines, L.cleared, L.rules)
-        period = start
-        while period < stop:
-            end = min(dt.date(period.year + 1, 1, 1), stop)
-            state = maintain.replace_period(store.read("cleared_items"), clean, period, end)
-            _write(log, store, "cleared_items", state)
-            mismatched = recon.where((F.col("period") >= f"{period:%Y%m}")
-                                     & (F.col("period") < f"{end:%Y%m}")
-                                     & (F.col("verdict") != "OK"))
-            log.step(f"reconcile {period:%Y}", mismatched.count)
-            period = end
-    out = store.read("cleared_items")
-    return out if out is not None else clean.limit(0)
-
-
 # ------------------------------------------------------------------ dimensions
 
 def dimensions_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:

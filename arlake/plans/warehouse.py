@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arlake.functions.columns import customer_id, int_of, latest_per_key, text, ymd_date
+from arlake.operators import application as app
 from arlake.operators import cleanse, maintain, quality, reports
 from arlake.operators import dimensions as dims
 from arlake.plans.context import Ledger
@@ -202,3 +203,115 @@ def header_and_bank_backfill(spark: SparkSession, base: str, first_year: int = 2
                     table, clean.where(F.year("posting_date") == year), month_of("posting_date"), months).where(F.year("posting_date") == year).count())
     return reduce(DataFrame.union, (reconcile_posting_years(
         newest_rows(getattr(ledger.raw, table), table, ledger.rules), store.read(table), table, first_year, last_year) for table in ("doc_headers", "bank_lines")))
+
+
+def _month_names(start: dt.date, end: dt.date) -> list[str]:
+    """The parts that hold the days from ``start`` to before ``end``."""
+    last = end - dt.timedelta(days=1)
+    return [f"{i // 12}-{i % 12 + 1:02d}" for i in range(start.year * 12 + start.month - 1, last.year * 12 + last.month)]
+
+
+def reload_period(store: Store, table: str, rows: DataFrame, day: Column, start: dt.date, end: dt.date) -> int:
+    """Replace the days from ``start`` to before ``end`` of a table stored by month; returns the rows written for them.
+
+    Only these days' months are written. Days of the first and last month that
+    lie outside keep their stored rows.
+    """
+    months = _month_names(start, end)
+    inside = (day >= F.lit(start)) & (day < F.lit(end))
+    new = rows.where(inside)
+    known = store.read(table, months)
+    if known is not None:
+        new = new.unionByName(known.where(~inside))
+    store.write_parts(table, new, month_of(day), months)
+    return store.read(table, months).where(inside).count()
+
+
+def cleared_history_backfill(spark: SparkSession, base: str, start: dt.date | None = None, window_start: dt.date | None = None,
+                             store: Store | None = None) -> DataFrame:
+    """Reload raw and cleansed cleared items, headers and bank lines year by year up to the daily window.
+
+    Each year's layers are reconciled in the run log. The daily merge owns the
+    days from ``window_start`` on, which stay as they are. Returns the
+    cleansed cleared items of the reloaded days.
+    """
+    ledger = Ledger.of(spark, base)
+    store = store or Store.fresh(spark, "history")
+    start, stop = start or ledger.history_start, window_start or ledger.window_start
+    cleansed = {"cleared_lines": ("cleared_items", cleanse.evict_reopened(ledger.cleared, ledger.open_items), "clearing_date"),
+                "doc_headers": ("doc_headers", ledger.headers, "posting_date"), "bank_lines": ("bank_lines", ledger.bank, "posting_date")}
+    layers = []
+    for raw, column in MONTH_COLUMN.items():
+        table, rows, day = cleansed[raw]
+        newest = stored(newest_rows(getattr(ledger.raw, raw), raw, ledger.rules), "newest-rows")  # read for each year
+        layers += [(f"raw_{raw}", newest, ymd_date(column)), (table, stored(rows, "cleansed-rows"), F.col(day))]
+    with _run(store, "cleared_history_backfill") as log:
+        verdicts = stored(quality.reconcile_layers(ledger.raw.cleared_lines, ledger.cleared, ledger.rules), "reconciled-months")
+        period = start
+        while period < stop:
+            end = min(dt.date(period.year + 1, 1, 1), stop)
+            for table, rows, day in layers:
+                log.step(f"{table} {period:%Y}", lambda table=table, rows=rows, day=day, period=period, end=end: reload_period(store, table, rows, day, period, end))
+            months = [name.replace("-", "") for name in _month_names(period, end)]
+            log.step(f"mismatched months {period:%Y}", verdicts.where(F.col("period").isin(months) & (F.col("verdict") != "OK")).count)
+            period = end
+    items = store.read("cleared_items")
+    items = cleansed["cleared_lines"][1].limit(0) if items is None else items
+    return items.where((F.col("clearing_date") >= F.lit(start)) & (F.col("clearing_date") < F.lit(stop)))
+
+
+def missed_history_repair(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Bring the stored history of cleared items to what all pulls together say; returns the differences by clearing month.
+
+    A daily load takes in a window of clearing dates, so a line that is pulled
+    late, or cleared anew with an old date, can be missed. Only months that
+    differ are written, and they are published together. A store without
+    history first gets what the daily loads would have left there.
+    """
+    ledger = Ledger.of(spark, base)
+    store = store or Store.fresh(spark, "history")
+    by_month = month_of("clearing_date")
+    if store.read("cleared_history") is None:
+        store.write_parts("cleared_history", cleanse.clean_cleared_items(maintain.replay_cleared_pulls(ledger.raw.cleared_lines), rules=ledger.rules), by_month)
+    with _run(store, "missed_history_repair") as log:
+        found = stored(quality.differences_by_month(store.read("cleared_history"), ledger.cleared, cleanse.LINE_KEY, "clearing_date"), "history-differences")
+        months = [row[0] for row in found.where("rewritten").select(month_of("month")).collect()]  # one row for each month
+        if months:
+            log.step("rewrite cleared_history", lambda: store.write_parts(
+                "cleared_history", ledger.cleared.where(by_month.isin(months)), by_month, months).where(by_month.isin(months)).count())
+    return found
+
+
+def _links_before(ledger: Ledger, day: dt.date) -> DataFrame:
+    """The links that the pulls of cleared items before a day gave, all other extracts being as they are."""
+    before = Ledger(ledger.spark, ledger.base, ledger.rules)
+    before.raw.cleared_lines = ledger.raw.cleared_lines.where(F.col("EXTRACTED_AT") < F.lit(day))
+    for name in ("as_of", "open_items", "headers", "bank", "customers", "credit", "accounts", "customer_types", "commercial_history", "credit_history", "scope"):
+        before.__dict__[name] = getattr(ledger, name)
+    return before.bridge
+
+
+def link_window_restate(spark: SparkSession, base: str, start: dt.date | None = None, end: dt.date | None = None, store: Store | None = None) -> DataFrame:
+    """The stored payment-invoice links after restating those of a clearing window by payment.
+
+    A payment that was cleared anew in the window, or is open again, loses all
+    its old links, whatever their date. Only the window's payments are linked,
+    and only months with other links than before are written. A store without
+    links first gets those from before the window.
+    """
+    ledger = Ledger.of(spark, base)
+    store = store or Store.fresh(spark, "links")
+    start, end = start or ledger.window_start, end or ledger.as_of + dt.timedelta(days=1)
+    by_month = month_of("clearing_date")
+    if store.read("links") is None:
+        store.write_parts("links", _links_before(ledger, start), by_month)
+    with _run(store, "link_window_restate") as log:
+        payment = ["company", "fiscal_year", "doc_id", "line_no"]
+        arriving = ledger.net_payments(start, end)
+        # Lines of two customers may share a payment key, and then only one of them keeps a link.
+        same_key = ledger.payments.join(arriving.select(*payment), payment, "left_semi")
+        links = app.bridge(*ledger.links(same_key)).where((F.col("clearing_date") >= F.lit(start)) & (F.col("clearing_date") < F.lit(end)))
+        moved = arriving.select(*payment).union(ledger.open_payments.select(*payment))
+        state = stored(maintain.restate_links(store.read("links"), links, moved, start, end), "restated-links")
+        log.step("restate links", lambda: store.write_changed_parts("links", state, by_month).count())
+    return store.read("links").select(*app.BRIDGE_COLUMNS)
