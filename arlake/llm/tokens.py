@@ -97,7 +97,7 @@ class TextEncoder:
         return flagged
 
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, lead: np.ndarray, keys: np.ndarray) -> None:
-        """Encode new words many at a time; where a word began in the joined text tells its ids."""
+        """Encode new words, many in one text; where a word began in the joined text tells its ids."""
         near = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
         new = np.flatnonzero(self._keys[near] != keys) if len(self._keys) else np.arange(len(keys))
         if not len(new):
@@ -107,8 +107,9 @@ class TextEncoder:
             start[new].tolist(), end[new].tolist(), (lead[new] == 0x20).tolist(), strict=True)]
         groups = [words[i:i + 512] for i in range(0, len(words), 512)]
         ids, first, last, done = [], [], [], len(self._known)
-        for i, encoding in enumerate(self._tokenizer.encode_batch(["".join(group) for group in groups], add_special_tokens=False)):
-            begins = np.cumsum([0, *map(len, groups[i])])
+        for i, group in enumerate(groups):  # one at a time: an encoding takes far more memory than its ids
+            encoding = self._tokenizer.encode("".join(group), add_special_tokens=False)
+            begins = np.cumsum([0, *map(len, group)])
             token_begins = np.fromiter((begin for begin, _ in encoding.offsets), np.int64, len(encoding))
             # A word at the start of a text was given a line break, whose ids it does not keep.
             first.append(done + np.searchsorted(token_begins, begins[:-1] + (lead[new[512 * i:512 * i + 512]] == 0)))
