@@ -3,7 +3,7 @@
 Both supported tokenizers split a text at white space before anything else, so
 a text's ids are those of its words, one after the other. Words recur, so their
 ids are kept in a bounded table by the hash of the word, and only new words are
-encoded.
+encoded. A full table keeps the words that were met again since they came in.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from arlake.llm.words import Bytes, hash_spans, mix
 
 END_ID = 1
-_KEPT_WORDS = 750_000
+_KEPT_WORDS = 500_000
 _WIDE_SPACE = re.compile("[\\s\x00][\\s\x00]|^\\s|\\s$")
 
 _BYTE = np.arange(256)
@@ -41,14 +41,24 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        self._keys, self._first, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._met_again = np.zeros(0, bool)
+        self._known = np.array([END_ID], np.uint32)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _forget(self) -> None:
-        self._keys, self._first, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._known = np.array([END_ID], np.uint32)
+        """Drop the words that were not met again, or all if the others fill half the table."""
+        kept = np.flatnonzero(self._met_again)
+        if len(kept) > _KEPT_WORDS // 2:
+            kept = kept[:0]
+        count = self._count[kept]
+        ends = np.cumsum(count)
+        source = np.repeat(self._first[kept] - ends + count, count) + np.arange(count.sum())
+        self._known = np.concatenate([self._known[:1], self._known[source]])
+        self._keys, self._first, self._count = self._keys[kept], 1 + ends - count, count
+        self._met_again = np.zeros(len(kept), bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (one more entry at the end); NULL has END_ID alone.
@@ -98,8 +108,12 @@ class TextEncoder:
 
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, lead: np.ndarray, keys: np.ndarray) -> None:
         """Encode new words, many in one text; where a word began in the joined text tells its ids."""
-        near = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
-        new = np.flatnonzero(self._keys[near] != keys) if len(self._keys) else np.arange(len(keys))
+        place = np.searchsorted(self._keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = place < len(self._keys)
+        known[inside] = self._keys[place[inside]] == keys[inside]
+        self._met_again[place[known]] = True
+        new = np.flatnonzero(~known)
         if not len(new):
             return
         content = data.tobytes()
@@ -117,12 +131,11 @@ class TextEncoder:
             ids.append(np.array(encoding.ids, np.uint32))
             done += len(ids[-1])
         self._known = np.concatenate([self._known, *ids])
-        every = np.concatenate([self._keys, keys[new]])
-        order = np.argsort(every)
-        begin, end = np.concatenate(first), np.concatenate(last)
-        self._keys = every[order]
-        self._first = np.concatenate([self._first, begin])[order]
-        self._count = np.concatenate([self._count, end - begin])[order]
+        place, begin, end = place[new], np.concatenate(first), np.concatenate(last)
+        self._keys = np.insert(self._keys, place, keys[new])
+        self._first = np.insert(self._first, place, begin)
+        self._count = np.insert(self._count, place, end - begin)
+        self._met_again = np.insert(self._met_again, place, False)
 
 
 @lru_cache(maxsize=1)

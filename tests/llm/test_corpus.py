@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arlake.llm import (decontamination, language, near_duplicates, packing, preferences, repetition,
-                        secret_scan, sharding, token_files, weak_labels)
+                        secret_scan, sharding, token_files, tokens, weak_labels)
 from arlake.llm.tokens import TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string, kept string"
@@ -238,6 +238,18 @@ def test_ids_equal_those_of_the_tokenizer(name):
         assert ids[first[i]:first[i + 1]].tolist() == [*expected.ids, 1]
 
 
+@pytest.mark.parametrize("kept", [1, 60, 400])
+def test_ids_stay_right_when_the_table_of_words_is_full(kept, monkeypatch):
+    monkeypatch.setattr(tokens, "_KEPT_WORDS", kept)
+    name = tokenizer_file("byte_bpe_50k.json")
+    plain, encoder = Tokenizer.from_file(name), TextEncoder(name)
+    for seed in range(12):
+        texts = [prose(25, 7 * seed), None, prose(3, 1), " ".join(WORDS[:20]), ""]
+        ids, first = encoder.encode(pa.array(texts))
+        for i, text in enumerate(texts):
+            assert ids[first[i]:first[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_token_files_give_back_every_id(spark, odd, tmp_path):
     ids = RANDOM.integers(0, 1 << 20, 3000).astype(np.uint32)
     codes = token_files.encode_ids(ids)
