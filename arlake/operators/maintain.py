@@ -116,6 +116,17 @@ def split_refresh(current: DataFrame, raw_bank: DataFrame, window_start: dt.date
     return never.unionByName(still_open.select(*cols))
 
 
+# Cleared bank lines: columns a later pull may change.
+BANK_CLEARED_MUTABLE = ["AUGDT", "AUGBL", "AUGGJ", "ZUONR", "SGTXT", "EXTRACTED_AT"]
+
+
+def cleared_bank_lines(raw_bank: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cleared lines of open-item accounts at their latest pull: what :func:`bank_split_refresh` leaves out."""
+    b = latest_per_key(raw_bank.where(F.trim("MANDT") == rules.client), RAW_KEYS["bank_lines"])
+    cleared = (F.trim("XOPVW") == "X") & (F.trim("AUGBL") != "")
+    return b.where(cleared).select(*RAW_SCHEMAS["bank_lines"].fieldNames())
+
+
 def backfill_missing_years(stored: DataFrame | None, clean: DataFrame, years: list[int]) -> DataFrame:
     """Add whole clearing years the store lacks; a year with any stored row is skipped."""
     year = F.year("clearing_date")

@@ -11,18 +11,20 @@ import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arlake.functions.columns import latest_per_key, ymd_date
 from arlake.operators import application as app
 from arlake.operators import cleanse, dimensions as dims, forecast as fc, maintain, marts, quality
 from arlake.plans.budget import Budget
 from arlake.plans.context import Ledger, add_months
-from arlake.plans.store import Store, month_of
-from arlake.sources.schemas import RAW_SCHEMAS
+from arlake.plans.store import Store, merge_window, month_of
+from arlake.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 
 MASTER_TABLES = ["customer_master", "sales_areas", "partner_roles", "credit_master",
                  "company_codes", "dunning_areas", "employees", "route_names"]
+HEADER_KEY = ["MANDT", "BUKRS", "BELNR", "GJAHR"]
 
 
 def _write(log: maintain.RunLog, store: Store, table: str, df: DataFrame,
@@ -54,24 +56,40 @@ def _summary(spark: SparkSession, log: maintain.RunLog) -> DataFrame:
 
 # ------------------------------------------------------------------ raw layer
 
+def _merge(log: maintain.RunLog, store: Store, table: str, arriving: DataFrame, keys: list[str], mutable: list[str], day: Column) -> None:
+    log.step(f"write {table}", lambda: merge_window(store, table, arriving, keys, mutable, month_of(day)).count())
+
+
 def raw_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
-    raw = L.raw
+    """Replace masters and open lines; merge the other extracts into what is stored, by month.
+
+    An empty store takes the whole history. Later runs take the pulls of
+    cleared lines since the last one, headers posted and bank lines cleared
+    since the window began. Stored rows that no longer arrive stay. A bank line
+    that is opened again is in both bank tables; the newer row counts.
+    """
+    raw, start = L.raw, F.lit(L.window_start.strftime("%Y%m%d"))
     for name in MASTER_TABLES + ["open_lines"]:
         _write(log, store, name, maintain.full_refresh(getattr(raw, name), RAW_SCHEMAS[name]))
-    _write(log, store, "cleared_lines", maintain.replay_cleared_pulls(raw.cleared_lines))
-    stored_headers = store.read("doc_headers")
-    headers = raw.doc_headers
-    if stored_headers is not None:  # an empty store takes the whole history
-        headers = headers.where(F.col("BUDAT") >= F.lit(L.window_start.strftime("%Y%m%d")))
-    latest = maintain.latest_per_key(headers, ["MANDT", "BUKRS", "BELNR", "GJAHR"])
-    next_headers = latest if stored_headers is None else maintain.window_upsert(
-        stored_headers, latest, ["MANDT", "BUKRS", "BELNR", "GJAHR"],
-        ["STBLG", "STJAH", "STGRD", "XREVERSAL", "EXTRACTED_AT"])
-    _write(log, store, "doc_headers", next_headers)
+
+    pulls, known = raw.cleared_lines, store.read("cleared_lines")
+    last = None if known is None else known.agg(F.max("EXTRACTED_AT")).first()[0]
+    if last is not None:
+        pulls = pulls.where(F.col("EXTRACTED_AT") > F.lit(last).cast("timestamp_ntz"))
+    _merge(log, store, "cleared_lines", maintain.replay_cleared_pulls(pulls), RAW_KEYS["cleared_lines"], maintain.CLEARED_MUTABLE, ymd_date("AUGDT"))
+
+    headers = raw.doc_headers if store.read("doc_headers") is None else raw.doc_headers.where(F.col("BUDAT") >= start)
+    _merge(log, store, "doc_headers", latest_per_key(headers, HEADER_KEY), HEADER_KEY,
+           ["STBLG", "STJAH", "STGRD", "XREVERSAL", "EXTRACTED_AT"], ymd_date("BUDAT"))
+
     stored_bank = store.read("bank_open")
     bank = (maintain.bank_split_refresh(raw.bank_lines, L.rules) if stored_bank is None
             else maintain.split_refresh(stored_bank, raw.bank_lines, L.window_start, L.rules))
     _write(log, store, "bank_open", bank)
+    cleared = maintain.cleared_bank_lines(raw.bank_lines, L.rules)
+    if store.read("bank_cleared") is not None:
+        cleared = cleared.where(F.col("AUGDT") >= start)
+    _merge(log, store, "bank_cleared", cleared, RAW_KEYS["bank_lines"], maintain.BANK_CLEARED_MUTABLE, ymd_date("AUGDT"))
 
 
 def raw_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
@@ -86,8 +104,15 @@ def raw_daily_load(spark: SparkSession, base: str, store: Store | None = None) -
 
 def cleansed_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
     for name in ["customers", "partner_roles", "credit", "sales_areas", "company_codes",
-                 "dunning", "employees", "open_items", "headers", "bank"]:
+                 "dunning", "employees", "open_items"]:
         _write(log, store, name, getattr(L, name))
+    start = F.lit(L.window_start)
+    headers = L.headers if store.read("headers") is None else L.headers.where(F.col("posting_date") >= start)
+    _merge(log, store, "headers", headers, ["company", "fiscal_year", "doc_id"],
+           ["reversal_doc", "reversal_year", "reversal_reason", "reversal_indicator", "header_text"], F.col("posting_date"))
+    bank = L.bank if store.read("bank") is None else L.bank.where((F.col("posting_date") >= start) | (F.col("clearing_date") >= start))
+    _merge(log, store, "bank", bank, ["company", "gl_account", "fiscal_year", "doc_id", "line_no"],
+           ["clearing_date", "clearing_doc", "clearing_year", "is_cleared", "assignment", "text"], F.col("posting_date"))
     window = cleanse.clean_cleared_items(L.raw.cleared_lines, L.window_start, L.rules)
     stored = store.read("cleared_items")
     if stored is None:
@@ -102,7 +127,7 @@ def cleansed_load(L: Ledger, store: Store, log: maintain.RunLog) -> None:
 
 
 def cleansed_daily_load(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
-    """Cleansed layer: typed tables, cleared items merged on the window, reopened lines evicted."""
+    """Cleansed layer: typed tables; cleared items, headers and bank lines merged on the window; reopened lines evicted."""
     store = store or Store.fresh(spark, "silver")
     with _run(store, "cleansed_daily_load") as log:
         cleansed_load(Ledger.of(spark, base), store, log)

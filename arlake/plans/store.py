@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arlake.operators.maintain import window_upsert
 from arlake.session import stored, work_dir
 
 #: Part of rows whose part is NULL.
@@ -184,3 +185,19 @@ def merge_newer(store: Store, table: str, arriving: DataFrame, part: Column) ->
         kept = store.read(table, touched).join(fresh.select("line_id"), "line_id", "left_anti")
         store.write_parts(table, kept.unionByName(fresh.drop("stored_at", "stored_part")), part, touched)
     return touched
+
+
+def merge_window(store: Store, table: str, arriving: DataFrame, keys: list[str], mutable: list[str], part: Column) -> DataFrame:
+    """Merge arriving rows, one for each key, into a table of parts as :func:`window_upsert` does.
+
+    Only the parts in which these rows lie, before or after, are read whole and written.
+    """
+    known = store.read(table)
+    if known is None:
+        return store.write_parts(table, arriving, part)
+    arriving = stored(arriving, "arriving-rows")
+    before = known.join(arriving.select(*keys), keys, "left_semi").select(part)
+    touched = {row[0] for row in arriving.select(part).union(before).distinct().collect()}  # one value for each part
+    if not touched:
+        return known
+    return store.write_parts(table, window_upsert(store.read(table, touched), arriving.select(*known.columns), keys, mutable), part, touched)

@@ -5,10 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from arlake.functions.columns import latest_per_key
 from arlake.plans import jobs, loads
 from arlake.plans.context import Ledger
-from arlake.plans.store import Store
+from arlake.plans.store import Store, merge_window, month_of
 from arlake.operators import maintain
+from arlake.sources.schemas import RAW_KEYS
+from tests.builders import D
 
 
 def _rows(df):
@@ -23,9 +26,12 @@ def test_raw_load_round_trip_and_rerun(spark, sf001):
     assert _rows(store.read("open_lines")) == _rows(L.raw.open_lines)
     assert _rows(store.read("cleared_lines")) == _rows(maintain.replay_cleared_pulls(
         L.raw.cleared_lines))
-    first_bank = _rows(store.read("bank_open"))
+    first = {t: _rows(store.read(t)) for t in ("bank_open", "bank_cleared", "doc_headers", "cleared_lines")}
+    newest = latest_per_key(L.raw.bank_lines.where(F.trim("MANDT") == L.rules.client), RAW_KEYS["bank_lines"])
+    assert len(first["bank_cleared"]) > 0 and sorted(first["bank_open"] + first["bank_cleared"], key=repr) == _rows(newest)
+    old = store.parts("cleared_lines")
     loads.raw_daily_load(spark, sf001, store)
-    assert _rows(store.read("bank_open")) == first_bank
+    assert {t: _rows(store.read(t)) for t in first} == first and store.parts("cleared_lines") == old
     assert _rows(store.read("open_lines")) == _rows(L.raw.open_lines)
 
 
@@ -35,8 +41,30 @@ def test_cleansed_load_matches_jobs_and_is_idempotent(spark, sf001):
     evicted = _rows(jobs.evict_reopened(spark, sf001))
     assert _rows(store.read("cleared_items")) == evicted
     assert _rows(store.read("customers")) == _rows(jobs.clean_customers(spark, sf001))
+    tables = {t: _rows(store.read(t)) for t in ("headers", "bank")}
+    assert tables == {"headers": _rows(jobs.clean_doc_headers(spark, sf001)), "bank": _rows(jobs.clean_bank_lines(spark, sf001))}
+    old = store.parts("headers")
     loads.cleansed_daily_load(spark, sf001, store)
-    assert _rows(store.read("cleared_items")) == evicted
+    assert _rows(store.read("cleared_items")) == evicted and {t: _rows(store.read(t)) for t in tables} == tables
+    window = f"{Ledger.of(spark, sf001).window_start:%Y-%m}"
+    assert {part for part in old if store.parts("headers")[part] != old[part]} <= {part for part in old if part >= window}
+
+
+def test_a_merge_changes_some_columns_and_writes_only_touched_months(spark):
+    store = Store.fresh(spark, "window-test")
+    schema, month = "id string, day date, kept int, changed int", month_of("day")
+
+    def merge(rows):
+        merge_window(store, "t", spark.createDataFrame(rows, schema), ["id"], ["day", "changed"], month)
+
+    merge([("a", D(2026, 1, 5), 1, 1), ("b", D(2026, 2, 5), 1, 1), ("c", None, 1, 1)])
+    old = store.parts("t")
+    merge([("a", D(2026, 3, 1), 2, 2), ("d", D(2026, 3, 2), 2, None)])
+    assert _rows(store.read("t")) == [("a", D(2026, 3, 1), 1, 2), ("b", D(2026, 2, 5), 1, 1), ("c", None, 1, 1), ("d", D(2026, 3, 2), 2, None)]
+    now = store.parts("t")
+    assert set(now) == {"", "2026-02", "2026-03", "none"} and now["2026-02"] == old["2026-02"] and now["none"] == old["none"]
+    merge([])
+    assert store.parts("t") == now
 
 
 def test_dimension_load_rerun_adds_nothing(spark, sf001):
