@@ -148,7 +148,7 @@ def daily_warehouse_run(spark: SparkSession, base: str, as_of: dt.date | None =
         log.step("extend commercial_history", lambda: extend("commercial_history", "representative", dims.COMMERCIAL_TRACKED))
         log.step("extend credit_history", lambda: extend("credit_history", "credit_profile", dims.CREDIT_TRACKED))
 
-        facts = {"payments": lambda: ledger._keep(ledger.all_payments), "links": lambda: ledger.bridge,
+        facts = {"payments": lambda: ledger.all_payments, "links": lambda: ledger.bridge,
                  "invoices": lambda: ledger.invoice_facts, "unapplied": lambda: ledger.unapplied}
         for name, fact in facts.items():
             log.step(f"apply {name}", lambda name=name, fact=fact: store.write_changed_parts(name, fact(), month_of("clearing_date")).count())
