@@ -238,13 +238,14 @@ def cleared_history_backfill(spark: SparkSession, base: str, start: dt.date | No
     ledger = Ledger.of(spark, base)
     store = store or Store.fresh(spark, "history")
     start, stop = start or ledger.history_start, window_start or ledger.window_start
-    cleansed = {"cleared_lines": ("cleared_items", cleanse.evict_reopened(ledger.cleared, ledger.open_items), "clearing_date"),
+    closed = stored(cleanse.evict_reopened(ledger.cleared, ledger.open_items), "closed-items")
+    cleansed = {"cleared_lines": ("cleared_items", closed, "clearing_date"),
                 "doc_headers": ("doc_headers", ledger.headers, "posting_date"), "bank_lines": ("bank_lines", ledger.bank, "posting_date")}
     layers = []
     for raw, column in MONTH_COLUMN.items():
         table, rows, day = cleansed[raw]
         newest = stored(newest_rows(getattr(ledger.raw, raw), raw, ledger.rules), "newest-rows")  # read for each year
-        layers += [(f"raw_{raw}", newest, ymd_date(column)), (table, stored(rows, "cleansed-rows"), F.col(day))]
+        layers += [(f"raw_{raw}", newest, ymd_date(column)), (table, rows, F.col(day))]
     with _run(store, "cleared_history_backfill") as log:
         verdicts = stored(quality.reconcile_layers(ledger.raw.cleared_lines, ledger.cleared, ledger.rules), "reconciled-months")
         period = start
